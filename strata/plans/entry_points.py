@@ -354,3 +354,57 @@ def agent_performance_as_non_member(spark: SparkSession, root: str) -> DataFrame
     w = _w(spark, root)
     agents = governance.governed_agents(w.agents, groups=())
     return gold.agent_performance(agents, w.policies, w.premium, w.claims)
+
+
+# -- volume generators and exports -------------------------------------------
+SNAPSHOT_MONTHS = (_dt.date(2024, 1, 1), _dt.date(2024, 2, 1), _dt.date(2024, 3, 1))
+BILLING_MONTHS = tuple(_dt.date(2024, m, 1) for m in range(1, 7))
+
+
+def expand_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Current policies expanded into dated snapshots with new and changed keys."""
+    from strata.operators.generate import expand_snapshots as expand
+
+    base = _w(spark, root).current("policies").drop("__START_AT", "__END_AT")
+    return expand(base, "policy_id", SNAPSHOT_MONTHS, "premium")
+
+
+def inject_dirty_values(spark: SparkSession, root: str) -> DataFrame:
+    """Customer feed rows with names, email and address degraded."""
+    from strata.operators.generate import inject_dirty_values as inject
+
+    feed = _w(spark, root).feed("customers")
+    return inject(feed, "customer_id", ["first_name", "last_name", "email", "address"])
+
+
+def billing_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly premium transactions of the current policies at their latest premium."""
+    from strata.operators.generate import billing_schedule as schedule
+
+    return schedule(_w(spark, root).current("policies"), BILLING_MONTHS)
+
+
+def export_dated_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Good policy rows exported as dated header CSV and read back."""
+    from strata.functions import parse_double, path_date
+    from strata.sources.landing import csv_glob_scan
+    from strata.sources.tables import export_dated_csv as export
+    from strata.sources.tables import new_run_dir
+
+    good = _w(spark, root).good("policies").select(*CLEAN_COLUMNS["policies"])
+    out = good.withColumn("coverages", F.to_json("coverages"))
+    target = new_run_dir(spark, "export")
+    export(out, target, "snapshot_date", "policies")
+    cols = ["policy_id", "customer_id", "product_id", "premium", "agent_id", "coverages"]
+    back = csv_glob_scan(spark, f"{target}/policies", cols, multiline=True)
+    return back.select(
+        "policy_id", "customer_id", "product_id", parse_double("premium").alias("premium"),
+        path_date("source_file").alias("snapshot_date"), "agent_id", "coverages",
+    )
+
+
+def compact_and_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """The premium fact rewritten into at most 8 range-partitioned, sorted files."""
+    from strata.plans.jobs import compact_premium_fact
+
+    return compact_premium_fact(spark, root, n_files=8)

@@ -78,6 +78,16 @@ FEEDS: dict[str, FeedSpec] = {
 
 SNAPSHOT_FEEDS = ("agents", "customers", "policies")
 
+# Bronze table names per feed.
+BRONZE_TABLES = {
+    "agents": "agents_bronze",
+    "customers": "customers_bronze",
+    "policies": "policies_bronze",
+    "products": "products_bronze",
+    "claims": "claims_bronze",
+    "premium": "premium_transactions_bronze",
+}
+
 # Silver targets per feed, as named in the table registry.
 SILVER_TARGETS = {
     "agents": "dim_agents",

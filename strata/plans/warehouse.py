@@ -31,13 +31,15 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, feeds: dict[str, DataFrame] | None = None,
-                 rules: DataFrame | None = None, registry: DataFrame | None = None):
+                 rules: DataFrame | None = None, registry: DataFrame | None = None,
+                 bronze: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self._feeds = dict(feeds or {})
         self._rules_df = rules
         self._registry_df = registry
-        self._flagged: dict[tuple[str, bool], DataFrame] = {}
+        self._bronze = dict(bronze or {})
+        self._flagged: dict[tuple[str, bool, bool], DataFrame] = {}
 
     # -- inputs -----------------------------------------------------------
     def feed(self, name: str) -> DataFrame:
@@ -69,6 +71,9 @@ class Warehouse:
 
     # -- bronze -----------------------------------------------------------
     def bronze(self, name: str) -> DataFrame:
+        """Bronze rows of a feed: a given bronze table, else derived from the feed."""
+        if name in self._bronze:
+            return self._bronze[name]
         return to_bronze(self.feed(name), FEEDS[name])
 
     # -- silver -----------------------------------------------------------

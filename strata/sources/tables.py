@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (required)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder for job output: the cluster's ``spark.checkpoint.dir``.
+
+    On a local master with no such setting, a fresh temporary folder is
+    named once per session; on a cluster the setting is required.
+    """
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
@@ -86,6 +95,7 @@ def export_dated_csv(df: DataFrame, root: str, date_col: str, feed: str) -> None
             .option("header", "true")
             .option("quote", '"')
             .option("escape", '"')
-            .option("quoteAll", "false")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .csv(f"{root.rstrip('/')}/{feed}/{day}")
         )
