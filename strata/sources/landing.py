@@ -23,6 +23,19 @@ MULTILINE_CSV = {"header": "true", "multiLine": "true", "quote": '"', "escape":
 PLAIN_CSV = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
+# Stand-in for a quoted empty field while parsing; turned back into ''.
+EMPTY_MARKER = "\u0000"
+
+
+def keep_empty_strings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn the parse marker of quoted empty fields (``""``) back into ''.
+
+    An unquoted empty field stays NULL, so NULL and '' survive a CSV round
+    trip as different values.
+    """
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)) for c in columns})
+
+
 def text_schema(columns: Sequence[str]) -> T.StructType:
     """All-string schema: bronze keeps raw text and types nothing."""
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
@@ -57,10 +70,10 @@ def csv_glob_scan(
     drops. ``recursive`` descends into dated sub-folders.
     """
     opts = dict(MULTILINE_CSV if multiline else PLAIN_CSV)
-    reader = spark.read.schema(text_schema(columns)).options(**opts)
+    reader = spark.read.schema(text_schema(columns)).options(**opts).option("emptyValue", EMPTY_MARKER)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return with_file_lineage(reader.csv(path))
+    return with_file_lineage(keep_empty_strings(reader.csv(path), columns))
 
 
 def malformed_row_capture(spark: SparkSession, path: str, columns: Sequence[str], column: str = "_rescued_data") -> DataFrame:
