@@ -45,15 +45,19 @@ def parse_double(c: str | Column) -> Column:
 
 
 def parse_date(c: str | Column) -> Column:
-    """A real calendar date written yyyy-MM-dd; outer spaces ignored."""
+    """A real calendar date written yyyy-MM-dd; outer spaces ignored.
+
+    The pattern check fixes the shape, so the fast built-in cast parser can
+    do the calendar check (it yields NULL for dates such as 2024-02-30).
+    """
     t = trim_spaces(_col(c))
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(DATE_PATTERN), t.try_cast("date"))
 
 
 def parse_date_strict(c: str | Column) -> Column:
     """A real calendar date written exactly yyyy-MM-dd, nothing around it."""
     t = _col(c)
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(DATE_PATTERN), t.try_cast("date"))
 
 
 def parse_bool(c: str | Column) -> Column:
@@ -65,7 +69,7 @@ def parse_bool(c: str | Column) -> Column:
 def path_date(path: str | Column) -> Column:
     """Date of the first ``/yyyy/MM/dd/`` folder of a path, NULL if none or invalid."""
     seg = F.regexp_extract(_col(path), PATH_DATE_PATTERN, 1)
-    return F.when(seg != "", F.try_to_date(seg, "yyyy/MM/dd"))
+    return F.when(seg != "", F.translate(seg, "/", "-").try_cast("date"))
 
 
 def json_map(c: str | Column) -> Column:

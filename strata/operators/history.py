@@ -22,10 +22,6 @@ START = "__START_AT"
 END = "__END_AT"
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def scd2_history(
     df: DataFrame,
     keys: Sequence[str],
@@ -55,8 +51,9 @@ def scd2_history(
     untracked = list(untracked)
     out_cols = [c for c in df.columns]
 
-    # One hash exchange on the key; every later step reuses it.
-    obs = df.where(F.col(sequence_by).isNotNull()).repartition(_partitions(df), *keys)
+    # One hash exchange on the key; every later step reuses it. No fixed
+    # partition count, so adaptive execution can size the partitions.
+    obs = df.where(F.col(sequence_by).isNotNull()).repartition(*keys)
 
     # Collapse observations sharing key and sequence value.
     tracked_struct = F.struct(*[F.col(c) for c in tracked])
