@@ -1,7 +1,197 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL states
-directly over the delivered feed tables. Tests compare the Spark queries
-with these statements."""
+"""Reference SQL (DuckDB dialect) for queries whose result can be stated
+directly over the delivered feed tables, registered as views under their
+table names. Tests compare the Spark queries with these statements; they are
+written from the query definitions, independently of the Spark code."""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+# Shared parsing expressions; {c} is the raw text column.
+_DATE = "CASE WHEN regexp_matches(trim({c}, ' '), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_cast(trim({c}, ' ') AS DATE) END"
+_DATE_STRICT = "CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_cast({c} AS DATE) END"
+_INT = "CASE WHEN regexp_matches(trim({c}, ' '), '^[+-]?[0-9]+$') THEN try_cast(trim({c}, ' ') AS INTEGER) END"
+_DOUBLE = (
+    "CASE WHEN regexp_matches(trim({c}, ' '), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+    "THEN try_cast(trim({c}, ' ') AS DOUBLE) END"
+)
+_BOOL = (
+    "CASE WHEN lower(trim({c}, ' ')) IN ('t','true','y','yes','1') THEN TRUE "
+    "WHEN lower(trim({c}, ' ')) IN ('f','false','n','no','0') THEN FALSE END"
+)
+_PATH_DATE = (
+    "try_cast(replace(nullif(regexp_extract(source_file, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), ''), '/', '-') AS DATE)"
+)
+_JSON_ARRAY = (
+    "CASE WHEN json_valid({c}) AND json_type({c}) = 'ARRAY' THEN from_json({c}, '[\"VARCHAR\"]') END"
+)
+
+
+def _f(template: str, c: str) -> str:
+    return template.format(c=c)
+
+
+CLAIMS_CLEAN_SQL = f"""
+SELECT trim(claim_id, ' ') AS claim_id, trim(policy_id, ' ') AS policy_id, {_f(_DATE, 'claim_date')} AS claim_date,
+       {_f(_INT, 'amount')} AS amount, trim(agent_id, ' ') AS agent_id
+FROM claim_feed WHERE claim_id IS NOT NULL
+"""
+
+CLAIMS_FLAGGED_SQL = f"""
+SELECT *, NOT (claim_id IS NOT NULL AND policy_id IS NOT NULL AND agent_id IS NOT NULL AND amount > 0
+               AND claim_date IS NOT NULL) AS is_quarantined
+FROM ({CLAIMS_CLEAN_SQL})
+"""
+
+PREMIUM_CLEAN_SQL = f"""
+SELECT trim(premium_txn_id, ' ') AS premium_txn_id, trim(policy_id, ' ') AS policy_id, {_f(_DATE, 'due_date')} AS due_date,
+       {_f(_DOUBLE, 'premium_amount')} AS premium_amount, {_f(_BOOL, 'paid_flag')} AS paid_flag,
+       {_f(_DATE, 'payment_date')} AS payment_date, {_f(_DATE_STRICT, 'snapshot_date')} AS snapshot_date,
+       trim(agent_id, ' ') AS agent_id, source_file, file_mtime
+FROM premium_feed WHERE premium_txn_id IS NOT NULL
+"""
+
+# Good when (all ids, due date and flag present, amount positive, unpaid) or
+# (paid with a payment date and a snapshot date).
+PREMIUM_ROUTED_SQL = f"""
+SELECT *, NOT ((premium_txn_id IS NOT NULL AND policy_id IS NOT NULL AND agent_id IS NOT NULL AND premium_amount > 0
+                AND due_date IS NOT NULL AND paid_flag IS NOT NULL AND paid_flag = FALSE)
+               OR (paid_flag = TRUE AND payment_date IS NOT NULL AND snapshot_date IS NOT NULL)) AS is_quarantined
+FROM ({PREMIUM_CLEAN_SQL})
+"""
+
+PREMIUM_COLS = "premium_txn_id, policy_id, due_date, premium_amount, paid_flag, payment_date, snapshot_date, agent_id"
+
+PREMIUM_FACT_SQL = f"SELECT {PREMIUM_COLS} FROM ({PREMIUM_ROUTED_SQL}) WHERE is_quarantined = FALSE"
+
+POLICIES_FLAGGED_SQL = f"""
+SELECT *, NOT (policy_id IS NOT NULL AND agent_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+               AND snapshot_date IS NOT NULL AND premium > 0) AS is_quarantined
+FROM (
+  SELECT trim(policy_id, ' ') AS policy_id, trim(customer_id, ' ') AS customer_id, trim(product_id, ' ') AS product_id,
+         {_f(_DOUBLE, 'premium')} AS premium, {_PATH_DATE} AS snapshot_date, trim(agent_id, ' ') AS agent_id,
+         {_f(_JSON_ARRAY, 'coverages')} AS coverages
+  FROM policy_feed
+)
+"""
+
+FEED_FILES = """
+SELECT 'agents' AS feed, source_file, file_mtime FROM agent_feed
+UNION ALL SELECT 'customers', source_file, file_mtime FROM customer_feed
+UNION ALL SELECT 'policies', source_file, file_mtime FROM policy_feed
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "snapshot_date_from_path": f"""
+        SELECT feed, source_file, {_PATH_DATE} AS path_date, count(*) AS rows
+        FROM ({FEED_FILES}) GROUP BY feed, source_file
+    """,
+    "late_arrival_report": f"""
+        WITH files AS (
+          SELECT feed, source_file, {_PATH_DATE} AS path_date, min(file_mtime) AS first_m,
+                 max(file_mtime) AS landed_at, count(*) AS rows
+          FROM ({FEED_FILES}) GROUP BY feed, source_file
+        )
+        SELECT a.feed, a.source_file, a.path_date, a.landed_at, a.rows FROM files a
+        WHERE a.path_date IS NOT NULL AND EXISTS (
+          SELECT 1 FROM files b WHERE b.feed = a.feed AND b.source_file <> a.source_file
+             AND b.path_date > a.path_date AND b.first_m < a.landed_at)
+    """,
+    "refresh_date": """
+        SELECT CAST(min(m) AS DATE) AS refresh_date FROM (
+          SELECT max(file_mtime) AS m FROM agent_feed UNION ALL SELECT max(file_mtime) FROM customer_feed
+          UNION ALL SELECT max(file_mtime) FROM policy_feed UNION ALL SELECT max(file_mtime) FROM product_feed
+          UNION ALL SELECT max(file_mtime) FROM claim_feed UNION ALL SELECT max(file_mtime) FROM premium_feed)
+    """,
+    "duplicate_fact_report": """
+        WITH c AS (SELECT claim_id AS id, count(*) AS n FROM claim_feed
+                   GROUP BY claim_id, policy_id, claim_date, amount, agent_id),
+             p AS (SELECT premium_txn_id AS id, count(*) AS n FROM premium_feed
+                   GROUP BY premium_txn_id, policy_id, due_date, premium_amount, paid_flag, payment_date, snapshot_date, agent_id)
+        SELECT 'claims' AS feed, CAST(sum(n) AS BIGINT), CAST(count(*) AS BIGINT), CAST(sum(n) - count(*) AS BIGINT),
+               (SELECT count(*) FROM (SELECT id FROM c WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2))
+        FROM c
+        UNION ALL
+        SELECT 'premium', CAST(sum(n) AS BIGINT), CAST(count(*) AS BIGINT), CAST(sum(n) - count(*) AS BIGINT),
+               (SELECT count(*) FROM (SELECT id FROM p WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2))
+        FROM p
+    """,
+    "bronze_row_counts": f"""
+        SELECT feed, snapshot_date, count(*) AS rows FROM (
+          SELECT 'agents' AS feed, {_PATH_DATE} AS snapshot_date FROM agent_feed
+          UNION ALL SELECT 'customers', {_PATH_DATE} FROM customer_feed
+          UNION ALL SELECT 'policies', {_PATH_DATE} FROM policy_feed
+          UNION ALL SELECT 'products', CAST(NULL AS DATE) FROM product_feed
+          UNION ALL SELECT 'claims', CAST(NULL AS DATE) FROM claim_feed
+          UNION ALL SELECT 'premium', {_f(_DATE_STRICT, 'snapshot_date')} FROM premium_feed
+        ) GROUP BY feed, snapshot_date
+    """,
+    "claims_flagged": CLAIMS_FLAGGED_SQL,
+    "silver_claims_fact": f"""
+        SELECT claim_id, policy_id, claim_date, amount, agent_id FROM ({CLAIMS_FLAGGED_SQL}) WHERE is_quarantined = FALSE
+    """,
+    "claims_quarantine": f"""
+        SELECT claim_id, policy_id, claim_date, amount, agent_id FROM ({CLAIMS_FLAGGED_SQL}) WHERE is_quarantined = TRUE
+    """,
+    "premium_flagged": f"SELECT {PREMIUM_COLS}, is_quarantined FROM ({PREMIUM_ROUTED_SQL})",
+    "silver_premium_fact": PREMIUM_FACT_SQL,
+    "premium_quarantine": f"SELECT {PREMIUM_COLS} FROM ({PREMIUM_ROUTED_SQL}) WHERE is_quarantined = TRUE",
+    "premium_quality_strict": f"""
+        SELECT {PREMIUM_COLS},
+               NOT (coalesce(premium_txn_id IS NOT NULL AND policy_id IS NOT NULL AND agent_id IS NOT NULL
+                             AND due_date IS NOT NULL AND paid_flag IS NOT NULL AND snapshot_date IS NOT NULL, FALSE)
+                    AND coalesce(premium_amount > 0, FALSE)
+                    AND coalesce(paid_flag = FALSE OR (paid_flag = TRUE AND payment_date IS NOT NULL), FALSE)) AS is_quarantined
+        FROM ({PREMIUM_CLEAN_SQL})
+    """,
+    "policies_flagged": POLICIES_FLAGGED_SQL,
+    "policies_quarantine": f"""
+        SELECT policy_id, customer_id, product_id, premium, snapshot_date, agent_id, coverages
+        FROM ({POLICIES_FLAGGED_SQL}) WHERE is_quarantined = TRUE
+    """,
+    "daily_premium_trend": f"""
+        WITH d AS (SELECT payment_date, round(sum(premium_amount), 2) AS daily FROM ({PREMIUM_FACT_SQL})
+                   WHERE paid_flag GROUP BY payment_date),
+             l AS (SELECT payment_date, daily, lag(daily, 1, 0) OVER (ORDER BY payment_date NULLS FIRST) AS prev FROM d)
+        SELECT payment_date, daily AS daily_paymend,
+               CASE WHEN prev = 0 THEN NULL ELSE round((daily - prev) / prev, 2) END AS payment_ratio_act_day_vs_prev_day
+        FROM l
+    """,
+    "agents_flagged_per_day": f"""
+        WITH c AS (SELECT agent_id, payment_date, count(*) AS payment_count FROM ({PREMIUM_FACT_SQL})
+                   WHERE paid_flag AND payment_date IS NOT NULL GROUP BY agent_id, payment_date),
+             d AS (SELECT payment_date, avg(payment_count) AS day_avg FROM c GROUP BY payment_date)
+        SELECT c.agent_id, c.payment_date, c.payment_count, d.day_avg
+        FROM c JOIN d ON c.payment_date = d.payment_date WHERE c.payment_count > 2 * d.day_avg
+    """,
+    "agent_premium_last_month": f"""
+        WITH paid AS (SELECT * FROM ({PREMIUM_FACT_SQL}) WHERE paid_flag),
+             m AS (SELECT date_trunc('month', max(payment_date)) AS m0 FROM paid)
+        SELECT agent_id, count(*) AS payments, round(sum(premium_amount), 2) AS paid_premium
+        FROM paid, m WHERE payment_date >= m0 AND payment_date < m0 + INTERVAL 1 MONTH GROUP BY agent_id
+    """,
+    "parse_failure_report": f"""
+        WITH v AS (
+          SELECT 'customers' AS feed, source_file, 'income' AS column_name, income AS value, {_f(_INT, 'income')} IS NULL AS failed
+          FROM customer_feed WHERE income IS NOT NULL
+          UNION ALL SELECT 'agents', source_file, 'start_date', start_date, {_f(_DATE, 'start_date')} IS NULL
+          FROM agent_feed WHERE start_date IS NOT NULL
+          UNION ALL SELECT 'policies', source_file, 'premium', premium, {_f(_DOUBLE, 'premium')} IS NULL
+          FROM policy_feed WHERE premium IS NOT NULL
+          UNION ALL SELECT 'claims', source_file, 'claim_date', claim_date, {_f(_DATE, 'claim_date')} IS NULL
+          FROM claim_feed WHERE claim_date IS NOT NULL
+          UNION ALL SELECT 'claims', source_file, 'amount', amount, {_f(_INT, 'amount')} IS NULL
+          FROM claim_feed WHERE amount IS NOT NULL
+          UNION ALL SELECT 'premium', source_file, 'due_date', due_date, {_f(_DATE, 'due_date')} IS NULL
+          FROM premium_feed WHERE due_date IS NOT NULL
+          UNION ALL SELECT 'premium', source_file, 'payment_date', payment_date, {_f(_DATE, 'payment_date')} IS NULL
+          FROM premium_feed WHERE payment_date IS NOT NULL
+          UNION ALL SELECT 'premium', source_file, 'snapshot_date', snapshot_date, {_f(_DATE, 'snapshot_date')} IS NULL
+          FROM premium_feed WHERE snapshot_date IS NOT NULL
+          UNION ALL SELECT 'premium', source_file, 'premium_amount', premium_amount, {_f(_DOUBLE, 'premium_amount')} IS NULL
+          FROM premium_feed WHERE premium_amount IS NOT NULL
+          UNION ALL SELECT 'premium', source_file, 'paid_flag', paid_flag, {_f(_BOOL, 'paid_flag')} IS NULL
+          FROM premium_feed WHERE paid_flag IS NOT NULL
+        )
+        SELECT feed, source_file, column_name, count(*) AS failures, min(value) AS example
+        FROM v WHERE failed GROUP BY feed, source_file, column_name
+    """,
+}
