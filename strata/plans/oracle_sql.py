@@ -21,7 +21,8 @@ _PATH_DATE = (
     "try_cast(replace(nullif(regexp_extract(source_file, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), ''), '/', '-') AS DATE)"
 )
 _JSON_ARRAY = (
-    "CASE WHEN json_valid({c}) AND json_type({c}) = 'ARRAY' THEN from_json({c}, '[\"VARCHAR\"]') END"
+    "CASE WHEN json_type(CASE WHEN json_valid({c}) THEN {c} END) = 'ARRAY' "
+    "THEN from_json(CASE WHEN json_valid({c}) THEN {c} END, '[\"VARCHAR\"]') END"
 )
 
 
@@ -195,3 +196,197 @@ ORACLE_SQL: dict[str, str] = {
         FROM v WHERE failed GROUP BY feed, source_file, column_name
     """,
 }
+
+
+# -- histories and gold ------------------------------------------------------
+_CAP = "lambda w: upper(w[1]) || w[2:]"
+_TITLE = "CASE WHEN {c} IS NOT NULL THEN array_to_string(list_transform(string_split(lower({c}), ' '), " + _CAP + "), ' ') END"
+
+
+def _valid_json(x: str) -> str:
+    """The text when it is valid JSON, else NULL (JSON functions then see NULL)."""
+    return f"CASE WHEN json_valid({x}) THEN {x} END"
+
+
+def _map_array(m: str, key: str) -> str:
+    """A key of a JSON object text read as a text array (itself an array or
+    an escaped array string)."""
+    obj = f"CASE WHEN json_valid({m}) AND json_type({_valid_json(m)}) = 'OBJECT' THEN {m} END"
+    v = _valid_json(f"json_extract_string({obj}, '$.{key}')")
+    return (
+        f"CASE json_type({obj}, '$.{key}') "
+        f"WHEN 'ARRAY' THEN from_json(json_extract({obj}, '$.{key}'), '[\"VARCHAR\"]') "
+        f"WHEN 'VARCHAR' THEN CASE WHEN json_type({v}) = 'ARRAY' THEN from_json({v}, '[\"VARCHAR\"]') END "
+        f"END"
+    )
+
+
+AGENT_TITLES = "('mr.', 'mrs.', 'mr', 'mrs', 'dds', 'phd', 'md')"
+
+AGENTS_FLAGGED_SQL = f"""
+SELECT agent_id, email, region, start_date, snapshot_date, first_name, last_name, languages, certifications,
+       NOT (last_name IS NOT NULL AND region IS NOT NULL AND snapshot_date IS NOT NULL) AS is_quarantined
+FROM (
+  SELECT trim(agent_id, ' ') AS agent_id, lower(trim(email, ' ')) AS email,
+         {_TITLE.format(c="trim(region, ' ')")} AS region,
+         {_f(_DATE, 'start_date')} AS start_date, {_PATH_DATE} AS snapshot_date,
+         CASE WHEN len(toks) >= 2 THEN array_to_string(toks[1:len(toks) - 1], ' ') END AS first_name,
+         CASE WHEN len(toks) >= 2 THEN toks[-1] END AS last_name,
+         {_map_array('metadata', 'languages')} AS languages,
+         {_map_array('metadata', 'certifications')} AS certifications
+  FROM (
+    SELECT *, list_transform(list_filter(string_split(lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')), ' '),
+                                         lambda t: t NOT IN {AGENT_TITLES}), {_CAP}) AS toks
+    FROM agent_feed
+  )
+)
+"""
+
+
+def _scd2(good_sql: str, key: str, columns: list[str]) -> str:
+    """Type-2 history over good rows ordered by snapshot_date."""
+    tracked = [c for c in columns if c not in (key, "snapshot_date")]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in tracked)
+    row = "row(" + ", ".join(tracked) + ")"
+    picks = ", ".join(f"any_value({c}) AS {c}" for c in tracked)
+    out = ", ".join("last_seen AS snapshot_date" if c == "snapshot_date" else c for c in columns)
+    return f"""
+    WITH d AS (
+      SELECT * FROM ({good_sql}) WHERE snapshot_date IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY {key}, snapshot_date ORDER BY {order}) = 1
+    ), c AS (
+      SELECT *, CASE WHEN lag(snapshot_date) OVER w IS NULL THEN 1
+                     WHEN {row} IS NOT DISTINCT FROM lag({row}) OVER w THEN 0 ELSE 1 END AS new
+      FROM d WINDOW w AS (PARTITION BY {key} ORDER BY snapshot_date)
+    ), v AS (
+      SELECT *, sum(new) OVER (PARTITION BY {key} ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING) AS vid FROM c
+    ), g AS (
+      SELECT {key}, vid, min(snapshot_date) AS start_at, max(snapshot_date) AS last_seen, {picks}
+      FROM v GROUP BY {key}, vid
+    )
+    SELECT {out}, start_at AS __START_AT, lead(start_at) OVER (PARTITION BY {key} ORDER BY start_at) AS __END_AT FROM g
+    """
+
+
+AGENT_COLUMNS = ["agent_id", "email", "region", "start_date", "snapshot_date", "first_name", "last_name", "languages", "certifications"]
+POLICY_COLUMNS = ["policy_id", "customer_id", "product_id", "premium", "snapshot_date", "agent_id", "coverages"]
+
+AGENTS_HISTORY_SQL = _scd2(
+    f"SELECT {', '.join(AGENT_COLUMNS)} FROM ({AGENTS_FLAGGED_SQL}) WHERE is_quarantined = FALSE", "agent_id", AGENT_COLUMNS
+)
+POLICIES_HISTORY_SQL = _scd2(
+    f"SELECT {', '.join(POLICY_COLUMNS)} FROM ({POLICIES_FLAGGED_SQL}) WHERE is_quarantined = FALSE", "policy_id", POLICY_COLUMNS
+)
+CLAIMS_FACT_SQL = f"SELECT claim_id, policy_id, claim_date, amount, agent_id FROM ({CLAIMS_FLAGGED_SQL}) WHERE is_quarantined = FALSE"
+PRODUCTS_SQL = f"""
+SELECT product_id, product_name, category, max(sub_product) AS sub_product FROM (
+  SELECT trim(product_id, ' ') AS product_id, {_TITLE.format(c="trim(product_name, ' ')")} AS product_name,
+         {_TITLE.format(c="trim(category, ' ')")} AS category, sub_product
+  FROM product_feed WHERE product_id IS NOT NULL
+) GROUP BY product_id, product_name, category
+"""
+
+_GOLD_CTES = f"""
+WITH agents_h AS ({AGENTS_HISTORY_SQL}),
+     policies_h AS ({POLICIES_HISTORY_SQL}),
+     premium_f AS ({PREMIUM_FACT_SQL}),
+     claims_f AS ({CLAIMS_FACT_SQL}),
+     products_d AS ({PRODUCTS_SQL})
+"""
+
+_REGION_DAILY = """
+SELECT f.payment_date, a.region, round(sum(f.premium_amount), 2) AS daily_premium
+FROM premium_f f JOIN agents_h a ON f.agent_id = a.agent_id AND a.__START_AT <= f.snapshot_date AND {upper}
+WHERE f.paid_flag GROUP BY f.payment_date, a.region
+"""
+
+_PERFORMANCE = """
+SELECT a.agent_id, a.first_name, a.last_name, count(DISTINCT p.policy_id) AS num_policies,
+       round(sum(pr.premium_amount), 2) AS total_premium, count(DISTINCT c.claim_id) AS num_claims,
+       CAST(sum(c.amount) AS BIGINT) AS total_claim_amount
+FROM {agents} a LEFT JOIN policies_h p ON a.agent_id = p.agent_id
+LEFT JOIN premium_f pr ON p.policy_id = pr.policy_id LEFT JOIN claims_f c ON p.policy_id = c.policy_id
+GROUP BY a.agent_id, a.first_name, a.last_name
+"""
+
+ORACLE_SQL.update(
+    {
+        "agents_flagged": AGENTS_FLAGGED_SQL,
+        "agents_quarantine": f"SELECT {', '.join(AGENT_COLUMNS)} FROM ({AGENTS_FLAGGED_SQL}) WHERE is_quarantined = TRUE",
+        "silver_agents_history": AGENTS_HISTORY_SQL,
+        "silver_policies_history": POLICIES_HISTORY_SQL,
+        "silver_products_dimension": PRODUCTS_SQL,
+        "daily_premium_by_region": _GOLD_CTES + _REGION_DAILY.format(upper="f.snapshot_date <= coalesce(a.__END_AT, DATE '2400-01-01')"),
+        "daily_premium_by_region_half_open": _GOLD_CTES
+        + _REGION_DAILY.format(upper="(a.__END_AT IS NULL OR f.snapshot_date < a.__END_AT)"),
+        "coverage_distribution": _GOLD_CTES
+        + """
+        SELECT coverage_name, count(coverage_name) AS coverage_count,
+               CAST(row_number() OVER (ORDER BY count(coverage_name) DESC, coverage_name ASC NULLS LAST) AS INTEGER) AS coverage_position
+        FROM (SELECT unnest(coverages) AS coverage_name FROM policies_h WHERE __END_AT IS NULL)
+        GROUP BY coverage_name
+        """,
+        "agent_language_distribution": _GOLD_CTES
+        + """
+        SELECT language_code, count(DISTINCT agent_id) AS num_agents
+        FROM (SELECT agent_id, unnest(languages) AS language_code FROM agents_h) GROUP BY language_code
+        """,
+        "premium_with_policy_version": _GOLD_CTES
+        + """
+        SELECT f.premium_txn_id, f.policy_id, f.snapshot_date, f.premium_amount, p.customer_id, p.product_id,
+               p.premium AS policy_premium
+        FROM premium_f f LEFT JOIN policies_h p ON f.policy_id = p.policy_id AND p.__START_AT <= f.snapshot_date
+             AND (p.__END_AT IS NULL OR f.snapshot_date < p.__END_AT)
+        WHERE f.paid_flag
+        """,
+        "claim_ratio_per_product": _GOLD_CTES
+        + """
+        , cur AS (SELECT policy_id, product_id FROM policies_h WHERE __END_AT IS NULL),
+        c AS (SELECT d.product_id, d.product_name, d.sub_product, sum(f.amount) AS claim_amount
+              FROM claims_f f JOIN cur ON f.policy_id = cur.policy_id JOIN products_d d ON cur.product_id = d.product_id
+              GROUP BY d.product_id, d.product_name, d.sub_product),
+        p AS (SELECT d.product_id, round(sum(f.premium_amount), 2) AS premium_amount
+              FROM premium_f f JOIN cur ON f.policy_id = cur.policy_id JOIN products_d d ON cur.product_id = d.product_id
+              WHERE f.paid_flag GROUP BY d.product_id, d.product_name, d.sub_product)
+        SELECT c.product_id, c.product_name, c.sub_product AS sub_product_name, CAST(c.claim_amount AS BIGINT) AS claim_amount,
+               p.premium_amount, CASE WHEN p.premium_amount = 0 THEN NULL ELSE round(c.claim_amount / p.premium_amount, 2) END AS claim_ratio
+        FROM c JOIN p ON c.product_id = p.product_id
+        """,
+        "agent_performance": _GOLD_CTES + _PERFORMANCE.format(agents="agents_h"),
+        "agent_performance_as_non_member": _GOLD_CTES
+        + _PERFORMANCE.format(agents="(SELECT * FROM agents_h WHERE region = 'West')"),
+        "agent_performance_true_totals": _GOLD_CTES
+        + """
+        , s AS (SELECT DISTINCT agent_id, policy_id FROM policies_h WHERE policy_id IS NOT NULL AND agent_id IS NOT NULL),
+        pp AS (SELECT s.agent_id, round(sum(f.premium_amount), 2) AS tp FROM s JOIN premium_f f ON s.policy_id = f.policy_id GROUP BY s.agent_id),
+        cc AS (SELECT s.agent_id, CAST(sum(f.amount) AS BIGINT) AS tc, count(DISTINCT f.claim_id) AS nc
+               FROM s JOIN claims_f f ON s.policy_id = f.policy_id GROUP BY s.agent_id),
+        np AS (SELECT agent_id, count(*) AS n FROM s GROUP BY agent_id),
+        g AS (SELECT DISTINCT agent_id, first_name, last_name FROM agents_h)
+        SELECT g.agent_id, g.first_name, g.last_name, coalesce(np.n, 0) AS num_policies, pp.tp AS total_premium,
+               coalesce(cc.nc, 0) AS num_claims, cc.tc AS total_claim_amount
+        FROM g LEFT JOIN np ON g.agent_id = np.agent_id LEFT JOIN pp ON g.agent_id = pp.agent_id LEFT JOIN cc ON g.agent_id = cc.agent_id
+        """,
+        "governed_agents_non_member": _GOLD_CTES
+        + """
+        SELECT agent_id, '*** REDACTED ***' AS email, region, start_date, snapshot_date, first_name, last_name, languages,
+               certifications, __START_AT, __END_AT
+        FROM agents_h WHERE region = 'West'
+        """,
+        "loss_ratio_by_region_month": _GOLD_CTES
+        + """
+        , p AS (SELECT a.region, date_trunc('month', f.payment_date) AS month, sum(f.premium_amount) AS s
+                FROM premium_f f JOIN agents_h a ON f.agent_id = a.agent_id AND a.__START_AT <= f.snapshot_date
+                     AND (a.__END_AT IS NULL OR f.snapshot_date < a.__END_AT)
+                WHERE f.paid_flag AND f.payment_date IS NOT NULL GROUP BY ALL),
+        c AS (SELECT a.region, date_trunc('month', f.claim_date) AS month, sum(f.amount) AS s
+              FROM claims_f f JOIN agents_h a ON f.agent_id = a.agent_id AND a.__START_AT <= f.claim_date
+                   AND (a.__END_AT IS NULL OR f.claim_date < a.__END_AT)
+              GROUP BY ALL)
+        SELECT coalesce(p.region, c.region) AS region, CAST(coalesce(p.month, c.month) AS DATE) AS month,
+               round(p.s, 2) AS paid_premium, CAST(c.s AS BIGINT) AS claim_amount,
+               CASE WHEN round(p.s, 2) = 0 THEN NULL ELSE round(c.s / round(p.s, 2), 4) END AS loss_ratio
+        FROM p FULL JOIN c ON p.region = c.region AND p.month = c.month
+        """,
+    }
+)
