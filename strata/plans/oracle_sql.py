@@ -390,3 +390,108 @@ ORACLE_SQL.update(
         """,
     }
 )
+
+
+# -- customers -----------------------------------------------------------------
+_CAP_ANY = "lambda w: upper(w[1]) || lower(w[2:])"
+
+
+def _ws_tokens(c: str, drop: str) -> str:
+    return (
+        f"list_transform(list_filter(regexp_split_to_array(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '\\s+'), "
+        f"lambda t: t <> '' AND lower(t) NOT IN {drop}), {_CAP_ANY})"
+    )
+
+
+def _prefs(key: str) -> str:
+    obj = "CASE WHEN json_valid(preferences) AND json_type(CASE WHEN json_valid(preferences) THEN preferences END) = 'OBJECT' THEN preferences END"
+    return f"json_extract_string({obj}, '$.{key}')"
+
+
+CUSTOMERS_FLAGGED_SQL = f"""
+SELECT *, NOT (last_name IS NOT NULL AND income > 0 AND snapshot_date IS NOT NULL) AS is_quarantined
+FROM (
+  SELECT trim(customer_id, ' ') AS customer_id,
+         ({_ws_tokens('first_name', "('mr', 'mrs', 'mr.', 'mrs.')")})[1] AS first_name,
+         ({_ws_tokens('last_name', "('md', 'phd', 'dds')")})[-1] AS last_name,
+         lower(trim(email, ' ')) AS email,
+         CASE WHEN len(string_split(trim(address, ' '), ',')) >= 3 THEN
+           {_TITLE.format(c="string_split(trim(address, ' '), ',')[1]")} || ',' ||
+           {_TITLE.format(c="string_split(trim(address, ' '), ',')[2]")} || ',' ||
+           upper(string_split(trim(address, ' '), ',')[3]) END AS address,
+         {_f(_INT, 'income')} AS income, {_PATH_DATE} AS snapshot_date,
+         {_map_array('preferences', 'contact_methods')} AS contact_methods,
+         trim({_prefs('preferred_language')}, ' ') AS preferred_language,
+         {_BOOL.format(c=_prefs('newsletter_opt_in'))} AS newsletter_opt_in
+  FROM customer_feed
+)
+"""
+
+CUSTOMER_COLUMNS = [
+    "customer_id", "first_name", "last_name", "email", "address", "income", "snapshot_date",
+    "contact_methods", "preferred_language", "newsletter_opt_in",
+]
+CUSTOMERS_HISTORY_SQL = _scd2(
+    f"SELECT {', '.join(CUSTOMER_COLUMNS)} FROM ({CUSTOMERS_FLAGGED_SQL}) WHERE is_quarantined = FALSE",
+    "customer_id",
+    CUSTOMER_COLUMNS,
+)
+
+_CUSTOMER_CTES = f"""
+WITH customers_h AS ({CUSTOMERS_HISTORY_SQL}),
+     policies_h AS ({POLICIES_HISTORY_SQL}),
+     premium_f AS ({PREMIUM_FACT_SQL}),
+     claims_f AS ({CLAIMS_FACT_SQL})
+"""
+
+_INCOME = """
+SELECT first_name, last_name, email, address, income,
+       CASE WHEN income < 250000 THEN 'low' WHEN income < 1000000 THEN 'medium' ELSE 'high' END AS income_level
+FROM (SELECT first_name, last_name, email, address, CAST(sum({income}) AS BIGINT) AS income
+      FROM customers_h WHERE __END_AT IS NULL GROUP BY first_name, last_name, email, address)
+"""
+
+_HOLDERS = """
+SELECT c.customer_id, c.first_name, c.last_name, round(sum(f.premium_amount), 2) AS paid_premium
+FROM premium_f f JOIN policies_h p ON f.policy_id = p.policy_id AND p.__START_AT <= f.snapshot_date
+     AND f.snapshot_date <= coalesce(p.__END_AT, DATE '2400-01-01')
+LEFT JOIN (SELECT * FROM customers_h WHERE __END_AT IS NULL) c ON p.customer_id = c.customer_id
+{where}
+GROUP BY c.customer_id, c.first_name, c.last_name
+"""
+
+ORACLE_SQL.update(
+    {
+        "customers_flagged": CUSTOMERS_FLAGGED_SQL,
+        "customers_quarantine": f"SELECT {', '.join(CUSTOMER_COLUMNS)} FROM ({CUSTOMERS_FLAGGED_SQL}) WHERE is_quarantined = TRUE",
+        "silver_customers_history": CUSTOMERS_HISTORY_SQL,
+        "customer_income_distribution": _CUSTOMER_CTES + _INCOME.format(income="income"),
+        "income_distribution_as_non_member": _CUSTOMER_CTES + _INCOME.format(income="-1"),
+        "governed_customers_non_member": _CUSTOMER_CTES
+        + """
+        SELECT customer_id, first_name, last_name, email, address, CAST(-1 AS INTEGER) AS income, snapshot_date,
+               contact_methods, preferred_language, newsletter_opt_in, __START_AT, __END_AT
+        FROM customers_h
+        """,
+        "top_customers_by_premium": _CUSTOMER_CTES + _HOLDERS.format(where=""),
+        "top_customers_paid_top_k": _CUSTOMER_CTES
+        + "SELECT *, CAST(row_number() OVER (ORDER BY paid_premium DESC NULLS LAST, customer_id) AS INTEGER) AS rank FROM ("
+        + _HOLDERS.format(where="WHERE f.paid_flag")
+        + ") WHERE customer_id IS NOT NULL ORDER BY rank LIMIT 10",
+        "customer_policy_summary": _CUSTOMER_CTES
+        + """
+        , cp AS (SELECT DISTINCT customer_id, policy_id FROM policies_h
+                 WHERE __END_AT IS NULL AND customer_id IS NOT NULL AND policy_id IS NOT NULL),
+        pp AS (SELECT cp.customer_id, round(sum(f.premium_amount), 2) AS paid_premium
+               FROM cp JOIN premium_f f ON cp.policy_id = f.policy_id WHERE f.paid_flag GROUP BY cp.customer_id),
+        cc AS (SELECT cp.customer_id, count(*) AS claims, CAST(sum(f.amount) AS BIGINT) AS claim_amount
+               FROM cp JOIN claims_f f ON cp.policy_id = f.policy_id GROUP BY cp.customer_id),
+        np AS (SELECT customer_id, count(*) AS policies FROM cp GROUP BY customer_id)
+        SELECT c.customer_id, c.first_name, c.last_name, coalesce(np.policies, 0) AS policies, pp.paid_premium,
+               coalesce(cc.claims, 0) AS claims, cc.claim_amount
+        FROM (SELECT * FROM customers_h WHERE __END_AT IS NULL) c
+        LEFT JOIN np ON c.customer_id = np.customer_id LEFT JOIN pp ON c.customer_id = pp.customer_id
+        LEFT JOIN cc ON c.customer_id = cc.customer_id
+        """,
+    }
+)
