@@ -158,7 +158,10 @@ def premium_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     good = w.flagged("premium", keep_lineage=True).where(~F.col(FLAG)).drop(FLAG)
     cols = list(CLEAN_COLUMNS["premium"]) + ["source_file"]
-    latest = latest_per_key(good, ["premium_txn_id"], ["file_mtime", "source_file"])
+    # Ties inside one file fall back to the row's own values, so the survivor
+    # is the same on every run.
+    order = ["file_mtime", "source_file"] + [c for c in CLEAN_COLUMNS["premium"] if c != "premium_txn_id"]
+    latest = latest_per_key(good, ["premium_txn_id"], order)
     return latest.select(*cols)
 
 

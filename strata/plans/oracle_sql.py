@@ -495,3 +495,124 @@ ORACLE_SQL.update(
         """,
     }
 )
+
+
+# -- quality dashboards, reports and other analytics ---------------------------
+_RULE_CHECKS = {
+    "customers": (CUSTOMERS_FLAGGED_SQL, [
+        ("valid_last_name", "last_name IS NOT NULL"), ("valid_income", "income > 0"),
+        ("valid_snapshot_date", "snapshot_date IS NOT NULL")]),
+    "agents": (AGENTS_FLAGGED_SQL, [
+        ("valid_last_name", "last_name IS NOT NULL"), ("valid_region", "region IS NOT NULL"),
+        ("valid_snapshot_date", "snapshot_date IS NOT NULL")]),
+    "policies": (POLICIES_FLAGGED_SQL, [
+        ("valid_policy_id", "policy_id IS NOT NULL"), ("valid_agent_id", "agent_id IS NOT NULL"),
+        ("valid_customer_id", "customer_id IS NOT NULL"), ("valid_product_id", "product_id IS NOT NULL"),
+        ("valid_snapshot", "snapshot_date IS NOT NULL"), ("positive_premium", "premium > 0")]),
+    "claims": (CLAIMS_FLAGGED_SQL, [
+        ("valid_claim_id", "claim_id IS NOT NULL"), ("valid_policy_id", "policy_id IS NOT NULL"),
+        ("valid_agent_id", "agent_id IS NOT NULL"), ("positive_amount", "amount > 0"),
+        ("valid_claim_date", "claim_date IS NOT NULL")]),
+    "premium": (PREMIUM_ROUTED_SQL, [
+        ("valid_premium_txn_id", "premium_txn_id IS NOT NULL"), ("valid_policy_id", "policy_id IS NOT NULL"),
+        ("valid_agent_id", "agent_id IS NOT NULL"), ("positive_premium_amount", "premium_amount > 0"),
+        ("valid_due_date", "due_date IS NOT NULL"), ("valid_paid_flag", "paid_flag IS NOT NULL"),
+        ("valid_payment_date", "paid_flag = FALSE OR (paid_flag = TRUE AND payment_date IS NOT NULL)"),
+        ("valid_snap_date", "snapshot_date IS NOT NULL")]),
+}
+
+_METRICS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{name}' AS expectation_name, count_if(coalesce(({pred}), FALSE)) AS passed, "
+    f"count_if(NOT coalesce(({pred}), FALSE)) AS failed FROM ({sql})"
+    for t, (sql, rules) in _RULE_CHECKS.items()
+    for name, pred in rules
+)
+
+_VALIDATION = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, count_if(ok IS TRUE) AS good, count_if(ok IS FALSE) AS bad, "
+    f"count_if(ok IS NULL) AS unrouted FROM (SELECT {' AND '.join('(' + p + ')' for _, p in rules)} AS ok FROM ({sql}))"
+    for t, (sql, rules) in _RULE_CHECKS.items()
+)
+
+_UNROUTED = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count_if(is_quarantined IS NULL) AS lost, "
+    + (
+        "(SELECT count_if(claim_id IS NULL) FROM claim_feed)" if t == "claims"
+        else "(SELECT count_if(premium_txn_id IS NULL) FROM premium_feed)" if t == "premium"
+        else "0"
+    )
+    + f" AS dropped_null_key FROM ({sql})"
+    for t, (sql, _) in _RULE_CHECKS.items()
+)
+
+_UPSERT = f"""
+SELECT {PREMIUM_COLS}, source_file FROM ({PREMIUM_ROUTED_SQL}) WHERE is_quarantined = FALSE
+QUALIFY row_number() OVER (PARTITION BY premium_txn_id ORDER BY file_mtime DESC, source_file DESC, policy_id DESC NULLS LAST,
+  due_date DESC NULLS LAST, premium_amount DESC NULLS LAST, paid_flag DESC NULLS LAST, payment_date DESC NULLS LAST,
+  snapshot_date DESC NULLS LAST, agent_id DESC NULLS LAST) = 1
+"""
+
+_FLAGGED_PAYMENTS = """
+, c AS (SELECT agent_id, payment_date, count(*) AS n FROM premium_f WHERE paid_flag AND payment_date IS NOT NULL GROUP BY ALL),
+d AS (SELECT payment_date, avg(n) AS day_avg FROM c GROUP BY ALL),
+by_count AS (SELECT c.agent_id FROM c JOIN d ON c.payment_date = d.payment_date GROUP BY c.agent_id, d.day_avg
+             HAVING sum(c.n) > 2 * d.day_avg),
+v AS (SELECT agent_id, count(*) AS n FROM premium_f WHERE paid_flag GROUP BY ALL),
+ranked AS (SELECT n, row_number() OVER (ORDER BY n) AS rk, count(*) OVER () AS total FROM v),
+p95 AS (SELECT n AS p FROM ranked WHERE rk = greatest(1, CAST(ceil(0.95 * total - 1e-9) AS BIGINT))),
+flags AS (SELECT agent_id, 'neobvykly pocet plateb' AS flag FROM by_count
+          UNION SELECT v.agent_id, 'vyssi objem prijatych platieb' FROM v, p95 WHERE v.n > p95.p)
+SELECT DISTINCT f.agent_id, a.first_name, a.last_name, f.flag AS payment_red_flag
+FROM flags f LEFT JOIN agents_h a ON f.agent_id = a.agent_id
+"""
+
+_TIERS = """
+, perf AS ({perf}), r AS (SELECT total_premium, row_number() OVER (ORDER BY total_premium) AS rk, count(*) OVER () AS n
+                          FROM perf WHERE total_premium IS NOT NULL),
+q AS (SELECT max(CASE WHEN rk = greatest(1, CAST(ceil(0.25 * n - 1e-9) AS BIGINT)) THEN total_premium END) AS q1,
+             max(CASE WHEN rk = greatest(1, CAST(ceil(0.50 * n - 1e-9) AS BIGINT)) THEN total_premium END) AS q2,
+             max(CASE WHEN rk = greatest(1, CAST(ceil(0.75 * n - 1e-9) AS BIGINT)) THEN total_premium END) AS q3 FROM r)
+SELECT CASE WHEN total_premium <= q1 THEN 'Low' WHEN total_premium <= q2 THEN 'Medium'
+            WHEN total_premium <= q3 THEN 'High' ELSE 'Very High' END AS premium_tier, count(*) AS num_agents
+FROM perf, q WHERE total_premium IS NOT NULL GROUP BY ALL
+"""
+
+ORACLE_SQL.update(
+    {
+        "expectation_metrics": _METRICS,
+        "rule_catalogue_validation": _VALIDATION,
+        "unrouted_rows": _UNROUTED,
+        "premium_upsert_latest": _UPSERT,
+        "unpaid_premium_by_agent": f"""
+            SELECT agent_id, count(*) AS open_items, round(sum(premium_amount), 2) AS open_amount, min(due_date) AS oldest_due_date
+            FROM ({_UPSERT}) WHERE paid_flag = FALSE AND due_date < DATE '2024-07-01' GROUP BY agent_id
+        """,
+        "agents_with_flagged_payments": _GOLD_CTES + _FLAGGED_PAYMENTS,
+        "agents_by_premium_tier": _GOLD_CTES + _TIERS.format(perf=_PERFORMANCE.format(agents="agents_h")),
+        "top_agents": _GOLD_CTES
+        + "SELECT agent_id, first_name, last_name, total_premium, CAST(row_number() OVER (ORDER BY total_premium DESC NULLS LAST, "
+        "agent_id NULLS LAST, first_name NULLS LAST, last_name NULLS LAST) AS INTEGER) AS rank FROM ("
+        + _PERFORMANCE.format(agents="agents_h")
+        + ") ORDER BY rank LIMIT 5",
+        "customers_by_income_level": _CUSTOMER_CTES
+        + "SELECT income_level, count(*) AS num_customers FROM (" + _INCOME.format(income="income") + ") GROUP BY income_level",
+        "dimension_change_counts": f"""
+            WITH h AS (
+              SELECT 'agents' AS dimension, agent_id AS k, __START_AT, __END_AT FROM ({AGENTS_HISTORY_SQL})
+              UNION ALL SELECT 'customers', customer_id, __START_AT, __END_AT FROM ({CUSTOMERS_HISTORY_SQL})
+              UNION ALL SELECT 'policies', policy_id, __START_AT, __END_AT FROM ({POLICIES_HISTORY_SQL})
+            ), f AS (SELECT *, __START_AT = min(__START_AT) OVER (PARTITION BY dimension, k) AS is_new FROM h)
+            SELECT dimension, __START_AT AS start_date, count_if(is_new) AS new_keys, count_if(NOT is_new) AS changed_keys,
+                   count_if(__END_AT IS NULL) AS open_versions
+            FROM f GROUP BY dimension, __START_AT
+        """,
+        "config_tables_load": """
+            SELECT r.table_name, r.layer, r.type, r.keys, r.scd_type, coalesce(n.n, 0) AS n_rules
+            FROM table_registry r LEFT JOIN (
+              SELECT CASE table_name WHEN 'customers' THEN 'dim_customers' WHEN 'agents' THEN 'dim_agents'
+                     WHEN 'policies' THEN 'dim_policies' WHEN 'claims' THEN 'fact_claims'
+                     WHEN 'premium' THEN 'fact_premium_transactions' END AS t, count(*) AS n
+              FROM quality_rules GROUP BY ALL) n ON r.table_name = n.t
+        """,
+    }
+)
