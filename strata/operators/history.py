@@ -1,14 +1,13 @@
 """Slowly changing dimensions.
 
 ``scd2_history`` turns sequenced observations of entities into type-2
-versions with ``__START_AT`` and ``__END_AT``. It needs one shuffle: the input
-is hash-partitioned by the business key once, and the duplicate resolution,
-change detection, version grouping and end-date windows all run on that
-partitioning. Change detection compares structs null-safely instead of hashes,
+versions with ``__START_AT`` and ``__END_AT``. Duplicate observations of a key
+and sequence value are first collapsed by an aggregate (partially combined
+before its shuffle), so a key reaches the windows with at most one row per
+snapshot date even when it is hot (for example a blank id shared by many
+rows). The windows and the version grouping then share one hash partitioning
+on the key. Change detection compares structs null-safely instead of hashes,
 since hashes of swapped NULLs collide.
-
-Per-key work is bounded by the number of observations of one entity (one per
-snapshot), so a hot key cannot build an unbounded group.
 """
 
 from __future__ import annotations
@@ -51,20 +50,22 @@ def scd2_history(
     untracked = list(untracked)
     out_cols = [c for c in df.columns]
 
-    # One hash exchange on the key; every later step reuses it. No fixed
-    # partition count, so adaptive execution can size the partitions.
-    obs = df.where(F.col(sequence_by).isNotNull()).repartition(*keys)
-
-    # Collapse observations sharing key and sequence value.
+    # Collapse observations sharing key and sequence value with an aggregate,
+    # which combines partially before its shuffle: afterwards a key has at
+    # most one row per sequence value, however many raw rows it had.
     tracked_struct = F.struct(*[F.col(c) for c in tracked])
-    per_seq = Window.partitionBy(*keys, sequence_by).orderBy(
-        tracked_struct.desc(), *[F.col(c).desc() for c in untracked]
+    best = F.max(F.struct(tracked_struct.alias("__t"), *[F.col(c) for c in untracked])).alias("__best")
+    obs = (
+        df.where(F.col(sequence_by).isNotNull())
+        .groupBy(*keys, sequence_by)
+        .agg(best)
+        .select(*keys, sequence_by, *[F.col(f"__best.__t.{c}").alias(c) for c in tracked],
+                *[F.col(f"__best.{c}").alias(c) for c in untracked])
     )
-    obs = obs.withColumn("__rn", F.row_number().over(per_seq)).where(F.col("__rn") == 1).drop("__rn")
 
     # Change detection against the previous observation of the key.
     by_key = Window.partitionBy(*keys).orderBy(sequence_by)
-    obs = obs.withColumn("__t", tracked_struct)
+    obs = obs.withColumn("__t", F.struct(*[F.col(c) for c in tracked]))
     prev = F.lag("__t").over(by_key)
     obs = obs.withColumn("__new", F.when(prev.isNull(), 1).when(F.col("__t").eqNullSafe(prev), 0).otherwise(1))
     obs = obs.withColumn("__vid", F.sum("__new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))

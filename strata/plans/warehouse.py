@@ -18,7 +18,7 @@ from strata.plans import silver
 from strata.plans.bronze import to_bronze
 from strata.plans.config import RegistryEntry, registry_entries, require_entry, typed_rules
 from strata.plans.feeds import FEEDS, REGISTRY_TABLE, RULE_TABLES, RULES_TABLE, SILVER_TARGETS
-from strata.sources.landing import read_feed_table
+from strata.sources.landing import read_feed_table, spread_small_input
 
 
 class Warehouse:
@@ -44,7 +44,7 @@ class Warehouse:
     # -- inputs -----------------------------------------------------------
     def feed(self, name: str) -> DataFrame:
         if name not in self._feeds:
-            self._feeds[name] = read_feed_table(self.spark, self.root, FEEDS[name].table)
+            self._feeds[name] = spread_small_input(read_feed_table(self.spark, self.root, FEEDS[name].table))
         return self._feeds[name]
 
     @cached_property

@@ -46,6 +46,20 @@ def read_feed_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A feed delivered as one small or unsplittable file scans as one task, and
+    so does all per-row cleansing fused into that stage. Below the default
+    parallelism the rows are redistributed round-robin; a scan with enough
+    splits (the normal case for large inputs) is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def with_file_lineage(df: DataFrame) -> DataFrame:
     """Add ``source_file`` and ``file_mtime`` from the hidden file metadata."""
     return df.withColumns(

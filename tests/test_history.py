@@ -65,10 +65,18 @@ def test_one_open_version_per_key_and_no_gaps(spark):
     assert gaps.count() == 0
 
 
-def test_single_exchange(spark):
+def test_exchanges_reduce_before_the_key_window(spark):
     df = spark.createDataFrame([("a", D(1), "N")], "k string, d date, region string")
     plan = scd2_history(df, ["k"], "d")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    # One exchange after the partial (key, date) aggregate, one on the key.
+    assert plan.count("Exchange") == 2
+    assert "partial_max" in plan
+
+
+def test_hot_key_is_reduced(spark):
+    rows = [("", D(1 + i % 3), "N") for i in range(300)] + [("b", D(1), "S")]
+    out = _hist(spark, rows)
+    assert out == [("", D(3), "N", D(1), None), ("b", D(1), "S", D(1), None)]
 
 
 def test_latest_per_key(spark):
