@@ -74,3 +74,10 @@ def set_mtime(spark: SparkSession, path: str, epoch_ms: int) -> None:
     """Set a file's modification time (milliseconds since the epoch)."""
     fs, p = _fs(spark, path)
     fs.setTimes(p, int(epoch_ms), -1)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (callers pass only such folders)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -80,22 +80,35 @@ def compact_and_cluster(df: DataFrame, path: str, key: str, n_files: int = 8) ->
 def export_dated_csv(df: DataFrame, root: str, date_col: str, feed: str) -> None:
     """Write header CSV under ``<root>/<feed>/yyyy/MM/dd/`` by ``date_col``.
 
-    Fields with commas, quotes or line breaks are quoted with doubled quotes.
-    The dated folders are built as one partition column rendered with slashes
-    so a single distributed write produces every folder.
+    Fields with commas, quotes or line breaks are quoted with doubled quotes;
+    leading and trailing spaces are kept. One distributed write partitions the
+    rows by year, month and day into a staging folder created by this call;
+    each day folder is then renamed into the dated layout (a metadata
+    operation) and the emptied staging folder is removed. Rows without a date
+    have no folder and are not written.
     """
-    out = df.withColumn("__day", F.date_format(F.col(date_col), "yyyy/MM/dd")).drop(date_col)
-    days = [r[0] for r in out.select("__day").distinct().collect() if r[0] is not None]
-    # One write per drop date: a drop is one folder, and dates are few.
-    for day in sorted(days):
-        (
-            out.where(F.col("__day") == day)
-            .drop("__day")
-            .write.mode("overwrite")
-            .option("header", "true")
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .csv(f"{root.rstrip('/')}/{feed}/{day}")
-        )
+    from strata.sources import fs
+
+    base = root.rstrip("/")
+    staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
+    parts = {"__y": "yyyy", "__m": "MM", "__d": "dd"}
+    out = df.where(F.col(date_col).isNotNull())
+    out = out.withColumns({k: F.date_format(F.col(date_col), v) for k, v in parts.items()}).drop(date_col)
+    (
+        out.write.partitionBy(*parts)
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(staging)
+    )
+    spark = df.sparkSession
+    for y in fs.list_names(spark, staging):
+        if not y.startswith("__y="):
+            continue
+        for m in fs.list_names(spark, f"{staging}/{y}"):
+            for d in fs.list_names(spark, f"{staging}/{y}/{m}"):
+                target = f"{base}/{feed}/{y[4:]}/{m[4:]}/{d[4:]}"
+                fs.move(spark, f"{staging}/{y}/{m}/{d}", target)
+    fs.remove_own(spark, staging)
