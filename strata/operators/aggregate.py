@@ -21,24 +21,31 @@ def money(c: str | Column, scale: int = 2) -> Column:
     return F.round(col, scale)
 
 
-def ratio(num: str | Column, den: str | Column, scale: int = 2) -> Column:
-    """``num / den`` rounded half-up in exact decimal arithmetic, as double.
+# Money (at most two decimals, below 10^18) as an exact decimal. Dividing two
+# such values keeps 17-18 fractional digits, so rounding the quotient to a few
+# places is exact; wider operands would leave only 6 and round twice.
+MONEY_DECIMAL = "decimal(20,2)"
+
 
-    NULL when either side is NULL or the denominator is 0.
+def ratio(num: str | Column, den: str | Column, scale: int = 2) -> Column:
+    """``num / den`` of money values rounded half-up in exact decimal
+    arithmetic, as double. NULL when either side is NULL or the denominator
+    is 0.
     """
     n = F.col(num) if isinstance(num, str) else num
     d = F.col(den) if isinstance(den, str) else den
-    q = F.try_divide(n.cast("decimal(38,10)"), d.cast("decimal(38,10)"))
+    q = F.try_divide(n.cast(MONEY_DECIMAL), d.cast(MONEY_DECIMAL))
     return F.round(q, scale).cast("double")
 
 
 def relative_change(cur: str | Column, prev: str | Column, scale: int = 2) -> Column:
-    """``(cur - prev) / prev`` rounded half-up in exact decimal arithmetic.
+    """``(cur - prev) / prev`` of money values, rounded half-up in exact
+    decimal arithmetic.
 
     NULL when ``prev`` is 0 or either side is NULL.
     """
-    c = (F.col(cur) if isinstance(cur, str) else cur).cast("decimal(38,10)")
-    p = (F.col(prev) if isinstance(prev, str) else prev).cast("decimal(38,10)")
+    c = (F.col(cur) if isinstance(cur, str) else cur).cast(MONEY_DECIMAL)
+    p = (F.col(prev) if isinstance(prev, str) else prev).cast(MONEY_DECIMAL)
     return F.round(F.try_divide(c - p, p), scale).cast("double")
 
 

@@ -411,3 +411,15 @@ def compact_and_cluster(spark: SparkSession, root: str) -> DataFrame:
     from strata.plans.jobs import compact_premium_fact
 
     return compact_premium_fact(spark, root, n_files=8)
+
+
+# -- further analyses -------------------------------------------------------
+def premium_collection_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Billed and collected premium per billing month and agent region."""
+    return gold.premium_collection_rate(premium_upsert_latest(spark, root), _w(spark, root).agents)
+
+
+def policy_lapse_report(spark: SparkSession, root: str) -> DataFrame:
+    """Policies lapsing per drop date, product and agent."""
+    w = _w(spark, root)
+    return gold.policy_lapse_report(w.good("policies"), w.policies)

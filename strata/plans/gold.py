@@ -455,3 +455,67 @@ def agent_premium_for_month(premium: DataFrame, month: _dt.date | None = None) -
         .groupBy("agent_id")
         .agg(F.count(F.lit(1)).alias("payments"), money(F.sum("premium_amount")).alias("paid_premium"))
     )
+
+
+def premium_collection_rate(latest: DataFrame, agents: DataFrame) -> DataFrame:
+    """Billed against collected premium per billing month and agent region.
+
+    ``latest`` holds one current row per transaction (later corrections
+    applied). Each transaction is placed in the region its agent held at the
+    billing snapshot (half-open versions); unmatched ones drop out. Rows are
+    summed per (agent, snapshot date) before the interval join.
+    """
+    facts = (
+        latest.where(F.col("agent_id").isNotNull() & F.col("snapshot_date").isNotNull())
+        .groupBy("agent_id", "snapshot_date")
+        .agg(
+            F.count(F.lit(1)).alias("__n"),
+            F.sum("premium_amount").alias("__billed"),
+            F.count_if(F.col("paid_flag")).alias("__np"),
+            F.sum(F.when(F.col("paid_flag"), F.col("premium_amount"))).alias("__paid"),
+        )
+        .alias("f")
+    )
+    dims = agents.select("agent_id", "region", "__START_AT", END).alias("d")
+    cond = (F.col("f.agent_id") == F.col("d.agent_id")) & in_version(
+        F.col("f.snapshot_date"), F.col("d.__START_AT"), F.col(f"d.{END}"), "left"
+    )
+    return (
+        facts.join(dims, cond)
+        .groupBy(F.col("d.region").alias("region"), F.trunc("f.snapshot_date", "month").alias("billing_month"))
+        .agg(
+            F.sum("__n").cast("bigint").alias("billed_items"),
+            money(F.sum("__billed")).alias("billed_amount"),
+            F.sum("__np").cast("bigint").alias("paid_items"),
+            money(F.sum("__paid")).alias("paid_amount"),
+        )
+        .withColumn("collection_rate", ratio("paid_amount", "billed_amount", 4))
+        .orderBy(F.asc_nulls_first("region"), "billing_month")
+    )
+
+
+def policy_lapse_report(good_policies: DataFrame, policies: DataFrame) -> DataFrame:
+    """Policies that stop appearing in the snapshot drops.
+
+    A policy lapses at the first drop after the last drop it appeared in;
+    policies seen in the latest drop are active. Counts are per lapse date
+    and the product and agent of the policy's last version. The drop dates
+    are the distinct snapshot dates (one per drop), a small set, so the
+    next-drop lookup is a window over that set joined on the last-seen date.
+    """
+    last_seen = good_policies.where(F.col("snapshot_date").isNotNull()).groupBy("policy_id").agg(
+        F.max("snapshot_date").alias("last_seen")
+    )
+    drops = good_policies.where(F.col("snapshot_date").isNotNull()).select("snapshot_date").distinct()
+    next_drop = drops.select(
+        F.col("snapshot_date").alias("last_seen"),
+        F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("lapse_date"),
+    ).where(F.col("lapse_date").isNotNull())
+    last_version = current_rows(policies).select("policy_id", "product_id", "agent_id")
+    return (
+        last_seen.join(next_drop, "last_seen")
+        .join(last_version, "policy_id", "left")
+        .groupBy("lapse_date", "product_id", "agent_id")
+        .agg(F.count(F.lit(1)).alias("lapsed_policies"))
+        .orderBy("lapse_date", F.asc_nulls_first("product_id"), F.asc_nulls_first("agent_id"))
+    )

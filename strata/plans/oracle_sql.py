@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for queries whose result can be stated
-directly over the delivered feed tables, registered as views under their
-table names. Tests compare the Spark queries with these statements; they are
-written from the query definitions, independently of the Spark code."""
+"""Independent DuckDB statements of what queries return, run over the
+delivered feed tables registered as views under their table names. Tests
+compare the Spark queries with these statements; they are written from the
+query definitions, independently of the Spark code."""
 
 from __future__ import annotations
 
@@ -616,3 +616,33 @@ ORACLE_SQL.update(
         """,
     }
 )
+
+
+ORACLE_SQL.update(
+    {
+        "premium_collection_rate": _GOLD_CTES
+        + f""", u AS ({_UPSERT}), t AS (
+          SELECT a.region, CAST(date_trunc('month', u.snapshot_date) AS DATE) AS billing_month, count(*) AS billed_items,
+                 round(sum(u.premium_amount), 2) AS billed_amount, count_if(u.paid_flag) AS paid_items,
+                 round(sum(CASE WHEN u.paid_flag THEN u.premium_amount END), 2) AS paid_amount
+          FROM u JOIN agents_h a ON u.agent_id = a.agent_id AND a.__START_AT <= u.snapshot_date
+               AND (a.__END_AT IS NULL OR u.snapshot_date < a.__END_AT)
+          GROUP BY ALL)
+        SELECT *, CASE WHEN billed_amount = 0 THEN NULL
+                       ELSE CAST((2 * CAST(round(paid_amount * 100) AS HUGEINT) * 10000 + CAST(round(billed_amount * 100) AS HUGEINT))
+                                 // (2 * CAST(round(billed_amount * 100) AS HUGEINT)) AS DOUBLE) / 10000 END AS collection_rate
+        FROM t
+        """,
+        "policy_lapse_report": _GOLD_CTES
+        + f""", g AS (SELECT policy_id, snapshot_date FROM ({POLICIES_FLAGGED_SQL})
+                   WHERE is_quarantined = FALSE AND snapshot_date IS NOT NULL),
+        ls AS (SELECT policy_id, max(snapshot_date) AS last_seen FROM g GROUP BY policy_id),
+        nd AS (SELECT snapshot_date AS last_seen, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS lapse_date
+               FROM (SELECT DISTINCT snapshot_date FROM g)),
+        cur AS (SELECT policy_id, product_id, agent_id FROM policies_h WHERE __END_AT IS NULL)
+        SELECT nd.lapse_date, cur.product_id, cur.agent_id, count(*) AS lapsed_policies
+        FROM ls JOIN nd ON ls.last_seen = nd.last_seen LEFT JOIN cur ON ls.policy_id = cur.policy_id
+        WHERE nd.lapse_date IS NOT NULL GROUP BY ALL
+        """,
+    }
+)

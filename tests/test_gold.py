@@ -100,8 +100,11 @@ def test_nearest_rank_quantiles_brute_force(spark):
 
 
 def test_exact_ratios(spark):
-    df = spark.createDataFrame([(1.0, 3.0), (0.125, 1.0), (5.0, 0.0), (None, 1.0)], "a double, b double")
+    df = spark.createDataFrame([(1.0, 3.0), (1.25, 10.0), (5.0, 0.0), (None, 1.0)], "a double, b double")
     assert [r[0] for r in df.select(ratio("a", "b")).collect()] == [0.33, 0.13, None, None]
+    # 10779.75 / 12697.75 = 0.848949...: a quotient kept to 6 places would round twice to 0.8490.
+    df = spark.createDataFrame([(10779.75, 12697.75)], "a double, b double")
+    assert df.select(ratio("a", "b", 4)).first()[0] == 0.8489
     df = spark.createDataFrame([(150.0, 100.0), (75.0, 150.0)], "a double, b double")
     assert [r[0] for r in df.select(relative_change("a", "b")).collect()] == [0.5, -0.5]
 
