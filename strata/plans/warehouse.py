@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.history import current_rows
-from strata.operators.quality import FLAG, Rule, bad_records, good_records, rules_from_table
+from strata.operators.quality import FLAG, Rule, bad_records, good_records
 from strata.plans import silver
 from strata.plans.bronze import to_bronze
 from strata.plans.config import RegistryEntry, registry_entries, require_entry, typed_rules
@@ -63,11 +63,20 @@ class Warehouse:
     def registry_entries(self) -> dict[str, RegistryEntry]:
         return registry_entries(self.registry)
 
+    @cached_property
+    def _catalogue(self) -> dict[str, list[Rule]]:
+        """Every catalogue rule (a few dozen rows), fetched in one job."""
+        out: dict[str, list[Rule]] = {}
+        rows = self.rules.select("table_name", "expectation_id", "expectation_name", "expectation_value").collect()
+        for r in sorted(rows, key=lambda r: (r["table_name"] or "", r["expectation_id"])):
+            out.setdefault(r["table_name"], []).append(Rule(r["expectation_name"], r["expectation_value"]))
+        return out
+
     def rule_list(self, name: str) -> list[Rule]:
         """Catalogue rules of one feed, in id order."""
         if name not in RULE_TABLES:
             return []
-        return rules_from_table(self.rules, RULE_TABLES[name])
+        return list(self._catalogue.get(RULE_TABLES[name], []))
 
     # -- bronze -----------------------------------------------------------
     def bronze(self, name: str) -> DataFrame:
