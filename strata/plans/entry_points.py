@@ -21,9 +21,6 @@ from strata.plans.feeds import FEEDS, RULE_TABLES, SNAPSHOT_FEEDS
 from strata.plans.silver import CLEAN_COLUMNS
 from strata.plans.warehouse import Warehouse
 
-HISTORY_COLUMNS = ("__START_AT", "__END_AT")
-
-
 def _w(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
