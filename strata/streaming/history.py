@@ -5,20 +5,24 @@ version, yet a late B on day 2 must split it in three. Each micro-batch
 therefore
 
 1. appends its good rows to a good-records table, in a folder named by batch
-   id (a replay rewrites the same folder, so it is harmless);
+   id and partitioned by a hash bucket of the key (a replay rewrites the same
+   folder, so it is harmless);
 2. rebuilds the history of only the keys the batch touched, from all their
-   good records (a left-semi join on the touched keys);
-3. writes a new dimension version: the previous version without the touched
-   keys (left-anti) plus the rebuilt keys, into a folder named by batch id;
-4. commits by adding a marker for that batch id.
-
-No batch overwrites its input: the previous version is the latest commit
-before the batch, and a replayed batch rewrites only its own folders.
-Good records are hash-bucketed on the key so the rebuild can prune buckets.
+   good records (a left-semi join on bucket and key, so untouched buckets can
+   be pruned);
+3. rewrites only the buckets holding touched keys: the previous rows of those
+   buckets without the touched keys (left-anti) plus the rebuilt keys, into
+   ``dim/v=<batch id>/__bucket=<b>``;
+4. commits by writing a marker that holds the bucket-to-version manifest.
+
+No batch overwrites its input: the previous manifest is the latest commit
+before the batch, and a replayed batch rewrites only its own folders. The
+rewrite per batch is proportional to the touched buckets, not the dimension.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +41,25 @@ def _committed(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n) for n in fs.list_names(spark, f"{root}/_commits") if n.isdigit())
 
 
-def current_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The latest committed dimension (optionally the latest before a batch)."""
+def _manifest(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
+    """Bucket -> batch id holding its rows, from the latest commit (before a batch)."""
     ids = [i for i in _committed(spark, root) if before is None or i < before]
     if not ids:
+        return {}
+    return {int(k): int(v) for k, v in json.loads(fs.read_text(spark, f"{root}/_commits/{ids[-1]}")).items()}
+
+
+def _read_buckets(spark: SparkSession, root: str, manifest: dict[int, int], schema: T.StructType | None = None):
+    paths = [f"{root}/dim/v={v}/__bucket={b}" for b, v in sorted(manifest.items())]
+    if not paths:
         return None
-    return spark.read.parquet(f"{root}/dim/v={ids[-1]}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
+
+
+def current_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The latest committed dimension (optionally the latest before a batch)."""
+    return _read_buckets(spark, root, _manifest(spark, root, before))
 
 
 class IncrementalHistory:
@@ -55,7 +72,7 @@ class IncrementalHistory:
         self.buckets = buckets
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -67,19 +84,26 @@ class IncrementalHistory:
             .parquet(f"{good_root}/batch={batch_id}")
         )
         touched = batch.select(*self.keys).distinct().withColumn("__bucket", self._bucket())
+        buckets = sorted(r[0] for r in touched.select("__bucket").distinct().collect())
         schema = T.StructType(batch.schema.fields + [T.StructField("__bucket", T.IntegerType()), T.StructField("batch", T.LongType())])
         good = spark.read.schema(schema).option("basePath", good_root).parquet(f"{good_root}/batch=*").drop("batch")
-        cols = [c for c in batch.columns]
-        affected = good.join(touched, ["__bucket", *self.keys], "left_semi").select(*cols)
+        affected = good.join(touched, ["__bucket", *self.keys], "left_semi").drop("__bucket")
         rebuilt = scd2_history(affected, self.keys, self.sequence_by)
-        previous = current_version(spark, self.root, before=batch_id)
+        manifest = _manifest(spark, self.root, before=batch_id)
+        previous = _read_buckets(spark, self.root, {b: v for b, v in manifest.items() if b in set(buckets)}, rebuilt.schema)
         if previous is not None:
-            kept = previous.join(touched.drop("__bucket"), self.keys, "left_anti")
-            rebuilt = kept.unionByName(rebuilt)
-        rebuilt.write.mode("overwrite").parquet(f"{self.root}/dim/v={batch_id}")
+            rebuilt = previous.join(touched.drop("__bucket"), self.keys, "left_anti").unionByName(rebuilt)
+        (
+            rebuilt.withColumn("__bucket", self._bucket())
+            .write.mode("overwrite")
+            .partitionBy("__bucket")
+            .parquet(f"{self.root}/dim/v={batch_id}")
+        )
+        for b in buckets:
+            manifest[b] = batch_id
         marker = f"{self.root}/_commits/{batch_id}"
         if not fs.exists(spark, marker):
-            fs.write_text(spark, marker, str(batch_id))
+            fs.write_text(spark, marker, json.dumps({str(k): v for k, v in sorted(manifest.items())}))
 
 
 def history_stream(good_rows: DataFrame, root: str, keys: Sequence[str], sequence_by: str, checkpoint: str,
