@@ -21,31 +21,21 @@ def to_bronze(feed: DataFrame, spec: FeedSpec) -> DataFrame:
     column, per the feed spec. Lineage columns and an ingestion timestamp
     follow the business columns.
     """
-    cols = []
-    for c in spec.columns:
+    def bronze_col(c: str):
         if c == "snapshot_date":
-            continue
+            if spec.snapshot == "path":
+                return path_date("source_file").alias(c)
+            if spec.snapshot == "column":
+                return parse_date_strict(c).alias(c)
+            return F.lit(None).cast("date").alias(c)
         kind = spec.json.get(c)
         if kind == "map":
-            cols.append(json_map(c).alias(c))
-        elif kind == "array":
-            cols.append(json_string_array(c).alias(c))
-        else:
-            cols.append(F.col(c))
-    if spec.snapshot == "path":
-        snap = path_date("source_file")
-    elif spec.snapshot == "column":
-        snap = parse_date_strict("snapshot_date")
-    else:
-        snap = None
-    # Keep the feed's column order, with snapshot_date in its place.
-    select = []
-    it = iter(cols)
-    for c in spec.columns:
-        if c == "snapshot_date":
-            select.append(snap.alias("snapshot_date") if snap is not None else F.lit(None).cast("date").alias(c))
-        else:
-            select.append(next(it))
+            return json_map(c).alias(c)
+        if kind == "array":
+            return json_string_array(c).alias(c)
+        return F.col(c)
+
+    select = [bronze_col(c) for c in spec.columns]
     return audit_columns(feed.select(*select, F.col("source_file"), F.col("file_mtime")))
 
 
