@@ -29,6 +29,7 @@ from strata.plans.config import (
     typed_rules,
 )
 from strata.plans.feeds import BRONZE_TABLES, FEEDS, RULE_TABLES, SILVER_TARGETS
+from strata.plans import silver as silver_layer
 from strata.plans.gold_views import GOLD_VIEWS
 from strata.plans.silver import CLEAN_COLUMNS
 from strata.plans.warehouse import Warehouse
@@ -133,19 +134,17 @@ def load_silver(w: Warehouse, layout: Layout) -> dict[str, DataFrame]:
         good[name] = spark.read.parquet(layout.path("silver", f"{name}_good"))
 
     targets = {}
-    from strata.plans import silver as S
-
     for target, name in HISTORY_TARGETS.items():
         entry = require_entry(entries, target, mode=2)
         path = layout.path("silver", target)
-        S.history(good[name], entry.keys).write.mode("overwrite").parquet(path)
+        silver_layer.history(good[name], entry.keys).write.mode("overwrite").parquet(path)
         targets[target] = spark.read.parquet(path)
 
     entry = require_entry(entries, "dim_products")
     if entry.mode == 2:
         raise ConfigError("dim_products: type-2 history is not supported for the product catalogue")
     path = layout.path("silver", "dim_products")
-    S.products_dimension(w.clean("products")).orderBy("product_id").write.mode("overwrite").parquet(path)
+    silver_layer.products_dimension(w.clean("products")).orderBy("product_id").write.mode("overwrite").parquet(path)
     targets["dim_products"] = spark.read.parquet(path)
 
     for target, name, key in (("fact_claims", "claims", "claim_id"), ("fact_premium_transactions", "premium", "premium_txn_id")):
