@@ -66,7 +66,7 @@ def late_arrival_report(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return (
         files.join(per_date, ["feed", "path_date"])
         .where(F.col("__later_first") < F.col("landed_at"))
-        .select("feed", "source_file", "path_date", "landed_at", "rows")
+        .select("feed", "source_file", "path_date", F.col("landed_at").cast("timestamp").alias("landed_at"), "rows")
     )
 
 
