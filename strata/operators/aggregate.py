@@ -53,17 +53,23 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def running_total(df: DataFrame, order: str, weight: str, out: str = "__cum") -> DataFrame:
-    """Add the inclusive running sum of ``weight`` in ascending ``order``.
-
-    ``order`` must be unique per row (use a histogram). Rows are range
-    partitioned on ``order``; each partition computes its local running sum
-    and adds the total of the partitions before it, so no single task holds
-    the whole input.
+def running_total(df: DataFrame, order: str | Column | Sequence[str | Column], weight: str | Column,
+                  out: str = "__cum") -> DataFrame:
+    """Add the inclusive running sum of ``weight`` in ``order``.
+
+    ``order`` (a column name or sort expressions) must be unique per row.
+    Rows are range partitioned on it; each partition computes its local
+    running sum and adds the total of the partitions before it (one small row
+    per partition, broadcast), so no single task holds the whole input. With
+    a weight of 1 this is a global row number.
     """
+    if isinstance(order, (str, Column)):
+        order = [order]
+    sort = [F.col(o).asc_nulls_first() if isinstance(o, str) else o for o in order]
+    w = F.col(weight) if isinstance(weight, str) else weight
     n = _partitions(df)
-    ranged = df.repartitionByRange(n, F.col(order).asc_nulls_first()).withColumn("__pid", F.spark_partition_id())
-    totals = ranged.groupBy("__pid").agg(F.sum(weight).alias("__part"))
+    ranged = df.repartitionByRange(n, *sort).withColumn("__pid", F.spark_partition_id()).withColumn("__w", w)
+    totals = ranged.groupBy("__pid").agg(F.sum("__w").alias("__part"))
     offsets = totals.select(
         "__pid",
         F.coalesce(
@@ -73,15 +79,18 @@ def running_total(df: DataFrame, order: str, weight: str, out: str = "__cum") ->
     )
     local = ranged.withColumn(
         "__local",
-        F.sum(weight).over(
-            Window.partitionBy("__pid").orderBy(F.col(order).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-        ),
+        F.sum("__w").over(Window.partitionBy("__pid").orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)),
     )
     return local.join(F.broadcast(offsets), "__pid").select(
         *df.columns, (F.col("__off") + F.col("__local")).alias(out)
     )
 
 
+def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_number") -> DataFrame:
+    """Number rows 1, 2, ... in a total ``order`` without a single-task window."""
+    return running_total(df, order, F.lit(1), out).withColumn(out, F.col(out).cast("int"))
+
+
 def nearest_rank_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
     """Exact nearest-rank quantiles of ``value`` (NULLs ignored).
 

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.aggregate import money, nearest_rank_quantiles, ratio, relative_change
+from strata.operators.aggregate import global_row_number, money, nearest_rank_quantiles, ratio, relative_change
 from strata.operators.history import END, current_rows
 from strata.operators.temporal import in_version
 
@@ -192,16 +192,16 @@ def agents_with_flagged_payments(
 # --------------------------------------------------------------------------
 def coverage_distribution(policies: DataFrame) -> DataFrame:
     """Occurrences of each coverage on current policies, with a unique
-    position by count (ties by name). The ranking window runs over the
-    aggregated coverage names, a small set."""
+    position by count (ties by name). Positions come from a range-partitioned
+    numbering, so the vocabulary of coverages is never ranked in one task."""
     counts = (
         current_rows(policies)
         .select(F.explode("coverages").alias("coverage_name"))
         .groupBy("coverage_name")
         .agg(F.count("coverage_name").alias("coverage_count"))
     )
-    w = Window.orderBy(F.desc("coverage_count"), F.asc_nulls_last("coverage_name"))
-    return counts.withColumn("coverage_position", F.row_number().over(w).cast("int")).orderBy("coverage_position")
+    order = [F.desc("coverage_count"), F.asc_nulls_last("coverage_name")]
+    return global_row_number(counts, order, "coverage_position").orderBy("coverage_position")
 
 
 def daily_premium_trend(premium: DataFrame) -> DataFrame:

@@ -131,3 +131,15 @@ def test_top_agents_ranks(spark):
     )
     out = [(r.agent_id, r.rank) for r in reports.top_agents(perf, 3).collect()]
     assert out == [("a3", 1), ("a0", 2), ("a1", 3)]
+
+
+def test_global_row_number_matches_sort(spark):
+    from strata.operators.aggregate import global_row_number
+
+    rnd = random.Random(11)
+    rows = [(f"n{i:03d}", rnd.randrange(0, 7)) for i in range(200)] + [(None, 3)]
+    df = spark.createDataFrame(rows, "name string, c int")
+    out = global_row_number(df, [F.desc("c"), F.asc_nulls_last("name")], "pos").collect()
+    want = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    got = [(r.name, r.c) for r in sorted(out, key=lambda r: r.pos)]
+    assert got == want and sorted(r.pos for r in out) == list(range(1, 202))
