@@ -77,8 +77,11 @@ class IncrementalHistory:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         good_root = f"{self.root}/good"
+        # Rows are clustered by bucket first, so each bucket folder gets one
+        # file per batch instead of one per task.
         (
             batch.withColumn("__bucket", self._bucket())
+            .repartition("__bucket")
             .write.mode("overwrite")
             .partitionBy("__bucket")
             .parquet(f"{good_root}/batch={batch_id}")
@@ -95,6 +98,7 @@ class IncrementalHistory:
             rebuilt = previous.join(touched.drop("__bucket"), self.keys, "left_anti").unionByName(rebuilt)
         (
             rebuilt.withColumn("__bucket", self._bucket())
+            .repartition("__bucket")
             .write.mode("overwrite")
             .partitionBy("__bucket")
             .parquet(f"{self.root}/dim/v={batch_id}")
@@ -107,8 +111,12 @@ class IncrementalHistory:
 
 
 def history_stream(good_rows: DataFrame, root: str, keys: Sequence[str], sequence_by: str, checkpoint: str,
-                   trigger: Trigger = CATCH_UP) -> StreamingQuery:
-    """Run :class:`IncrementalHistory` over a stream of good snapshot rows."""
-    handler = IncrementalHistory(root, keys, sequence_by)
+                   trigger: Trigger = CATCH_UP, buckets: int = BUCKETS) -> StreamingQuery:
+    """Run :class:`IncrementalHistory` over a stream of good snapshot rows.
+
+    ``buckets`` sets the rewrite granularity: more buckets mean smaller
+    rewrites per batch and more folders; size it to the dimension.
+    """
+    handler = IncrementalHistory(root, keys, sequence_by, buckets)
     writer = good_rows.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
