@@ -61,7 +61,7 @@ def test_published_views_equal_dataframe_queries(spark, small):
 def test_publish_reports_failure_and_continues(spark, small):
     layout = jobs.run_layout(spark, "test-fail")
     views = {"broken": ("SELECT no_such_column FROM {agents}", "x"), "ok": ("SELECT 1 AS one", "y")}
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.database('governed')}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.database('governed')} LOCATION '{layout.folder('governed')}.db'")
     status = {r.view_name: r.created for r in jobs.publish_views(spark, layout, views).collect()}
     assert status == {"broken": False, "ok": True}
 
