@@ -82,3 +82,22 @@ def test_products_dedup_across_restarts(spark, tmp_path):
     products_dedup_stream(spark, land, out, str(tmp_path / "ck")).awaitTermination()
     rows = sorted((r.product_id, r.product_name, r.category) for r in read_sink(spark, out).collect())
     assert rows == [("P1", "Auto Basic", "Auto"), ("P2", "Pet Cat", "Pet")]
+
+
+def test_rule_counts_per_batch(spark, tmp_path):
+    from strata.streaming.ingest import batch_rule_metrics, quarantine_split
+
+    land = str(tmp_path / "landing")
+    rules = spark.createDataFrame(RULES, "expectation_id int, table_name string, expectation_name string, expectation_value string")
+    _land(land, "policies/2024/01/01/a.csv", [POLICY_HEADER, _policy("P1", 10), _policy("P2", -1)], (2024, 1, 1))
+    _land(land, "policies/2024/02/01/b.csv", [POLICY_HEADER, _policy("P1", 10), "P3,C1,PR1,abc,x,,[]"], (2024, 2, 1))
+    flagged = flagged_stream(spark, land, "policies", rules, max_files_per_trigger=1)
+    base = str(tmp_path / "out")
+    queries = quarantine_split(spark, flagged, f"{base}/flagged", f"{base}/good", f"{base}/bad", f"{base}/ck")
+    metrics = batch_rule_metrics(queries[0], "policies")
+    by = {(m["batch_id"], m["rule"]): (m["passed"], m["failed"]) for m in metrics}
+    assert by[(0, "positive_premium")] == (1, 1)
+    assert by[(1, "positive_premium")] == (1, 1)
+    assert by[(1, "valid_agent_id")] == (1, 1)
+    assert read_sink(spark, f"{base}/good").count() == 2
+    assert read_sink(spark, f"{base}/bad").count() == 2
