@@ -31,6 +31,7 @@ from strata.plans.config import (
 from strata.plans.feeds import BRONZE_TABLES, FEEDS, RULE_TABLES, SILVER_TARGETS
 from strata.plans import silver as silver_layer
 from strata.plans.gold_views import GOLD_VIEWS
+from strata.plans.governance import REDACTED, VISIBLE_REGION
 from strata.plans.silver import CLEAN_COLUMNS
 from strata.plans.warehouse import Warehouse
 from strata.sources import fs
@@ -229,6 +230,50 @@ def governed_names(layout: Layout) -> dict[str, str]:
     }
 
 
+MEMBERS_SCHEMA = "user_name string, group_name string"
+
+
+def publish_secure_views(
+    spark: SparkSession, layout: Layout, memberships: DataFrame | None = None, group: str = "viewers"
+) -> list[str]:
+    """Bind the masks and the row filter to the governed copies as views.
+
+    ``<env>_governed.dim_agents_secure`` and ``dim_customers_secure`` read the
+    ``*_mask`` copies and decide per reader: a session user listed in the
+    membership table under ``group`` sees every row and real values; anyone
+    else sees West agents only, redacted agent emails and income -1. The
+    membership test is an uncorrelated scalar subquery, evaluated once per
+    query. Readers given only these views get the policies on every read
+    path; the copies' files remain readable by whoever can list them.
+    """
+    db = layout.database("governed")
+    members = memberships if memberships is not None else spark.createDataFrame([], MEMBERS_SCHEMA)
+    path = layout.path("governed", "group_members")
+    members.select("user_name", "group_name").write.mode("overwrite").parquet(path)
+    register_tables(spark, layout, "governed", {"group_members": path})
+    safe_group = group.replace("'", "''")
+    member = (
+        f"((SELECT count(*) FROM {db}.group_members WHERE user_name = current_user() "
+        f"AND group_name = '{safe_group}') > 0)"
+    )
+    agents = spark.table(f"{db}.dim_agents{GOVERNED_SUFFIX}").columns
+    customers = spark.table(f"{db}.dim_customers{GOVERNED_SUFFIX}").columns
+    agent_cols = ", ".join(
+        f"CASE WHEN {member} THEN email ELSE '{REDACTED}' END AS email" if c == "email" else f"`{c}`" for c in agents
+    )
+    customer_cols = ", ".join(
+        f"CASE WHEN {member} THEN income ELSE CAST(-1 AS INT) END AS income" if c == "income" else f"`{c}`" for c in customers
+    )
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {db}.dim_agents_secure AS SELECT {agent_cols} FROM {db}.dim_agents{GOVERNED_SUFFIX} "
+        f"WHERE {member} OR region = '{VISIBLE_REGION}'"
+    )
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {db}.dim_customers_secure AS SELECT {customer_cols} FROM {db}.dim_customers{GOVERNED_SUFFIX}"
+    )
+    return [f"{db}.dim_agents_secure", f"{db}.dim_customers_secure"]
+
+
 def publish_views(spark: SparkSession, layout: Layout, views: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Create or replace each view with its comment; a failure is reported
     and the remaining views are still created."""
@@ -278,7 +323,7 @@ def _count_rows(items: list[tuple[str, str, DataFrame]]) -> DataFrame:
     )
 
 
-def refresh(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
+def refresh(spark: SparkSession, root: str, layout: Layout, memberships: DataFrame | None = None) -> DataFrame:
     """Bronze and silver, promote, policies, gold views, strictly in order.
 
     An exception in a stage stops the later ones. Bronze ingests only new
@@ -290,6 +335,7 @@ def refresh(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
     silver = load_silver(_from_bronze(spark, root, layout), layout)
     copies = promote(spark, layout, silver)
     register_tables(spark, layout, "governed", {n: layout.path("governed", n) for n in copies})
+    publish_secure_views(spark, layout, memberships)
     views = publish_views(spark, layout)
     failed = [r["view_name"] for r in views.where(~F.col("created")).collect()]
     if failed:

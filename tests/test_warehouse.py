@@ -119,3 +119,23 @@ def test_compaction_bounds_files(spark, small):
     ranges = sorted((r[0], r[1]) for r in ranges if r[0] is not None)
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert out.exceptAll(w.premium).count() == 0 and w.premium.exceptAll(out).count() == 0
+
+
+def test_secure_views_follow_membership(spark, small):
+    layout = jobs.run_layout(spark, "test-secure")
+    copies = jobs.promote(spark, layout, Warehouse(spark, small).silver_tables())
+    jobs.register_tables(spark, layout, "governed", {n: layout.path("governed", n) for n in copies})
+    me = spark.sql("SELECT current_user()").first()[0]
+    db = layout.database("governed")
+    agents = spark.table(f"{db}.dim_agents_mask")
+
+    jobs.publish_secure_views(spark, layout, spark.createDataFrame([(me, "analysts")], jobs.MEMBERS_SCHEMA))
+    outside = spark.table(f"{db}.dim_agents_secure")
+    assert _rows(outside) == _rows(
+        agents.where("region = 'West'").withColumn("email", F.lit("*** REDACTED ***")).select(*agents.columns)
+    )
+    assert spark.table(f"{db}.dim_customers_secure").where("income <> -1").count() == 0
+
+    jobs.publish_secure_views(spark, layout, spark.createDataFrame([(me, "viewers")], jobs.MEMBERS_SCHEMA))
+    assert _rows(spark.table(f"{db}.dim_agents_secure")) == _rows(agents)
+    assert _rows(spark.table(f"{db}.dim_customers_secure")) == _rows(spark.table(f"{db}.dim_customers_mask"))
