@@ -420,3 +420,9 @@ def policy_lapse_report(spark: SparkSession, root: str) -> DataFrame:
     """Policies lapsing per drop date, product and agent."""
     w = _w(spark, root)
     return gold.policy_lapse_report(w.good("policies"), w.policies)
+
+
+def claim_frequency_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Claims per thousand current policies per product and month."""
+    w = _w(spark, root)
+    return gold.claim_frequency_by_product(w.claims, w.policies)

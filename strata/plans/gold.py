@@ -519,3 +519,30 @@ def policy_lapse_report(good_policies: DataFrame, policies: DataFrame) -> DataFr
         .agg(F.count(F.lit(1)).alias("lapsed_policies"))
         .orderBy("lapse_date", F.asc_nulls_first("product_id"), F.asc_nulls_first("agent_id"))
     )
+
+
+def claim_frequency_by_product(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Claims per thousand current policies, per product and claim month.
+
+    Claims attach to products through the current policy versions; claims are
+    counted per policy and month before the join, and the policy base per
+    product is the number of distinct current policies.
+    """
+    current = current_rows(policies).where(F.col("policy_id").isNotNull()).select("policy_id", "product_id")
+    base = current.groupBy("product_id").agg(F.count_distinct("policy_id").alias("current_policies"))
+    per_policy = (
+        claims.where(F.col("claim_date").isNotNull())
+        .groupBy("policy_id", F.trunc("claim_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    per_product = (
+        per_policy.join(current, "policy_id")
+        .groupBy("product_id", "month")
+        .agg(F.sum("__n").cast("bigint").alias("claims"))
+    )
+    return (
+        per_product.join(base, "product_id")
+        .withColumn("claims_per_1000", ratio(F.col("claims") * F.lit(1000), F.col("current_policies")))
+        .select("product_id", "month", "claims", F.col("current_policies").cast("bigint"), "claims_per_1000")
+        .orderBy(F.asc_nulls_first("product_id"), "month")
+    )

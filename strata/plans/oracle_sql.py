@@ -646,3 +646,14 @@ ORACLE_SQL.update(
         """,
     }
 )
+
+
+ORACLE_SQL["claim_frequency_by_product"] = _GOLD_CTES + """
+, cur AS (SELECT policy_id, product_id FROM policies_h WHERE __END_AT IS NULL AND policy_id IS NOT NULL),
+base AS (SELECT product_id, count(DISTINCT policy_id) AS current_policies FROM cur GROUP BY product_id),
+c AS (SELECT cur.product_id, CAST(date_trunc('month', f.claim_date) AS DATE) AS month, count(*) AS claims
+      FROM claims_f f JOIN cur ON f.policy_id = cur.policy_id WHERE f.claim_date IS NOT NULL GROUP BY ALL)
+SELECT c.product_id, c.month, CAST(c.claims AS BIGINT) AS claims, CAST(base.current_policies AS BIGINT) AS current_policies,
+       CAST((2 * c.claims * 1000 * 100 + base.current_policies) // (2 * base.current_policies) AS DOUBLE) / 100 AS claims_per_1000
+FROM c JOIN base ON c.product_id = base.product_id
+"""
