@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.contamination import contamination_report
 from strata.llm.packing import pack
 from strata.llm.personal import find_personal_data
 from strata.llm.quality import quality_report
@@ -57,3 +58,14 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near copies it belongs to."""
     found = near_duplicates(_table(spark, root, "documents"), shingle_words=3, max_bits=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many words of them."""
+    found = contamination_report(_table(spark, root, "documents"), _table(spark, root, "benchmark"), window=10)
+    return found.select(
+        *["doc_id", "n_words", "n_hit"],
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
