@@ -89,7 +89,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     passes = []
     for size, count in sizes.items():
         shingled = words.select(*keys, "words", _shingles(F.col("words"), size).alias("shingles"))
-        placed = shingled.select(*keys, "words", F.posexplode("shingles").alias("position", "shingle"))
+        # Outer, because the filter that a plain explode implies would split each text once per word.
+        placed = shingled.select(*keys, "words", F.posexplode_outer("shingles").alias("position", "shingle"))
         parts = -(-count // WINDOWS_PER_PASS)
         for part in range(parts):
             some = windows.where((F.col("size") == size) & (F.pmod(F.xxhash64("window"), F.lit(parts)) == part)).drop("size")

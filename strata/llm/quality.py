@@ -37,51 +37,43 @@ def _shift(value: Column, bits: Column) -> Column:
 def measured(docs: DataFrame) -> DataFrame:
     """docs with one more column, a struct of text measures (null text counts as empty).
 
-    Repeated three-word windows are found by sorting: the window hashes are
-    sorted with their positions in the low bits, so equal ones become
-    neighbours and no document is compared pair by pair.
+    Repeated three-word windows are found by sorting: window hashes are sorted
+    with their positions in the low bits, so equal windows become neighbours,
+    which are then compared word by word.
     """
     text = F.coalesce("text", F.lit(""))
     rest = [F.col(f"`{c}`") for c in docs.columns]
     step = docs.select(*rest, _words(text).alias("__words"), F.split(text, "\n").alias("__lines"))
     step = step.select(
         *rest,
-        F.size("__words").cast("long").alias("__n"),
-        F.length(F.array_join("__words", "")).cast("long").alias("__chars"),
-        F.filter("__lines", lambda s: F.btrim(s, F.lit(SPACES)) != "").alias("__lines"),
-        F.when(
-            F.size("__words") >= 3,
-            F.transform(
-                F.sequence(F.lit(0), F.size("__words") - 3),
-                lambda i: F.xxhash64(*[F.get("__words", i + k) for k in range(3)]),
-            ),
-        )
-        .otherwise(F.array().cast("array<bigint>"))
-        .alias("__hashes"),
+        *["__words", "__lines"],
         F.length(F.bin(F.size("__words"))).alias("__bits"),
+        F.transform("__words", lambda w, i: F.xxhash64(w, F.get("__words", i + 1), F.get("__words", i + 2))).alias("__hashes"),
     )
+    some_repeat = F.size(F.array_distinct("__hashes")) < F.size("__hashes")
+    step = step.select(*rest, *["__words", "__lines", "__bits"], F.when(some_repeat, F.col("__hashes")).alias("__hashes"))
     step = step.select(
         *rest,
-        *["__n", "__chars", "__lines", "__hashes"],
+        *["__words", "__lines", "__bits"],
         (_shift(F.lit(1).cast("long"), F.col("__bits")) - 1).alias("__mask"),
-        F.sort_array(
-            F.transform("__hashes", lambda h, i: _shift(h, F.col("__bits")).bitwiseOR(i.cast("long")))
-        ).alias("__sorted"),
+        F.sort_array(F.transform("__hashes", lambda h, i: _shift(h, F.col("__bits")).bitwiseOR(i.cast("long")))).alias("__sorted"),
     )
 
-    def hash_at(index: Column) -> Column:
-        place = F.get("__sorted", index).bitwiseAND(F.col("__mask"))
-        return F.get("__hashes", place.cast("int"))
+    def window_at(entry: Column) -> Column:
+        return F.slice("__words", entry.bitwiseAND(F.col("__mask")).cast("int") + 1, F.lit(3))
 
+    def same_window(entry: Column, index: Column) -> Column:
+        other = F.get("__sorted", index)
+        same_hash = F.call_function("shiftrightunsigned", entry.bitwiseXOR(other), F.col("__bits")) == 0
+        return same_hash & (window_at(entry) == window_at(other))
+
+    repeated = F.filter("__sorted", lambda x, j: same_window(x, j - 1) | same_window(x, j + 1))
     step = step.select(
         *rest,
-        *["__n", "__chars", "__lines"],
-        F.sort_array(
-            F.transform(
-                F.filter("__sorted", lambda _, j: F.coalesce(hash_at(j) == hash_at(j - 1), F.lit(False)) | F.coalesce(hash_at(j) == hash_at(j + 1), F.lit(False))),
-                lambda x: x.bitwiseAND(F.col("__mask")),
-            )
-        ).alias("__starts"),
+        F.size("__words").cast("long").alias("__n"),
+        F.length(F.array_join("__words", "")).cast("long").alias("__chars"),
+        F.filter("__lines", lambda s: F.btrim(s, F.lit(SPACES)) != "").alias("__lines"),
+        F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(F.col("__mask")))).alias("__starts"),
     )
     measures = F.struct(
         F.col("__n").alias("n_words"),
@@ -90,7 +82,7 @@ def measured(docs: DataFrame) -> DataFrame:
         F.size("__lines").cast("long").alias("n_lines"),
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
         F.aggregate(
-            F.transform("__starts", lambda p, k: F.least(F.lit(3), F.coalesce(F.get("__starts", k + 1) - p, F.lit(3)))),
+            F.transform(F.coalesce("__starts", F.array().cast("array<bigint>")), lambda p, k: F.least(F.lit(3), F.coalesce(F.get("__starts", k + 1) - p, F.lit(3)))),
             F.lit(0).cast("long"),
             lambda total, covered: total + covered,
         ).alias("n_repeat_words"),
