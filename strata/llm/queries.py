@@ -12,6 +12,7 @@ from strata.llm.packing import pack
 from strata.llm.personal import find_personal_data
 from strata.llm.quality import quality_report
 from strata.llm.simhash import near_duplicates
+from strata.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,3 +70,13 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the labels is held out from learning."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    model = fit_toxicity(docs, _table(spark, root, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages"
+    )
