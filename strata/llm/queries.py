@@ -12,6 +12,7 @@ from strata.llm.packing import pack
 from strata.llm.personal import find_personal_data
 from strata.llm.quality import quality_report
 from strata.llm.simhash import near_duplicates
+from strata.llm.substrings import without_repeats
 from strata.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -80,3 +81,9 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages"
     )
+
+
+def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats earlier passages of 20 words or more, and a digest of the rest."""
+    kept = without_repeats(_table(spark, root, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
