@@ -13,6 +13,7 @@ from strata.llm.personal import find_personal_data
 from strata.llm.quality import quality_report
 from strata.llm.simhash import near_duplicates
 from strata.llm.substrings import without_repeats
+from strata.llm.token_shards import read_token_shards, write_token_shards
 from strata.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -87,3 +88,14 @@ def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats earlier passages of 20 words or more, and a digest of the rest."""
     kept = without_repeats(_table(spark, root, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def training_order(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all documents as token shards in training order; where each sequence lies, and its checksum."""
+    shards = write_token_shards(_table(spark, root, "documents"), tokenizer_path())
+    found = read_token_shards(spark, shards)
+    return found.select(
+        *["slot", "shard", "doc_id", "start"],
+        (F.col("position") * shards.stride).alias("byte_offset"),
+        F.crc32("tokens").alias("tokens_crc32"),
+    )
