@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.chats import format_chats, read_chats
 from strata.llm.contamination import contamination_report
 from strata.llm.packing import pack
 from strata.llm.personal import find_personal_data
@@ -99,3 +100,17 @@ def training_order(spark: SparkSession, root: str) -> DataFrame:
         (F.col("position") * shards.stride).alias("byte_offset"),
         F.crc32("tokens").alias("tokens_crc32"),
     )
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation as read back from its formatted prefix tree."""
+    chats = read_chats(format_chats(turns))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
