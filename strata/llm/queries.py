@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.chats import format_chats, read_chats
 from strata.llm.contamination import contamination_report
+from strata.llm.context_tree import score_texts
 from strata.llm.packing import pack
 from strata.llm.personal import find_personal_data
 from strata.llm.quality import quality_report
@@ -114,3 +115,10 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a model learned from six sevenths of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
