@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
-_LAST = (1 << 63) - 1
+#: Text whose windows are compared before they are sent.
+BLOCK_BYTES = 1 << 23
+
+_LAST = (1 << 62) - 1
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -52,18 +56,30 @@ def window_hashes(words: list[bytes], window: int) -> np.ndarray:
         return hashes * np.uint64(BASE)
 
 
-def _mark(places: Iterator[tuple[int, int, int]] | zip) -> Iterator[tuple[int, int, bytes]]:
-    """(doc, version, starts) for runs of sorted places."""
-    found: dict[tuple[int, int], list[int]] = {}
-    for doc, version, start in places:
-        found.setdefault((doc, version), []).append(start)
-    for key, starts in found.items():
-        yield *key, np.array(starts, "<u4").tobytes()
+def _marks(doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """(doc, version, starts), one row per document, of windows to remove."""
+    order = np.lexsort((version, doc))
+    doc, version, start = doc[order], version[order], start[order].astype("<u4")
+    begins = np.flatnonzero(np.concatenate([np.ones(min(len(doc), 1), bool), (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])]))
+    starts = [start[a:b].tobytes() for a, b in zip(begins, [*begins[1:], len(doc)])]
+    arrays = [pa.array(doc[begins], pa.int64()), pa.array(version[begins], pa.int32()), pa.array(starts, pa.binary())]
+    return pa.RecordBatch.from_arrays(arrays, names=["doc", "version", "starts"])
+
+
+def _packed(values: np.ndarray, kind: str) -> bytes:
+    """Rising numbers as compressed steps."""
+    return zstandard.compress(np.diff(values, prepend=values.dtype.type(0)).astype(kind).tobytes(), 1)
 
 
-def _marks_batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [[]] * 3
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()))], names=["doc", "version", "starts"])
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), kind), dtype=np.int64)
+
+
+def _blocks(sizes: np.ndarray) -> Iterator[slice]:
+    """Runs of documents with about BLOCK_BYTES of text."""
+    block = np.cumsum(sizes) // BLOCK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(sizes)]
+    yield from (slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b)
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -72,54 +88,56 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     docs has doc, version and text. Several rows may come for one document.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fields = {"shard": pa.int32(), "doc": pa.binary(), "version": pa.binary(), "first": pa.binary(), "at": pa.binary(), "hash": pa.binary()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Window hashes by shard; repeats within a block are settled here and travel with an empty hash."""
         for batch in batches:
-            order = batch.select(["doc", "version"]).to_pandas().sort_values(["doc", "version"]).index.to_numpy()
-            doc, version = (batch.column(k).to_numpy()[order] for k in (0, 1))
-            hashes = [window_hashes((batch.column(2)[int(k)].as_py() or b"").split(), window) for k in order]
-            first = np.concatenate([[0], np.cumsum([len(h) for h in hashes])]).astype("<u4")
-            flat = np.concatenate([np.empty(0, np.uint64), *hashes])
-            by_hash = np.argsort(flat, kind="stable")
-            same = np.zeros(len(flat), bool)
-            same[1:] = flat[by_hash[1:]] == flat[by_hash[:-1]]
-            # Settled here: repeats after the first one. They travel as windows of a shard of their own document.
-            later, lead = by_hash[same], np.sort(by_hash[~same])
-            rows = []
-            if len(later):
-                later.sort()
-                rows.append((int(doc[0] % shards), doc.tobytes(), version.tobytes(), first.tobytes(), later.astype("<u4").tobytes(), b""))
-            shard = (flat[lead] >> np.uint64(40)) % np.uint64(shards)
-            by_shard = np.argsort(shard.astype(np.uint32), kind="stable")
-            for s, part in zip(range(shards), np.split(lead[by_shard], np.searchsorted(shard[by_shard], np.arange(1, shards)))):
-                if len(part):
-                    steps = np.diff(part, prepend=0).astype("<u4")
-                    rows.append((s, doc.tobytes(), version.tobytes(), first.tobytes(), steps.tobytes(), flat[part].tobytes()))
-            columns = list(zip(*rows)) or [[]] * len(fields)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, fields.values())], names=list(fields))
+            order = np.lexsort((batch.column(1).to_numpy(), batch.column(0).to_numpy()))
+            sizes = np.array([len(batch.column(2)[int(k)].as_py() or b"") for k in order])
+            for block in _blocks(sizes):
+                chosen = order[block]
+                doc, version = (batch.column(k).to_numpy()[chosen] for k in (0, 1))
+                hashes = [window_hashes((batch.column(2)[int(k)].as_py() or b"").split(), window) for k in chosen]
+                first = np.cumsum([0, *map(len, hashes)])
+                flat = np.concatenate(hashes)
+                by_hash = np.argsort(flat, kind="stable")
+                same = np.zeros(len(flat), bool)
+                same[1:] = flat[by_hash[1:]] == flat[by_hash[:-1]]
+                later, lead = np.sort(by_hash[same]), np.sort(by_hash[~same])
+                shard = ((flat[lead] >> np.uint64(40)) % np.uint64(shards)).astype(np.int32)
+                by_shard = np.argsort(shard, kind="stable")
+                parts = np.split(lead[by_shard], np.searchsorted(shard[by_shard], np.arange(1, shards)))
+                owners = _packed(doc, "<i8"), version.astype("<i4").tobytes(), _packed(first, "<u4")
+                rows = [(s, *owners, _packed(part, "<u4"), flat[part].tobytes()) for s, part in enumerate(parts) if len(part)]
+                if len(later):
+                    rows.append((int(doc[0] % shards), *owners, _packed(later, "<u4"), b""))
+                columns = list(zip(*rows)) or [[]] * 6
+                names = ["shard", "doc", "version", "first", "at", "hash"]
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=names)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns[1:])):
-                doc, version, first, at, hashes = (np.frombuffer(b, t) for b, t in zip(row, ("<i8", "<i4", "<u4", "<u4", "<u8")))
-                at = at if not len(hashes) else np.cumsum(at, dtype=np.int64)
+            for row in range(len(batch)):
+                _, doc, version, first, at, hashes = (c[row].as_py() for c in batch.columns)
+                first, at = _unpacked(first, "<u4"), _unpacked(at, "<u4")
                 owner = np.searchsorted(first, at, side="right") - 1
-                place = doc[owner], version[owner], (at - first[owner]).astype(np.uint32)
-                if len(hashes):
-                    parts.append((hashes, *place))
+                place = _unpacked(doc, "<i8")[owner], np.frombuffer(version, "<i4")[owner], (at - first[owner]).astype(np.uint32)
+                if hashes:
+                    parts.append((np.frombuffer(hashes, "<u8"), *place))
                 else:
-                    yield _marks_batch(list(_mark(zip(*(p.tolist() for p in place)))))
+                    yield _marks(*place)
         if parts:
-            hashes, doc, version, start = (np.concatenate(c) for c in zip(*parts))
+            columns = [list(c) for c in zip(*parts)]
             parts.clear()
+            hashes, doc, version, start = (np.concatenate(columns.pop(0)) for _ in range(4))
             order = np.lexsort((start, version, doc, hashes))
-            hashes, doc, version, start = hashes[order], doc[order], version[order], start[order]
+            hashes = hashes[order]
             begins = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-            lead = np.flatnonzero(begins)[np.cumsum(begins) - 1]
-            later = (doc != doc[lead]) | (version != version[lead]) | (start != start[lead])
-            yield _marks_batch(list(_mark(zip(doc[later].tolist(), version[later].tolist(), start[later].tolist()))))
+            lead = order[np.flatnonzero(begins)][np.cumsum(begins) - 1]
+            del hashes, begins
+            later = order[(doc[order] != doc[lead]) | (version[order] != version[lead]) | (start[order] != start[lead])]
+            yield _marks(doc[later], version[later], start[later])
 
     sent = docs.mapInArrow(scan, "shard int, doc binary, version binary, first binary, at binary, hash binary")
     return sent.repartition(shards, "shard").mapInArrow(settle, "doc long, version int, starts binary")

@@ -1,4 +1,4 @@
-"""Scores against a plain recursion over the tree, and against word frequencies."""
+"""Scores against a plain recursion over the tree, and against what the text was drawn from."""
 
 import math
 import random
@@ -60,8 +60,8 @@ def test_mixture_equals_recursion(monkeypatch):
 
 def test_documents(spark):
     rng = random.Random(7)
-    parts = ["ba", "lo", "mi", "ter", "sun", "ka"]
-    rows = [(k, " ".join("".join(rng.choices(parts, k=rng.randint(2, 6))) for _ in range(80)).title()) for k in range(300)]
+    parts = ["ba", "lo", "mi", "ter", "sun", "ka", "pro", "vi", "den", "gul"]
+    rows = [(k, " ".join("".join(rng.choices(parts, k=rng.randint(1, 5))) for _ in range(200)).title()) for k in range(300)]
     docs = spark.createDataFrame([*rows, (None, None), (1000, ""), (5, rows[5][1])], "doc_id long, text string").withColumn("score", F.lit("clash"))
     training = docs.where("doc_id % 5 != 0")
     got = score_texts(docs, training, head_share=0.01).collect()
@@ -73,5 +73,7 @@ def test_documents(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(t in counts for t in tokens), total)
         assert abs(r.base_score - sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens)) < 1e-6
     held_out = [r for r in got if r.doc_id is not None and r.doc_id % 5 == 0 and r.n_tokens > 1]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+    # A word of k of the ten parts has a chance of 1 / (5 * 10**k).
+    chance = sum(math.log10(5) + sum(w.count(p) for p in parts) for r in held_out for w in dict(rows)[r.doc_id].lower().split())
+    assert -1.1 * chance < sum(r.score for r in held_out) < -0.9 * chance
     assert score_texts(docs.limit(0), docs.limit(0)).count() == 0
