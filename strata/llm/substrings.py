@@ -56,14 +56,35 @@ def window_hashes(words: list[bytes], window: int) -> np.ndarray:
         return hashes * np.uint64(BASE)
 
 
-def _marks(doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    """(doc, version, starts), one row per document, of windows to remove."""
-    order = np.lexsort((version, doc))
-    doc, version, start = doc[order], version[order], start[order].astype("<u4")
-    begins = np.flatnonzero(np.concatenate([np.ones(min(len(doc), 1), bool), (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])]))
-    starts = [start[a:b].tobytes() for a, b in zip(begins, [*begins[1:], len(doc)])]
-    arrays = [pa.array(doc[begins], pa.int64()), pa.array(version[begins], pa.int32()), pa.array(starts, pa.binary())]
-    return pa.RecordBatch.from_arrays(arrays, names=["doc", "version", "starts"])
+def _marks(doc: np.ndarray, version: np.ndarray, start: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Windows to remove, one row per shard of documents: documents, how many windows each has, their starts."""
+    shard = ((doc.astype(np.uint64) * np.uint64(BASE) ^ version.astype(np.uint64)) >> np.uint64(24)) % np.uint64(shards)
+    order = np.lexsort((version, doc, shard))
+    shard, doc, version, start = shard[order], doc[order], version[order], start[order].astype("<u4")
+    rows = []
+    for part in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(shard)) + 1):
+        if len(part):
+            own = slice(part[0], part[-1] + 1)
+            d, v = doc[own], version[own]
+            begins = np.flatnonzero(np.concatenate([[True], (d[1:] != d[:-1]) | (v[1:] != v[:-1])]))
+            sizes = np.diff(begins, append=len(d)).astype("<u4")
+            rows.append((int(shard[own][0]), d[begins].tobytes(), v[begins].tobytes(), sizes.tobytes(), start[own].tobytes()))
+    columns = list(zip(*rows)) or [[]] * 5
+    arrays = [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])]
+    return pa.RecordBatch.from_arrays(arrays, names=["shard", "doc", "version", "sizes", "starts"])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, version, starts) of each document of the shards in one partition."""
+    found: dict[tuple[int, int], list[bytes]] = {}
+    for batch in batches:
+        for row in range(len(batch)):
+            doc, version, sizes, starts = (np.frombuffer(c[row].as_py(), t) for c, t in zip(batch.columns[1:], ("<i8", "<i4", "<u4", "<u4")))
+            for d, v, end, size in zip(doc.tolist(), version.tolist(), np.cumsum(sizes).tolist(), sizes.tolist()):
+                found.setdefault((d, v), []).append(starts[end - size : end].tobytes())
+    keys = list(found)
+    arrays = [pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int32()), pa.array([b"".join(found.pop(k)) for k in keys], pa.binary())]
+    yield pa.RecordBatch.from_arrays(arrays, names=["doc", "version", "starts"])
 
 
 def _packed(values: np.ndarray, kind: str) -> bytes:
@@ -83,9 +104,9 @@ def _blocks(sizes: np.ndarray) -> Iterator[slice]:
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(doc, version, starts) of windows whose words also start earlier.
+    """(doc, version, starts) of windows whose words also start earlier, one row per document.
 
-    docs has doc, version and text. Several rows may come for one document.
+    docs has doc, version and text.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -126,7 +147,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 if hashes:
                     parts.append((np.frombuffer(hashes, "<u8"), *place))
                 else:
-                    yield _marks(*place)
+                    yield _marks(*place, shards)
         if parts:
             columns = [list(c) for c in zip(*parts)]
             parts.clear()
@@ -137,10 +158,11 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             lead = order[np.flatnonzero(begins)][np.cumsum(begins) - 1]
             del hashes, begins
             later = order[(doc[order] != doc[lead]) | (version[order] != version[lead]) | (start[order] != start[lead])]
-            yield _marks(doc[later], version[later], start[later])
+            yield _marks(doc[later], version[later], start[later], shards)
 
     sent = docs.mapInArrow(scan, "shard int, doc binary, version binary, first binary, at binary, hash binary")
-    return sent.repartition(shards, "shard").mapInArrow(settle, "doc long, version int, starts binary")
+    marks = sent.repartition(shards, "shard").mapInArrow(settle, "shard int, doc binary, version binary, sizes binary, starts binary")
+    return marks.repartition(shards, "shard").mapInArrow(_by_document, "doc long, version int, starts binary")
 
 
 def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -159,7 +181,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         F.hash("text").alias("version"),
         F.col("text").cast("binary").alias("text"),
     )
-    marks = repeated_windows(keyed.select("doc", "version", "text"), window).groupBy("doc", "version").agg(F.collect_list("starts").alias("starts"))
+    marks = repeated_windows(keyed.select("doc", "version", "text"), window)
     joined = keyed.join(marks, ["doc", "version"], "left").select("doc_id", "text", "starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +192,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 gone = 0
                 if starts.is_valid:
                     change = np.zeros(len(words) + 1, np.int32)
-                    begins = np.unique(np.concatenate([np.frombuffer(b, "<u4") for b in starts.as_py()]))
+                    begins = np.unique(np.frombuffer(starts.as_py(), "<u4"))
                     change[begins] += 1
                     change[begins + window] -= 1
                     stays = np.cumsum(change[:-1]) == 0
