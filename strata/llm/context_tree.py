@@ -27,6 +27,9 @@ END = b"\n"
 #: Bytes that are read one after the other; longer texts are cut and read side by side.
 SEGMENT = 2048
 
+#: Bytes whose contexts are counted at a time.
+COUNTED = 1 << 22
+
 
 def normalised(text: bytes | None) -> bytes:
     """Words in lower case (ASCII letters only), each followed by a space or, the last one, by the end."""
@@ -142,13 +145,15 @@ def fit_context_tree(texts: DataFrame, depth: int = 6, min_share: float = 2e-5)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            flat = np.frombuffer(END + b"".join(normalised(t.as_py()) for t in batch.column(0)), np.uint8).astype(np.int64)
-            padded = np.concatenate([np.full(depth - 1, END[0]), flat])
-            keys = np.zeros(len(flat) - 1, np.int64)
-            for k in range(depth + 1):
-                keys = keys << 8 | padded[k : k + len(keys)]
-            found, times = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], names=["gram", "times"])
+            flat = np.frombuffer(END * depth + b"".join(normalised(t.as_py()) for t in batch.column(0)), np.uint8)
+            for at in range(0, len(flat) - depth, COUNTED):
+                part = flat[at : at + COUNTED + depth]
+                keys = np.zeros(len(part) - depth, np.int64)
+                for k in range(depth + 1):
+                    keys <<= 8
+                    keys |= part[k : k + len(keys)]
+                found, times = np.unique(keys, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], names=["gram", "times"])
 
     counted = stored(texts.mapInArrow(grams, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")), "byte-contexts")
     total = counted.agg(F.sum("times")).first()[0] or 0
@@ -194,7 +199,7 @@ def score_texts(docs: DataFrame, training: DataFrame, head_share: float = 1e-5)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, frequent_words = tree.value
-        for batch in batches:
+        for batch in (b[at : at + 1000] for b in batches for at in range(0, len(b), 1000)):
             texts = [normalised(t.as_py()) for t in batch.column(1)]
             rows = []
             for text in texts:
