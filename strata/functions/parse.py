@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from strata.functions.text import trim_spaces
 
 # Accepted shapes of the typed silver columns.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Text accepted as a boolean, compared in lower case.
 TRUE_WORDS = ("t", "true", "y", "yes", "1")
@@ -41,7 +41,8 @@ def parse_int(c: str | Column) -> Column:
 def parse_double(c: str | Column) -> Column:
     """Decimal or exponent number; outer spaces ignored; no NaN or Infinity."""
     t = trim_spaces(_col(c))
-    return F.when(t.rlike(DOUBLE_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DOUBLE_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_date(c: str | Column) -> Column:

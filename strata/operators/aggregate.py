@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.sources.tables import new_run_dir
+
 
 def money(c: str | Column, scale: int = 2) -> Column:
     """Round half-up to ``scale`` places (Spark rounds doubles half-up)."""
@@ -30,23 +32,26 @@ MONEY_DECIMAL = "decimal(20,2)"
 def ratio(num: str | Column, den: str | Column, scale: int = 2) -> Column:
     """``num / den`` of money values rounded half-up in exact decimal
     arithmetic, as double. NULL when either side is NULL or the denominator
-    is 0.
+    is 0. Amounts too large for the decimal type are divided as doubles.
     """
     n = F.col(num) if isinstance(num, str) else num
     d = F.col(den) if isinstance(den, str) else den
-    q = F.try_divide(n.cast(MONEY_DECIMAL), d.cast(MONEY_DECIMAL))
-    return F.round(q, scale).cast("double")
+    q = F.try_divide(n.try_cast(MONEY_DECIMAL), d.try_cast(MONEY_DECIMAL))
+    return F.coalesce(F.round(q, scale).cast("double"), F.round(F.try_divide(n.cast("double"), d.cast("double")), scale))
 
 
 def relative_change(cur: str | Column, prev: str | Column, scale: int = 2) -> Column:
     """``(cur - prev) / prev`` of money values, rounded half-up in exact
     decimal arithmetic.
 
-    NULL when ``prev`` is 0 or either side is NULL.
+    NULL when ``prev`` is 0 or either side is NULL. Amounts too large for the
+    decimal type are compared as doubles.
     """
-    c = (F.col(cur) if isinstance(cur, str) else cur).cast(MONEY_DECIMAL)
-    p = (F.col(prev) if isinstance(prev, str) else prev).cast(MONEY_DECIMAL)
-    return F.round(F.try_divide(c - p, p), scale).cast("double")
+    c = F.col(cur) if isinstance(cur, str) else cur
+    p = F.col(prev) if isinstance(prev, str) else prev
+    exact, base = c.try_cast(MONEY_DECIMAL), p.try_cast(MONEY_DECIMAL)
+    rough = F.try_divide(c.cast("double") - p.cast("double"), p.cast("double"))
+    return F.coalesce(F.round(F.try_divide(exact - base, base), scale).cast("double"), F.round(rough, scale))
 
 
 def _partitions(df: DataFrame) -> int:
@@ -60,15 +65,18 @@ def running_total(df: DataFrame, order: str | Column | Sequence[str | Column], w
     ``order`` (a column name or sort expressions) must be unique per row.
     Rows are range partitioned on it; each partition computes its local
     running sum and adds the total of the partitions before it (one small row
-    per partition, broadcast), so no single task holds the whole input. With
-    a weight of 1 this is a global row number.
+    per partition, broadcast), so no single task holds the whole input. The
+    ranges are written once, so both steps see the same ones. With a weight of
+    1 this is a global row number.
     """
     if isinstance(order, (str, Column)):
         order = [order]
     sort = [F.col(o).asc_nulls_first() if isinstance(o, str) else o for o in order]
     w = F.col(weight) if isinstance(weight, str) else weight
     n = _partitions(df)
-    ranged = df.repartitionByRange(n, *sort).withColumn("__pid", F.spark_partition_id()).withColumn("__w", w)
+    path = new_run_dir(df.sparkSession, "ranges")
+    df.repartitionByRange(n, *sort).withColumn("__pid", F.spark_partition_id()).withColumn("__w", w).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     totals = ranged.groupBy("__pid").agg(F.sum("__w").alias("__part"))
     offsets = totals.select(
         "__pid",

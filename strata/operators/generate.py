@@ -101,7 +101,7 @@ def billing_schedule(
     due = F.date_add(F.col("snapshot_date"), day)
     paid = key_bucket("paid", key, "snapshot_date") < F.lit(paid_pct)
     return rows.select(
-        F.concat(F.lit("PRM"), F.regexp_replace(F.col(key), "[^0-9]", ""), F.date_format("snapshot_date", "yyyyMM")).alias(
+        F.concat(F.lit("PRM"), F.col(key), F.date_format("snapshot_date", "yyyyMM")).alias(
             "premium_txn_id"
         ),
         F.col(key).alias("policy_id"),

@@ -102,8 +102,8 @@ WITH d AS (
 )
 SELECT payment_date, daily_paymend,
        CASE WHEN prev = 0 THEN CAST(NULL AS DOUBLE)
-            ELSE CAST(ROUND(try_divide(CAST(daily_paymend AS DECIMAL(20,2)) - CAST(prev AS DECIMAL(20,2)),
-                                       CAST(prev AS DECIMAL(20,2))), 2) AS DOUBLE) END
+            ELSE CAST(ROUND(try_divide(TRY_CAST(daily_paymend AS DECIMAL(20,2)) - TRY_CAST(prev AS DECIMAL(20,2)),
+                                       TRY_CAST(prev AS DECIMAL(20,2))), 2) AS DOUBLE) END
          AS payment_ratio_act_day_vs_prev_day
 FROM l ORDER BY payment_date ASC NULLS FIRST
 """
@@ -123,7 +123,7 @@ WITH cur AS (
   GROUP BY pr.product_id, pr.product_name, pr.sub_product
 )
 SELECT product_id, product_name, sub_product_name, claim_amount, premium_amount,
-       CAST(ROUND(try_divide(CAST(claim_amount AS DECIMAL(20,2)), CAST(premium_amount AS DECIMAL(20,2))), 2) AS DOUBLE)
+       CAST(ROUND(try_divide(TRY_CAST(claim_amount AS DECIMAL(20,2)), TRY_CAST(premium_amount AS DECIMAL(20,2))), 2) AS DOUBLE)
          AS claim_ratio
 FROM (
   SELECT c.product_id, c.product_name, c.sub_product AS sub_product_name, CAST(c.claim_amount AS BIGINT) AS claim_amount,

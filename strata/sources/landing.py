@@ -46,29 +46,6 @@ def read_feed_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
-# Scans with fewer splits than this are treated as small, unsplittable drops.
-FEW_SPLITS = 16
-# A small drop is spread over at most this many partitions per input split.
-SPREAD_FACTOR = 8
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan of a small, unsplittable drop over several tasks.
-
-    A feed delivered as one small file scans as one task, and so does all
-    per-row cleansing fused into that stage. A scan with fewer than
-    ``FEW_SPLITS`` splits (and fewer than the cluster's cores) is
-    redistributed round-robin over at most ``SPREAD_FACTOR`` partitions per
-    split; larger inputs already arrive in many splits and are returned
-    unchanged, so no large feed is shuffled for this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < min(cores, FEW_SPLITS):
-        return df.repartition(min(cores, splits * SPREAD_FACTOR))
-    return df
-
-
 def with_file_lineage(df: DataFrame) -> DataFrame:
     """Add ``source_file`` and ``file_mtime`` from the hidden file metadata."""
     return df.withColumns(
