@@ -161,7 +161,13 @@ def fit_context_tree(texts: DataFrame, depth: int = 6, min_share: float = 2e-5)
     for d in range(depth + 1 if total else 0):
         # The low byte is the one that follows; the d bytes above it are the context.
         part = F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1).cast("long"))
-        found = counted.groupBy(part.alias("part")).agg(F.sum("times").alias("times")).groupBy(F.shiftright("part", 8).alias("context"))
+        rows = counted
+        if d:  # a context can only be frequent if its last d - 1 bytes are
+            shorter = [(int.from_bytes(c, "big"),) for c in contexts if len(c) == d - 1]
+            known = F.broadcast(texts.sparkSession.createDataFrame(shorter, "known long"))
+            tail = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * (d - 1)) - 1).cast("long"))
+            rows = counted.join(known, tail == F.col("known"), "left_semi")
+        found = rows.groupBy(part.alias("part")).agg(F.sum("times").alias("times")).groupBy(F.shiftright("part", 8).alias("context"))
         rows = found.agg(F.sum("times").alias("total"), F.collect_list(F.struct(F.col("part").bitwiseAND(F.lit(255).cast("long")).alias("byte"), "times")).alias("next"))
         for r in rows.where(F.col("total") >= min_share * total).collect():
             counts = contexts[r.context.to_bytes(d, "big")] = np.zeros(256)
