@@ -176,7 +176,7 @@ def fit_context_tree(texts: DataFrame, depth: int = 6, min_share: float = 2e-5)
     return build_tree(contexts, depth)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, head_share: float = 1e-5) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, head_share: float = 1e-6) -> DataFrame:
     """One row per row of docs: n_tokens, n_known, train_tokens, base_score, score and bits per byte.
 
     Both frames have ``doc_id`` and ``text``. Tokens are words in lower case and
