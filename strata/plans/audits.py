@@ -203,6 +203,22 @@ def quality_metrics(flagged: Mapping[str, DataFrame], rules: Mapping[str, list[R
     return _union(parts)
 
 
+def rule_counts_by_file(flagged: DataFrame, rules: DataFrame, predicates: Mapping[int, str]) -> DataFrame:
+    """Per rule and landing file: rows that pass and fail it (false or NULL).
+
+    ``flagged`` carries ``source_file``; ``predicates`` maps rule ids to their
+    conditions, and ``rules`` holds the ids with their names. All rules are
+    evaluated in one scan.
+    """
+    passed = [F.count_if(F.coalesce(F.expr(f"({text})"), F.lit(False))).alias(f"__p{i}") for i, text in predicates.items()]
+    wide = flagged.groupBy("source_file").agg(F.count(F.lit(1)).alias("__rows"), *passed)
+    long = F.explode(F.array(*[F.struct(F.lit(i).alias("expectation_id"), F.col(f"__p{i}").alias("passed")) for i in predicates]))
+    counts = wide.select("source_file", "__rows", long.alias("__c")).select("source_file", "__rows", "__c.*")
+    return counts.join(F.broadcast(rules), "expectation_id").select(
+        F.col("expectation_id").cast("int"), "table_name", "expectation_name", "source_file", "passed", (F.col("__rows") - F.col("passed")).alias("failed")
+    )
+
+
 def rule_catalogue_validation(flagged: Mapping[str, DataFrame], rules: Mapping[str, list[Rule]]) -> DataFrame:
     """Per catalogue table: rows, and good, bad and unroutable rows when its
     rules are each evaluated and combined with AND."""

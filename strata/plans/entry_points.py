@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.history import latest_per_key
 from strata.operators.quality import FLAG
-from strata.plans import audits, gold, governance, reports
+from strata.plans import audits, gold, governance, movements, reports
 from strata.plans.bronze import bronze_counts, bronze_output_columns
 from strata.plans.config import rules_per_target
 from strata.plans.feeds import FEEDS, RULE_TABLES, SNAPSHOT_FEEDS
@@ -426,3 +426,21 @@ def claim_frequency_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Claims per thousand current policies per product and month."""
     w = _w(spark, root)
     return gold.claim_frequency_by_product(w.claims, w.policies)
+
+
+def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of facts and policies that have no dimension row."""
+    w = _w(spark, root)
+    arrived = {f"dim_{name}": w.flagged(name) for name in ("agents", "customers", "policies")}
+    return movements.orphan_keys(w.silver_tables(), arrived)
+
+
+def claims_development(spark: SparkSession, root: str) -> DataFrame:
+    """Claims by month of loss and delay of the report."""
+    return movements.claims_development(_w(spark, root).flagged("claims", keep_lineage=True))
+
+
+def premium_movement_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """New, lapsed, transferred and repriced premium per agent and snapshot."""
+    w = _w(spark, root)
+    return movements.premium_movement_by_agent(w.flagged("policies"), w.policies)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import FLAG
+from strata.plans.audits import rule_counts_by_file
 from strata.plans.bronze import bronze_counts
 from strata.plans.config import (
     REGISTRY_SCHEMA,
@@ -31,7 +32,7 @@ from strata.plans.config import (
 from strata.plans.feeds import BRONZE_TABLES, FEEDS, RULE_TABLES, SILVER_TARGETS
 from strata.plans import silver as silver_layer
 from strata.plans.gold_views import GOLD_VIEWS
-from strata.plans.governance import REDACTED, VISIBLE_REGION
+from strata.plans.governance import DEFAULT_GROUP, REDACTED, VISIBLE_REGION
 from strata.plans.silver import CLEAN_COLUMNS
 from strata.plans.warehouse import Warehouse
 from strata.sources import fs
@@ -39,6 +40,7 @@ from strata.sources.tables import compact_and_cluster, partitioned_write, work_r
 
 LAYERS = ("bronze", "silver", "governed", "gold")
 GOVERNED_SUFFIX = "_mask"
+FILE_BYTES = 256 << 20  # of one file of a rewritten fact table
 HISTORY_TARGETS = {"dim_agents": "agents", "dim_customers": "customers", "dim_policies": "policies"}
 
 
@@ -151,12 +153,43 @@ def load_silver(w: Warehouse, layout: Layout) -> dict[str, DataFrame]:
     for target, name, key in (("fact_claims", "claims", "claim_id"), ("fact_premium_transactions", "premium", "premium_txn_id")):
         require_entry(entries, target)
         path = layout.path("silver", target)
-        targets[target] = compact_and_cluster(good[name], path, key, n_files=_files_for(spark))
+        targets[target] = compact_and_cluster(good[name], path, key, _files_for(spark, layout.path("silver", f"{name}_good")))
     return targets
 
 
-def _files_for(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _files_for(spark: SparkSession, path: str) -> int:
+    """Files of about :data:`FILE_BYTES` each for a rewrite of the table at ``path``."""
+    return max(1, -(-fs.size_of(spark, path) // FILE_BYTES))
+
+
+def log_quality(w: Warehouse, layout: Layout) -> DataFrame:
+    """Add the rule counts of landing files that the log doesn't hold yet.
+
+    The log only grows: later loads leave earlier entries as they are, and
+    loading a file again adds nothing.
+    """
+    path = layout.path("silver", "quality_log")
+    names = w.rules.select("expectation_id", "table_name", "expectation_name")
+    texts = {}
+    for r in w.rules.select("table_name", "expectation_id", "expectation_value").collect():
+        texts.setdefault(r.table_name, {})[r.expectation_id] = r.expectation_value
+    parts = [
+        rule_counts_by_file(w.flagged(name, keep_lineage=True), names, texts[table])
+        for name, table in RULE_TABLES.items()
+        if table in texts
+    ]
+    if parts:
+        counts = _union(parts)
+        if fs.exists(w.spark, f"{path}/_SUCCESS"):
+            logged = w.spark.read.parquet(path).select("expectation_id", "source_file")
+            counts = counts.join(logged, ["expectation_id", "source_file"], "left_anti").select(*counts.columns)
+        counts.write.mode("append").parquet(path)
+    return w.spark.read.parquet(path)
+
+
+def quality_metrics_log(spark: SparkSession, root: str) -> DataFrame:
+    """The rule counts of every landing file, stored and read back."""
+    return log_quality(Warehouse(spark, root), run_layout(spark, "quality"))
 
 
 def silver_tables(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
@@ -218,11 +251,12 @@ def register_tables(spark: SparkSession, layout: Layout, layer: str, tables: dic
 
 
 def governed_names(layout: Layout) -> dict[str, str]:
-    """Placeholder names of the gold SQL bound to governed tables."""
+    """Placeholder names of the gold SQL bound to governed tables; agents and
+    customers are read through the views that carry the policies."""
     db = layout.database("governed")
     return {
-        "agents": f"{db}.dim_agents{GOVERNED_SUFFIX}",
-        "customers": f"{db}.dim_customers{GOVERNED_SUFFIX}",
+        "agents": f"{db}.dim_agents_secure",
+        "customers": f"{db}.dim_customers_secure",
         "policies": f"{db}.dim_policies{GOVERNED_SUFFIX}",
         "products": f"{db}.dim_products{GOVERNED_SUFFIX}",
         "claims": f"{db}.fact_claims{GOVERNED_SUFFIX}",
@@ -233,8 +267,13 @@ def governed_names(layout: Layout) -> dict[str, str]:
 MEMBERS_SCHEMA = "user_name string, group_name string"
 
 
+def publisher_only(spark: SparkSession, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Memberships with the current account as the only member of ``group``."""
+    return spark.range(1).select(F.current_user().alias("user_name"), F.lit(group).alias("group_name"))
+
+
 def publish_secure_views(
-    spark: SparkSession, layout: Layout, memberships: DataFrame | None = None, group: str = "viewers"
+    spark: SparkSession, layout: Layout, memberships: DataFrame | None = None, group: str = DEFAULT_GROUP
 ) -> list[str]:
     """Bind the masks and the row filter to the governed copies as views.
 
@@ -243,11 +282,12 @@ def publish_secure_views(
     membership table under ``group`` sees every row and real values; anyone
     else sees West agents only, redacted agent emails and income -1. The
     membership test is an uncorrelated scalar subquery, evaluated once per
-    query. Readers given only these views get the policies on every read
+    query. By default the group has one member, the account that publishes.
+    Readers given only these views get the policies on every read
     path; the copies' files remain readable by whoever can list them.
     """
     db = layout.database("governed")
-    members = memberships if memberships is not None else spark.createDataFrame([], MEMBERS_SCHEMA)
+    members = memberships if memberships is not None else publisher_only(spark, group)
     path = layout.path("governed", "group_members")
     members.select("user_name", "group_name").write.mode("overwrite").parquet(path)
     register_tables(spark, layout, "governed", {"group_members": path})
@@ -301,9 +341,42 @@ def publish_gold_views(spark: SparkSession, root: str) -> DataFrame:
     silver = silver_from_feeds(spark, root)
     copies = promote(spark, layout, silver)
     register_tables(spark, layout, "governed", {n: layout.path("governed", n) for n in copies})
+    publish_secure_views(spark, layout)
     return publish_views(spark, layout)
 
 
+def gold_access_audit(spark: SparkSession, root: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """What readers outside ``group`` lose in each published gold view.
+
+    The views are read twice, with the current account inside and outside the
+    group, and both results are stored and compared row by row. A view that
+    reads neither agents nor customers is the same for everyone.
+    """
+    layout = run_layout(spark, "access")
+    copies = promote(spark, layout, silver_from_feeds(spark, root))
+    register_tables(spark, layout, "governed", {n: layout.path("governed", n) for n in copies})
+    governed = {v for v, (sql, _) in GOLD_VIEWS.items() if "{agents}" in sql or "{customers}" in sql}
+    seen = {}
+    for reader, members in (("member", publisher_only(spark, group)), ("outsider", spark.createDataFrame([], MEMBERS_SCHEMA))):
+        publish_secure_views(spark, layout, members, group)
+        failed = [r.view_name for r in publish_views(spark, layout).where(~F.col("created")).collect()]
+        if failed:
+            raise RuntimeError(f"gold views failed: {failed}")
+        for view in GOLD_VIEWS if reader == "member" else sorted(governed):
+            path = layout.path("gold", f"read_by_{reader}/{view}")
+            spark.table(f"{layout.database('gold')}.{view}").write.parquet(path)
+            seen[reader, view] = spark.read.parquet(path)
+    rows = F.count(F.lit(1))
+    parts = []
+    for view in GOLD_VIEWS:
+        inside = seen["member", view]
+        outside = seen.get(("outsider", view), inside)
+        changed = inside.exceptAll(outside).agg(rows.alias("changed_rows")) if view in governed else spark.range(1).select(F.lit(0).cast("bigint").alias("changed_rows"))
+        counts = inside.agg(rows.alias("member_rows")).crossJoin(outside.agg(rows.alias("non_member_rows"))).crossJoin(changed)
+        parts.append(counts.select(F.lit(view).alias("view_name"), "member_rows", "non_member_rows", "changed_rows"))
+    return _union(parts)
+
+
 # -- whole refresh ---------------------------------------------------------
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -415,8 +488,10 @@ __all__ = [
     "compact_premium_fact",
     "config_tables_load",
     "full_refresh_rebuild",
+    "gold_access_audit",
     "metadata_driven_load",
     "promote_governed_copies",
     "publish_gold_views",
+    "quality_metrics_log",
     "warehouse_daily_refresh",
 ]

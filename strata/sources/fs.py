@@ -3,6 +3,8 @@ calls work on a local disk, HDFS or an object store."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,13 +43,26 @@ def data_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file with ``text`` (fails if it exists)."""
-    fs, p = _fs(spark, path)
+    """Create a small file with ``text``; it appears whole or not at all.
+
+    The text is written beside the target and then renamed, so a crash leaves
+    no half-written file under the final name.
+    """
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/_draft-{name}-{uuid.uuid4().hex[:8]}"
+    fs, p = _fs(spark, draft)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    move(spark, draft, path)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -8,8 +8,7 @@ therefore
    id and partitioned by a hash bucket of the key (a replay rewrites the same
    folder, so it is harmless);
 2. rebuilds the history of only the keys the batch touched, from all their
-   good records (a left-semi join on bucket and key, so untouched buckets can
-   be pruned);
+   good records; only the folders of touched buckets are read;
 3. rewrites only the buckets holding touched keys: the previous rows of those
    buckets without the touched keys (left-anti) plus the rebuilt keys, into
    ``dim/v=<batch id>/__bucket=<b>``;
@@ -24,6 +23,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,38 +78,39 @@ class IncrementalHistory:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         good_root = f"{self.root}/good"
-        # Rows are clustered by bucket first, so each bucket folder gets one
-        # file per batch instead of one per task.
-        (
-            batch.withColumn("__bucket", self._bucket())
-            .repartition("__bucket")
-            .write.mode("overwrite")
-            .partitionBy("__bucket")
-            .parquet(f"{good_root}/batch={batch_id}")
-        )
-        touched = batch.select(*self.keys).distinct().withColumn("__bucket", self._bucket())
-        buckets = sorted(r[0] for r in touched.select("__bucket").distinct().collect())
-        schema = T.StructType(batch.schema.fields + [T.StructField("__bucket", T.IntegerType()), T.StructField("batch", T.LongType())])
-        good = spark.read.schema(schema).option("basePath", good_root).parquet(f"{good_root}/batch=*").drop("batch")
-        affected = good.join(touched, ["__bucket", *self.keys], "left_semi").drop("__bucket")
-        rebuilt = scd2_history(affected, self.keys, self.sequence_by)
+        self._write(batch, f"{good_root}/batch={batch_id}")
+        names = fs.list_names(spark, f"{good_root}/batch={batch_id}")
+        buckets = sorted(int(n.split("=")[1]) for n in names if n.startswith("__bucket="))
+        if not buckets:  # no good rows: the last committed dimension stays
+            return
+        reader = spark.read.schema(batch.schema)
+        touched = reader.parquet(f"{good_root}/batch={batch_id}").select(*self.keys).distinct()
+        good = reader.parquet(f"{good_root}/batch=*/__bucket={{{','.join(map(str, buckets))}}}")
+        rebuilt = scd2_history(self._matching(good, touched, "left_semi"), self.keys, self.sequence_by)
         manifest = _manifest(spark, self.root, before=batch_id)
         previous = _read_buckets(spark, self.root, {b: v for b, v in manifest.items() if b in set(buckets)}, rebuilt.schema)
         if previous is not None:
-            rebuilt = previous.join(touched.drop("__bucket"), self.keys, "left_anti").unionByName(rebuilt)
-        (
-            rebuilt.withColumn("__bucket", self._bucket())
-            .repartition("__bucket")
-            .write.mode("overwrite")
-            .partitionBy("__bucket")
-            .parquet(f"{self.root}/dim/v={batch_id}")
-        )
+            rebuilt = self._matching(previous, touched, "left_anti").unionByName(rebuilt)
+        self._write(rebuilt, f"{self.root}/dim/v={batch_id}")
+        written = set(fs.list_names(spark, f"{self.root}/dim/v={batch_id}"))
         for b in buckets:
-            manifest[b] = batch_id
+            if f"__bucket={b}" in written:  # missing if none of its rows has a date
+                manifest[b] = batch_id
         marker = f"{self.root}/_commits/{batch_id}"
         if not fs.exists(spark, marker):
             fs.write_text(spark, marker, json.dumps({str(k): v for k, v in sorted(manifest.items())}))
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """One folder per bucket; small buckets get one file, large ones several tasks."""
+        by_bucket = rows.withColumn("__bucket", self._bucket()).hint("rebalance", "__bucket")
+        by_bucket.write.mode("overwrite").partitionBy("__bucket").parquet(path)
+
+    def _matching(self, rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
+        """Rows with or without a touched key; a NULL key matches a NULL key."""
+        keys = touched.select(*[F.col(k).alias(f"__touched_{k}") for k in self.keys])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__touched_{k}")) for k in self.keys])
+        return rows.join(keys, same, how)
+
 
 def history_stream(good_rows: DataFrame, root: str, keys: Sequence[str], sequence_by: str, checkpoint: str,
                    trigger: Trigger = CATCH_UP, buckets: int = BUCKETS) -> StreamingQuery:

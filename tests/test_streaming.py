@@ -5,9 +5,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from strata.operators.history import scd2_history
 from strata.operators.quality import good_records
 from strata.plans.silver import CLEAN_COLUMNS
-from strata.streaming.history import current_version, history_stream
+from strata.streaming.history import IncrementalHistory, current_version, history_stream
 from strata.streaming.ingest import bronze_stream, flagged_stream, products_dedup_stream, read_sink
 
 POLICY_HEADER = "policy_id,customer_id,product_id,premium,snapshot_date,agent_id,coverages"
@@ -101,3 +102,23 @@ def test_rule_counts_per_batch(spark, tmp_path):
     assert by[(1, "valid_agent_id")] == (1, 1)
     assert read_sink(spark, f"{base}/good").count() == 2
     assert read_sink(spark, f"{base}/bad").count() == 2
+
+
+def test_history_batches_with_missing_keys_equal_a_rebuild(spark, tmp_path):
+    """A NULL key is a key of its own, blank text another; late and replayed batches change nothing else."""
+    day = lambda d: dt.date(2024, 1, d)
+    batches = [
+        [(None, "x", day(1)), ("", "x", day(1)), ("a", "x", day(1))],
+        [(None, "x", day(3)), ("a", "x", day(3)), ("b", "y", day(3))],
+        [],
+        [(None, "y", day(2)), ("a", None, day(2)), ("a", None, day(2))],
+    ]
+    keep = IncrementalHistory(str(tmp_path / "dim"), ["id"], "day", buckets=3)
+    seen = []
+    for number, rows in enumerate(batches):
+        seen += rows
+        for _ in range(2):  # the second call is a replay
+            keep(spark.createDataFrame(rows, "id string, value string, day date"), number)
+        got = current_version(spark, keep.root)
+        want = scd2_history(spark.createDataFrame(seen, "id string, value string, day date"), ["id"], "day")
+        assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))

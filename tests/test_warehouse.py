@@ -40,6 +40,7 @@ def test_published_views_equal_dataframe_queries(spark, small):
     layout = jobs.run_layout(spark, "test-gold")
     copies = jobs.promote(spark, layout, Warehouse(spark, small).silver_tables())
     jobs.register_tables(spark, layout, "governed", {n: layout.path("governed", n) for n in copies})
+    jobs.publish_secure_views(spark, layout)
     status = {r.view_name: r.created for r in jobs.publish_views(spark, layout).collect()}
     assert all(status.values()), status
     db = layout.database("gold")
