@@ -124,7 +124,11 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 by_hash = np.argsort(flat, kind="stable")
                 same = np.zeros(len(flat), bool)
                 same[1:] = flat[by_hash[1:]] == flat[by_hash[:-1]]
-                later, lead = np.sort(by_hash[same]), np.sort(by_hash[~same])
+                firsts, again = np.flatnonzero(~same), np.flatnonzero(same)
+                later, origin = by_hash[again], by_hash[firsts[np.searchsorted(firsts, again) - 1]]
+                row, source = (np.searchsorted(first, at, side="right") - 1 for at in (later, origin))
+                copied = (doc[row] == doc[source]) & (version[row] == version[source]) & (later - first[row] == origin - first[source])
+                later, lead = np.sort(later[~copied]), np.sort(by_hash[firsts])  # the same row twice is no repeat
                 shard = ((flat[lead] >> np.uint64(40)) % np.uint64(shards)).astype(np.int32)
                 by_shard = np.argsort(shard, kind="stable")
                 parts = np.split(lead[by_shard], np.searchsorted(shard[by_shard], np.arange(1, shards)))

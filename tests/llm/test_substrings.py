@@ -32,3 +32,11 @@ def test_equals_brute_force(spark):
     twice = without_repeats(docs.unionAll(docs), 5).collect()
     assert len(twice) == 2 * len(rows) and all(tuple(r)[1:] == want[r.doc_id] for r in twice)
     assert without_repeats(docs.limit(0), 5).count() == 0
+
+
+def test_copies_of_a_row_in_one_partition(spark):
+    rows = [(1, " ".join(f"w{k}" for k in range(30))), (2, "x y z x y z q"), (3, "w3 w4 w5 w6 own")]
+    docs = spark.createDataFrame([*rows, *rows], "doc_id long, text string").coalesce(1)
+    want = brute_force(rows, 3)
+    got = without_repeats(docs, 3).collect()
+    assert len(got) == 6 and all(tuple(r)[1:] == want[r.doc_id] for r in got)
