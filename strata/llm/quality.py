@@ -2,8 +2,10 @@
 
 Every document gets a few measures of its text. Quantile sketches of these
 measures per language and source, merged into sketches per language, give the
-range that is usual there; a document far outside both ranges is rejected. All
-steps are native expressions, and only the small table of ranges is joined.
+range that is usual there; a document far outside both ranges is rejected. How
+far a source may go beyond its language is bounded, so a source full of junk
+doesn't pass as usual. All steps are native expressions, and only the small
+table of ranges is joined.
 """
 
 from __future__ import annotations
@@ -107,7 +109,8 @@ def usual_ranges(scored: DataFrame) -> DataFrame:
 
     ``scored`` is what ``measured`` returns. A range covers what is usual in
     the source or in its whole language, whichever reaches further, so a small
-    or odd source doesn't condemn ordinary documents.
+    or odd source doesn't condemn ordinary documents. A source adds at most the
+    reach of its language once more on either side.
     """
     by_source = stored(
         scored.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(_measure(m)).alias(m) for m in MEASURES]),
@@ -115,26 +118,26 @@ def usual_ranges(scored: DataFrame) -> DataFrame:
     )
     by_language = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
 
-    def fences(sketch: str, slack: float) -> tuple[Column, Column]:
+    def fences(sketch: str, slack: float) -> tuple[Column, Column, Column]:
         quartiles = F.when(
             F.kll_sketch_get_n_double(sketch) > 0,
             F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.75))),
         )
         low, high = F.get(quartiles, F.lit(0)), F.get(quartiles, F.lit(1))
         width = F.greatest(REACH * (high - low), F.lit(slack))
-        return low - width, high + width
+        return low - width, high + width, width
 
     def ranges(sketches: DataFrame, keys: list[str], side: str) -> DataFrame:
         found = {m: fences(m, slack) for m, slack in MEASURES.items()}
-        return sketches.select(*keys, F.struct(*[F.struct(a.alias("low"), b.alias("high")).alias(m) for m, (a, b) in found.items()]).alias(side))
+        return sketches.select(*keys, F.struct(*[F.struct(a.alias("low"), b.alias("high"), w.alias("reach")).alias(m) for m, (a, b, w) in found.items()]).alias(side))
 
     own = ranges(by_source, ["lang", "source"], "own")
     language = ranges(by_language, ["lang"], "language").withColumnRenamed("lang", "__lang")
     both = own.join(language, own.lang.eqNullSafe(F.col("__lang")))
     widest = [
         F.struct(
-            F.least(f"own.{m}.low", f"language.{m}.low").alias("low"),
-            F.greatest(f"own.{m}.high", f"language.{m}.high").alias("high"),
+            F.least(f"language.{m}.low", F.greatest(f"own.{m}.low", F.col(f"language.{m}.low") - F.col(f"language.{m}.reach"))).alias("low"),
+            F.greatest(f"language.{m}.high", F.least(f"own.{m}.high", F.col(f"language.{m}.high") + F.col(f"language.{m}.reach"))).alias("high"),
         ).alias(m)
         for m in MEASURES
     ]

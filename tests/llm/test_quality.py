@@ -35,3 +35,10 @@ def test_outliers_go_and_ordinary_rows_stay(spark):
     assert good.columns == docs.columns
     assert sorted(r.doc_id for r in good.collect()) == sorted([0, *range(60)])
     assert good_documents(docs.limit(0)).count() == 0
+
+
+def test_source_with_much_junk_is_judged_by_its_language(spark):
+    plain = [(k, " ".join(f"word{(k * 31 + j * j) % 997}" for j in range(60 + k % 50)), "en", f"s{k % 5}") for k in range(300)]
+    junk = [(1000 + k, " ".join(f"a{k}b{j}$$%%" for j in range(80)), "en", "s0") for k in range(40)]  # made up: 40 % of s0
+    good = good_documents(spark.createDataFrame(plain + junk, SCHEMA))
+    assert sorted(r.doc_id for r in good.collect()) == list(range(300))
