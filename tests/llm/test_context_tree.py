@@ -8,30 +8,28 @@ from functools import lru_cache
 import numpy as np
 from pyspark.sql import functions as F
 
-from strata.llm import context_tree
-from strata.llm.context_tree import END, build_tree, score_texts
+from strata.llm.context_tree import DEPTH, END, score_texts
 
 
-def _counts(text, depth):
+def _counts(texts):
     found = {b"": np.zeros(256)}
-    for at in range(1, len(text)):
-        for d in range(min(depth, at) + 1):
-            found.setdefault(text[at - d : at], np.zeros(256))[text[at]] += 1
+    for text in texts:
+        text = END * DEPTH + text
+        for at in range(DEPTH, len(text)):
+            for d in range(DEPTH + 1):
+                found.setdefault(text[at - d : at], np.zeros(256))[text[at]] += 1
     return found
 
 
-def test_mixture_equals_recursion(monkeypatch):
+def test_mixture_equals_recursion(spark):
     """Probability of the next byte as the ratio of weighted probabilities with and without it."""
-    monkeypatch.setattr(context_tree, "SEGMENT", 3)
-    depth, text = 2, END + b"abab abba bbab\nab a\n"
-    counts = _counts(text, depth)
-    full = {c: n for c, n in counts.items() if len(c) < 2 or n.sum() >= 2}
-    tree = build_tree(full, depth)
-    assert np.allclose((10.0 ** tree.log10).sum(axis=1), 1, atol=1e-4)
+    learned = ["abab abba bbab", "ab a", "abba abba"]
+    full = {c: n for c, n in _counts([t.encode() + END for t in learned]).items() if not c or n.sum() >= 2}
+    kids = {name: [c for c in full if len(c) == len(name) + 1 and c[1:] == name] for name in full}
     log_kt = lambda a, b: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
 
     def probability(context, byte):
-        path = [context[len(context) - d :] for d in range(depth + 1)]
+        path = [context[len(context) - d :] for d in range(DEPTH + 1)]
         path = [p for p in path if p in full]
         total = 0.0
         for bit in range(8):
@@ -43,19 +41,32 @@ def test_mixture_equals_recursion(monkeypatch):
             @lru_cache(None)
             def weighted(name, more):
                 n = split(full[name]) + more * (name in path) * np.eye(2)[one]
-                kids = [c for c in full if len(c) == len(name) + 1 and c[1:] == name]
-                if not kids:
+                if not kids[name]:
                     return log_kt(*n)
-                rest = split(full[name]) - sum(split(full[c]) for c in kids) + more * (name == path[-1]) * np.eye(2)[one]
-                return np.logaddexp(log_kt(*n), log_kt(*rest) + sum(weighted(c, more) for c in kids)) - math.log(2)
+                rest = split(full[name]) - sum(split(full[c]) for c in kids[name]) + more * (name == path[-1]) * np.eye(2)[one]
+                return np.logaddexp(log_kt(*n), log_kt(*rest) + sum(weighted(c, more) for c in kids[name])) - math.log(2)
 
             total += weighted(b"", 1) - weighted(b"", 0)
         return total / math.log(10)
 
-    for new in (b"abba\n", b"a\n", b"zz b\n", b"\n"):
-        history = END + new
-        want = sum(probability(history[max(0, k - depth) : k], history[k]) for k in range(1, len(history)))
-        assert abs(tree.score([b"x\n", new])[1] - want) < 1e-3
+    new = ["abba", "a", "zz b", ""]
+    docs = spark.createDataFrame(list(enumerate(new)), "doc_id long, text string")
+    training = spark.createDataFrame(list(enumerate(learned)), "doc_id long, text string")
+    for head in (0, 5, 1000):
+        got = {r.doc_id: r.score for r in score_texts(docs, training, min_count=2, head_grams=head).collect()}
+        for k, text in enumerate(new):
+            history = END * DEPTH + text.encode() + END
+            want = sum(probability(history[at - DEPTH : at], history[at]) for at in range(DEPTH, len(history)))
+            assert abs(got[k] - want) < 1e-3
+
+
+def test_rare_words_are_learned_in_a_large_corpus(spark):
+    rng = random.Random(3)
+    rows = [(k, " ".join(rng.choices(["sun", "moon", "star", "tree", "river"], k=4000))) for k in range(100)]
+    rows += [(100 + k, "qxjzvk") for k in range(20)]
+    training = spark.createDataFrame(rows, "doc_id long, text string")
+    seen = score_texts(spark.createDataFrame([(1, "qxjzvk")], "doc_id long, text string"), training).first()
+    assert seen.bits_per_byte < 3
 
 
 def test_documents(spark):
