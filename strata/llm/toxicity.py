@@ -1,8 +1,8 @@
 """Finds toxic passages as maximal scoring segments of word log-odds.
 
-Labelled documents give every word a log-odds weight with a Dirichlet prior.
-Words that clearly lean towards toxic text score above zero, all others cost a
-little. One linear scan finds every maximal segment of a document, and
+Labelled documents give every word a log-odds weight, which a Dirichlet prior
+shrinks towards zero the rarer the word is. Every word also costs a little, so
+segments end where toxic words do. One linear scan finds every maximal segment of a document, and
 extreme-value statistics tell how likely its best segments are in clean text of
 the same length.
 """
@@ -14,17 +14,21 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: ASCII letters become lower case, other ASCII characters but digits become spaces.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isdigit() else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
-#: What a word without weight takes from a segment.
+#: What every word takes from a segment, whatever its log-odds.
 GAP = 0.25
 
+#: Weight of the prior of a word, in documents.
+PSEUDO = 2.0
+
 
 def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
@@ -32,7 +36,7 @@ def words_of(text: bytes) -> list[bytes]:
 
 @dataclass(frozen=True)
 class ToxicModel:
-    """Weights of telling words, the share of toxic documents and the decay rate of chance scores."""
+    """Weights of all words that were learned, the share of toxic documents and the decay rate of chance scores."""
 
     weights: dict[bytes, float]
     prior: float
@@ -50,6 +54,10 @@ def toxic_segments(words: list[bytes], weights: dict[bytes, float], gap: float =
     for at, word in enumerate(words):
         if (weight := weights.get(word)) is None:
             continue
+        if weight <= 0:
+            gain += weight
+            seen += 1
+            continue
         before = gain - gap * (at - seen)
         start, end, after = at, at + 1, before + weight
         while open_segments:
@@ -66,16 +74,15 @@ def toxic_segments(words: list[bytes], weights: dict[bytes, float], gap: float =
     return [(s, e, after - before) for s, e, before, after in open_segments]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, max_words: int = 50_000, min_z: float = 4.0, pseudo: float = 0.5) -> ToxicModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, pseudo: float = PSEUDO) -> ToxicModel:
     """Learns from the documents that labels names.
 
     labels has doc_id and toxic (0 or 1); rows with nulls are ignored, and a
-    repeated doc_id counts as toxic if any of its rows does. Two documented
-    bounds keep the model small: at most ``max_labels`` labelled documents,
-    chosen by hash, and the ``max_words`` most telling words. A word is telling
-    when its log-odds lie ``min_z`` standard errors above zero. Odds count the
-    documents that hold a word, each distinct text once, with ``pseudo`` more on
-    every side.
+    repeated doc_id counts as toxic if any of its rows does. One documented
+    bound keeps the model small: at most ``max_labels`` labelled documents,
+    chosen by hash. Every word in them gets a weight. Odds count the documents
+    that hold a word, each distinct text once, and ``pseudo`` more that are
+    toxic as often as all documents.
     """
     rated = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     copies = docs.select("doc_id", F.xxhash64("text").alias("copy")).join(rated, "doc_id").groupBy("copy")
@@ -100,34 +107,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000,
         counts.unpersist()
         return ToxicModel({}, 0.0, 1.0)
 
-    def log_odds(hits: str) -> Column:
-        return F.log((F.col(hits) + pseudo) / (documents[hits] - F.col(hits) + pseudo))
-
-    error = F.sqrt(1 / (F.col("toxic") + pseudo) + 1 / (F.col("clean") + pseudo))
-    weighed = counts.where(is_word).select("word", "clean", (log_odds("toxic") - log_odds("clean")).alias("weight"), error.alias("error"))
-    z = F.col("weight") / F.col("error")
-    telling = weighed.where(z >= min_z).orderBy(F.desc(z), "word").limit(max_words).collect()
-    clean_words = counts.where(is_word).agg(F.sum("clean")).first()[0]
+    found = counts.where(is_word).toArrow()
     counts.unpersist()
-    return ToxicModel(
-        {bytes(r.word): r.weight for r in telling},
-        documents.toxic / (documents.toxic + documents.clean),
-        _decay([(r.weight, max(r.clean, 1) / clean_words) for r in telling]),
-    )
+    toxic, clean = (found[c].to_numpy().astype(float) for c in ("toxic", "clean"))
+    prior = documents.toxic / (documents.toxic + documents.clean)
+    weights = np.log((toxic + pseudo * prior) / (clean + pseudo * (1 - prior))) - math.log(prior / (1 - prior)) - GAP
+    chance = clean + pseudo * (1 - prior)
+    return ToxicModel(dict(zip(found["word"].to_pylist(), weights.tolist())), prior, _decay(weights, chance / chance.sum()))
 
 
-def _decay(scores: list[tuple[float, float]]) -> float:
+def _decay(scores: np.ndarray, chance: np.ndarray) -> float:
     """The rate at which high segment scores become rare in clean text.
 
     It is the positive root of E[exp(rate * score)] = 1 over clean words.
     """
-    if not scores:
+    if not (scores > 0).any():
         return 1.0
-    rest = 1 - sum(p for _, p in scores)
     low, high = 0.0, 50.0
-    for _ in range(80):
+    for _ in range(50):
         rate = (low + high) / 2
-        mean = rest * math.exp(-rate * GAP) + sum(p * math.exp(min(rate * s, 600)) for s, p in scores)
+        mean = float(chance @ np.exp(np.minimum(rate * scores, 600)))
         low, high = (rate, high) if mean < 1 else (low, rate)
     return max(low, 1e-3)
 

@@ -44,6 +44,31 @@ def test_held_out_accuracy(spark):
     assert sum((r.score >= 0.5) == (r.doc_id % 6 == 0) for r in held_out) >= 0.98 * len(held_out)
 
 
+def test_segments_with_negative_words():
+    rng = random.Random(3)
+    weights = {b"bad": 1.1, b"worse": 2.3, b"kind": -0.713}
+    for _ in range(300):
+        words = rng.choices([b"bad", b"worse", b"kind", b"fine"], [2, 1, 3, 3], k=rng.randint(0, 25))
+        want = maximal_segments([weights.get(w, -0.25) for w in words])
+        assert [(a, b, round(s, 6)) for a, b, s in toxic_segments(words, weights)] == [(a, b, round(s, 6)) for a, b, s in want]
+
+
+def test_rare_insults_count(spark):
+    rng = random.Random(5)
+    rows = []
+    for k in range(900):
+        words = rng.choices([f"w{j}" for j in range(300)], k=40)
+        if k % 9 == 0:  # made-up insults, the second in six documents only
+            words[5:5] = ["oafling"] * 2 if k >= 54 else ["grubface"] * 2
+        rows.append((k, " ".join(words), int(k % 9 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    plain = " ".join(f"w{j}" for j in range(20))
+    docs = spark.createDataFrame([(1, f"{plain} grubface grubface {plain}"), (2, f"{plain} {plain}")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
+    assert scores[1] >= 0.5 > scores[2]
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
