@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.chats import format_chats, read_chats
+from strata.llm.clustering import cluster_vectors
 from strata.llm.contamination import contamination_report
 from strata.llm.context_tree import score_texts
+from strata.llm.minhash import minhash_duplicates
 from strata.llm.packing import pack
 from strata.llm.personal import find_personal_data
 from strata.llm.quality import quality_report
+from strata.llm.runs import without_runs
 from strata.llm.simhash import near_duplicates
 from strata.llm.substrings import without_repeats
 from strata.llm.token_shards import read_token_shards, write_token_shards
@@ -41,12 +44,15 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     base = ("email", "ip", "card", "phone")
     found = _table(spark, root, "documents").select("doc_id", find_personal_data("text").alias("found"))
 
+    def of(kind: str) -> Column:
+        return F.filter("found", lambda s: s.kind == kind)
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     return found.select(
         "doc_id",
-        *[F.size(F.filter("found", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in base],
+        *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in base],
         F.sha2(listed(F.filter("found", lambda s: s.kind.isin(*base))), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
@@ -122,3 +128,51 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def resembling_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents share at least 80 % of their word pairs, and which one of each group stays."""
+    return minhash_duplicates(_table(spark, root, "documents"), shingle_words=2, percent=80)
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document: how many, the one with most periods, and digests."""
+    found = without_runs(docs, least=24, times=3)
+
+    def better(a: Column, b: Column) -> Column:
+        return b.isNull() | (a.length * b.period > b.length * a.period)
+
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    strongest = F.reduce("runs", none, lambda best, r: F.when(better(r, best), r).otherwise(best))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("top", strongest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, root: str, size: int = 64, clusters: int = 8, rounds: int = 10) -> DataFrame:
+    """Clusters of the embeddings by k-means over components in steps of 1/1024.
+
+    Vectors of another size, or with a null or non-finite component, are left
+    out. The first centroids are the vectors whose ids have the lowest hashes.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, root, "embeddings").where((F.size("embedding") == size) & finite)
+    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("vector"))
+    seeds = vectors.orderBy(F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256).asc_nulls_last(), "vector").limit(clusters)
+    assigned, centroids = cluster_vectors(vectors, [r.vector for r in seeds.select("vector").collect()], rounds)
+    digests = [(c, ",".join(map(str, values))) for c, values in enumerate(centroids)]
+    totals = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    totals = totals.join(spark.createDataFrame(digests, "cluster int, components string"), "cluster")
+    inertia = assigned.agg(F.sum("distance").alias("inertia"))
+    described = totals.crossJoin(inertia).withColumn("centroid_sha256", F.sha2("components", 256))
+    return assigned.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
