@@ -225,45 +225,56 @@ def _open_searches(shared: DataFrame, roots: DataFrame, block: int) -> DataFrame
     return every.withColumn("visits", F.pmod(F.xxhash64("node"), "parts") != F.col("part")).drop("parts")
 
 
-def minhash_duplicates(docs: DataFrame, shingle_words: int = 2, percent: int = 80, miss: float = 1e-6, block: int = 2048) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of docs.
-
-    Documents are linked if their sets of word shingles share at least
-    ``percent`` of their union; component_id is the lowest doc_id that links
-    reach, and kept marks the document that has it. Repeated rows and equal sets
-    share a component. Null and empty texts have no shingles and are linked with
-    nothing, so each is its own component. A component whose doc_ids are all
-    null has a null id, and its rows are kept. percent should be 80 or more;
-    below that the bands miss more pairs.
-    """
+def _measured(texts: DataFrame, shingle_words: int, keep: list[str], full: bool = False) -> DataFrame:
+    """The columns to keep, then the size, hash and bands of each text's set; in full, its signature and members too."""
+    kinds = {"n_shingles": "long", "node": "long", "bands": "array<long>"} | ({"signature": "binary", "members": "binary"} if full else {})
+    names = [*keep, *kinds]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                sets = [shingle_set(t.as_py() or b"", shingle_words) for t in part.column(1)]
-                values = signatures(sets)
-                members = [s.astype("<u8").tobytes() for s in sets]
+                sets = [shingle_set(t.as_py() or b"", shingle_words) for t in part.column(len(keep))]
+                values, members = signatures(sets), [s.astype("<u8").tobytes() for s in sets]
                 keys = band_keys(values).view(np.int64)
                 columns = [
-                    part.column(0),
+                    *part.columns[: len(keep)],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxh64_intdigest(m, SEED) - (1 << 63) for m in members], pa.int64()),
                     pa.array([keys[k] if len(s) else None for k, s in enumerate(sets)], pa.list_(pa.int64())),
-                    pa.array([v.tobytes() for v in (values[:, :CHECKED] >> np.uint64(40)).astype("<u2")], pa.binary()),
-                    pa.array(members, pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "bands", "signature", "members"])
+                if full:
+                    columns.append(pa.array([v.tobytes() for v in (values[:, :CHECKED] >> np.uint64(40)).astype("<u2")], pa.binary()))
+                    columns.append(pa.array(members, pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    kept = [f"{c} {texts.schema[c].dataType.simpleString()}" for c in keep]
+    return texts.select(*keep, "text").mapInArrow(measure, ", ".join(kept + [f"{c} {t}" for c, t in kinds.items()]))
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    kinds = f"doc_id {id_type}, n_shingles long, node long, bands array<long>, signature binary, members binary"
-    marked = stored(docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(measure, kinds), "shingle-sets")
 
+def minhash_duplicates(docs: DataFrame, shingle_words: int = 2, percent: int = 80, miss: float = 1e-6, block: int = 2048) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for every row of docs.
+
+    Documents are linked if their sets of word shingles share at least
+    ``percent`` of their union; component_id is the lowest doc_id that links
+    reach, and kept marks the document that has it. Repeated rows and equal sets
+    share a component. Null and empty texts have no shingles and are linked with
+    nothing, so each is its own component. A component whose doc_ids are all
+    null has a null id, and its rows are kept. percent should be 80 or more;
+    below that the bands miss more pairs.
+    """
+
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    marked = stored(_measured(texts, shingle_words, keep=["doc_id", "text_key"]), "shingle-bands")
     banded = marked.select("node", F.posexplode("bands").alias("band", "bucket"))
     crowded = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = stored(banded.join(crowded.select("bucket"), "bucket").distinct(), "shared-bands")
-    sets = marked.join(shared.select("node").distinct(), "node").select("node", "signature", "bands", "members").dropDuplicates(["node"])
-    sets = stored(sets, "candidate-sets")
+
+    # Only texts that share a band are read again for their sets, one for each set.
+    chosen = marked.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
+    chosen = stored(chosen.select("text_key").distinct(), "candidate-texts")
+    again = texts.join(chosen, "text_key").select("text_key", "text").dropDuplicates(["text_key"])
+    sets = stored(_measured(again, shingle_words, keep=[], full=True), "candidate-sets")
 
     links = stored(_confirmed(_leader_searches(shared, block), sets, percent, miss), "leader-links")
     roots = connected_components(links)
