@@ -103,6 +103,19 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
+def candidates(rows: np.ndarray, signature: np.ndarray, needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows may be similar enough after each batch of values in turn, and their matches."""
+    open_rows, matches = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+    for k, least in enumerate(needed):
+        part = slice(k * BATCH, (k + 1) * BATCH)
+        matches = matches + (rows[open_rows, part] == signature[part]).sum(axis=1)
+        alive = matches >= least
+        open_rows, matches = open_rows[alive], matches[alive]
+        if not len(open_rows):
+            break
+    return open_rows, matches
+
+
 class _Row(NamedTuple):
     """What a search knows of a set."""
 
@@ -129,21 +142,18 @@ class _Search:
             x = self.leader[x]
         return x
 
-    def links(self, node: int, group: int, band: int | None, row: _Row) -> Iterator[tuple[int, int]]:
-        """Links that join the set with groups it doesn't belong to yet; pairs that share an earlier band are left to it."""
-        self.leader.setdefault(node, self.group(group))
-        rows = self.rows[: len(self.nodes)]
-        open_rows, matches = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-        for k, least in enumerate(self.needed):
-            part = slice(k * BATCH, (k + 1) * BATCH)
-            matches = matches + (rows[open_rows, part] == row.signature[part]).sum(axis=1)
-            alive = matches >= least
-            open_rows, matches = open_rows[alive], matches[alive]
-            if not len(open_rows):
-                return
+    def near(self, band: int | None, row: _Row) -> tuple[np.ndarray, np.ndarray]:
+        """Members that may be similar enough and share no band before this one, and their signature matches."""
+        open_rows, matches = candidates(self.rows[: len(self.nodes)], row.signature, self.needed)
         if band is not None:
             first = (self.bands[open_rows] == row.bands).argmax(axis=1) == band
             open_rows, matches = open_rows[first], matches[first]
+        return open_rows, matches
+
+    def links(self, node: int, group: int, band: int | None, row: _Row) -> Iterator[tuple[int, int]]:
+        """Links that join the set with groups it doesn't belong to yet."""
+        self.leader.setdefault(node, self.group(group))
+        open_rows, matches = self.near(band, row)
         own = np.frombuffer(row.members, "<u8")
         for k in open_rows[np.argsort(-matches, kind="stable")].tolist():
             a, b = self.group(node), self.group(self.nodes[k])
@@ -190,6 +200,42 @@ def _confirmed(searches: DataFrame, sets: DataFrame, percent: int, miss: float)
     return placed.mapInArrow(run, "a long, b long")
 
 
+def _promising(searches: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Only those sets of each bucket that may be similar to a set of another group there.
+
+    A pair counts in the first band it shares. This step compares signatures
+    only, so whole sets move to few buckets.
+    """
+    needed = least_matches(percent, miss)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, search = None, None
+        for batch in batches:
+            found: list[tuple[int, int, int]] = []
+            columns = [c.to_pylist() for c in batch.columns[:6]]
+            signatures, bands = batch.columns[6:]
+            for k, (bucket, part, visits, node, group, band) in enumerate(zip(*columns)):
+                if place != (bucket, part):
+                    place, search, groups, sent = (bucket, part), _Search(percent, needed), [], set()
+                row = _Row(np.frombuffer(signatures[k].as_py(), "<u2"), bands[k].values.to_numpy(), b"")
+                near = {search.nodes[m] for m in search.near(band, row)[0].tolist() if groups[m] != group}
+                if near:
+                    near.add(node)
+                    found += [(*place, n) for n in near - sent]
+                    sent |= near
+                if not visits:
+                    search.add(node, row)
+                    groups.append(group)
+            if found:
+                arrays = [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays(arrays, names=["bucket", "part", "node"])
+
+    columns = ["bucket", "part", "visits", "node", "group", "band", "signature", "bands"]
+    rows = searches.join(sets.select("node", "signature", "bands"), "node").select(*columns)
+    placed = rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "visits")
+    return searches.join(placed.mapInArrow(run, "bucket long, part int, node long"), ["bucket", "part", "node"], "left_semi")
+
+
 def _leader_searches(shared: DataFrame, block: int) -> DataFrame:
     """Every set visits the lowest set that any of its buckets holds."""
     lowest = shared.groupBy("bucket").agg(F.min("node").alias("low"))
@@ -278,7 +324,9 @@ def minhash_duplicates(docs: DataFrame, shingle_words: int = 2, percent: int = 8
 
     links = stored(_confirmed(_leader_searches(shared, block), sets, percent, miss), "leader-links")
     roots = connected_components(links)
-    more = stored(_confirmed(_open_searches(shared, roots, block), sets, percent, miss), "bucket-links")
+    searches = stored(_open_searches(shared, roots, block), "open-buckets")
+    searches = stored(_promising(searches, sets, percent, miss), "promising-sets")
+    more = stored(_confirmed(searches, sets, percent, miss), "bucket-links")
     roots = connected_components(links.unionAll(more))
 
     members = marked.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
