@@ -13,6 +13,8 @@ since hashes of swapped NULLs collide.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,6 +97,13 @@ def current_rows(dim: DataFrame) -> DataFrame:
     return dim.where(F.col(END).isNull())
 
 
+def rows_matching(rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
+    """Rows with a key in ``touched`` (``left_semi``) or without one (``left_anti``); NULL keys match NULL keys."""
+    keys = touched.select(*[F.col(k).alias(f"__touched_{k}") for k in touched.columns])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__touched_{k}")) for k in touched.columns])
+    return rows.join(keys, same, how)
+
+
 def static_dimension(df: DataFrame, dedup_cols: Sequence[str], pick: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``dedup_cols``; other columns from one of its rows.
 

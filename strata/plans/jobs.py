@@ -8,8 +8,8 @@ Parquet; a job never overwrites a table it reads in the same step.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -20,17 +20,14 @@ from strata.operators.quality import FLAG
 from strata.plans.audits import rule_counts_by_file
 from strata.plans.bronze import bronze_counts
 from strata.plans.config import (
-    REGISTRY_SCHEMA,
-    RULES_SCHEMA,
     ConfigError,
-    check_required,
     require_entry,
     rules_per_target,
     typed_registry,
-    typed_rules,
 )
 from strata.plans.feeds import BRONZE_TABLES, FEEDS, RULE_TABLES, SILVER_TARGETS
 from strata.plans import silver as silver_layer
+from strata.plans.incremental import GOVERNED_SUFFIX, StoredWarehouse
 from strata.plans.gold_views import GOLD_VIEWS
 from strata.plans.governance import DEFAULT_GROUP, REDACTED, VISIBLE_REGION
 from strata.plans.silver import CLEAN_COLUMNS
@@ -39,7 +36,6 @@ from strata.sources import fs
 from strata.sources.tables import compact_and_cluster, partitioned_write, work_root
 
 LAYERS = ("bronze", "silver", "governed", "gold")
-GOVERNED_SUFFIX = "_mask"
 FILE_BYTES = 256 << 20  # of one file of a rewritten fact table
 HISTORY_TARGETS = {"dim_agents": "agents", "dim_customers": "customers", "dim_policies": "policies"}
 
@@ -50,6 +46,7 @@ class Layout:
 
     root: str
     env: str = "dev"
+    suffix: str = ""  # of the database names, for warehouses that share a catalog
 
     def __post_init__(self):
         if self.env not in ("dev", "prod"):
@@ -62,11 +59,17 @@ class Layout:
         return f"{self.folder(layer)}/{name}"
 
     def database(self, layer: str) -> str:
-        return f"{self.env}_{layer}"
+        return f"{self.env}_{layer}{self.suffix}"
 
 
-def warehouse_layout(spark: SparkSession, feeds_root: str, env: str = "dev") -> Layout:
-    """The persistent layout for one feed folder under the shared work root."""
+def warehouse_layout(spark: SparkSession, feeds_root: str, env: str = "dev", warehouse: str | None = None) -> Layout:
+    """The lasting layout at ``warehouse``.
+
+    Without it, the application keeps one layout per feed folder under the
+    shared job folder.
+    """
+    if warehouse:
+        return Layout(warehouse, env)
     tag = hashlib.sha1(feeds_root.rstrip("/").encode()).hexdigest()[:12]
     return Layout(f"{work_root(spark)}/warehouse-{tag}", env)
 
@@ -352,7 +355,16 @@ def gold_access_audit(spark: SparkSession, root: str, group: str = DEFAULT_GROUP
     group, and both results are stored and compared row by row. A view that
     reads neither agents nor customers is the same for everyone.
     """
-    layout = run_layout(spark, "access")
+    run = run_layout(spark, "access")
+    layout = Layout(run.root, run.env, suffix=f"_audit_{uuid.uuid4().hex[:8]}")  # published views stay as they are
+    try:
+        return _compare_readers(spark, root, layout, group)
+    finally:
+        for layer in ("gold", "governed"):
+            spark.sql(f"DROP DATABASE IF EXISTS {layout.database(layer)} CASCADE")
+
+
+def _compare_readers(spark: SparkSession, root: str, layout: Layout, group: str) -> DataFrame:
     copies = promote(spark, layout, silver_from_feeds(spark, root))
     register_tables(spark, layout, "governed", {n: layout.path("governed", n) for n in copies})
     governed = {v for v, (sql, _) in GOLD_VIEWS.items() if "{agents}" in sql or "{customers}" in sql}
@@ -397,81 +409,58 @@ def _count_rows(items: list[tuple[str, str, DataFrame]]) -> DataFrame:
 
 
 def refresh(spark: SparkSession, root: str, layout: Layout, memberships: DataFrame | None = None) -> DataFrame:
-    """Bronze and silver, promote, policies, gold views, strictly in order.
+    """Config, bronze and silver, promote, policies, gold views, strictly in order.
 
-    An exception in a stage stops the later ones. Bronze ingests only new
-    landing files; silver, copies and views are rebuilt from bronze, so a
-    rerun without new files changes no counts.
+    An exception in a stage stops the later ones. Only new landing files are
+    read and cleansed, on top of the stored tables; a rerun without new files
+    changes no counts.
     """
-    w = Warehouse(spark, root)
-    bronze = ingest_bronze(w, layout, incremental=True)
-    silver = load_silver(_from_bronze(spark, root, layout), layout)
-    copies = promote(spark, layout, silver)
-    register_tables(spark, layout, "governed", {n: layout.path("governed", n) for n in copies})
+    stored = StoredWarehouse(spark, layout.root, layout.env)
+    source = _configured(stored, Warehouse(spark, root))
+    stored.load(source, dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds"))
+    copies = stored.promote()
+    register_tables(spark, layout, "governed", copies)
     publish_secure_views(spark, layout, memberships)
     views = publish_views(spark, layout)
     failed = [r["view_name"] for r in views.where(~F.col("created")).collect()]
     if failed:
         raise RuntimeError(f"gold views failed: {failed}")
-    db = layout.database("gold")
-    items = [("bronze", BRONZE_TABLES[n], df) for n, df in bronze.items()]
-    items += [("silver", n, df) for n, df in silver.items()]
-    items += [("governed", n, df) for n, df in copies.items()]
-    items += [("gold", v, spark.table(f"{db}.{v}")) for v in GOLD_VIEWS]
+    items = [("bronze", n, stored.store.read(n)) for n in BRONZE_TABLES.values()]
+    items += [("silver", n, stored.store.read(n)) for n in SILVER_TARGETS.values()]
+    items += [("governed", n, stored.store.read(n)) for n in copies]
+    items += [("gold", v, spark.table(f"{layout.database('gold')}.{v}")) for v in GOLD_VIEWS]
     return _count_rows(items)
 
 
-def warehouse_daily_refresh(spark: SparkSession, root: str, env: str = "dev") -> DataFrame:
-    """Daily entry point over the persistent warehouse of ``root``."""
-    return refresh(spark, root, warehouse_layout(spark, root, env))
+def _configured(stored: StoredWarehouse, source: Warehouse) -> Warehouse:
+    """The same feeds, with registry and rules read from the environment's stored copy."""
+    stored.set_config(source.registry, source.rules)
+    rules, registry = stored.store.read("quality_rules"), stored.store.read("table_registry")
+    return Warehouse(source.spark, source.root, rules=rules, registry=registry)
 
 
-def full_refresh_rebuild(spark: SparkSession, root: str, env: str = "dev") -> DataFrame:
-    """Rebuild bronze and silver from every landing file into a new
-    generation; readers switch to it only when a commit marker is written.
+def warehouse_daily_refresh(spark: SparkSession, root: str, env: str = "dev", warehouse: str | None = None) -> DataFrame:
+    """Daily entry point over the stored warehouse, which later sessions continue if they name its folder."""
+    return refresh(spark, root, warehouse_layout(spark, root, env, warehouse))
 
-    Earlier generations stay readable until then and are never rewritten.
-    """
-    base = warehouse_layout(spark, root, env).root + "/generations"
-    gen = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    layout = Layout(f"{base}/{gen}", env)
-    w = Warehouse(spark, root)
-    ingest_bronze(w, layout, incremental=False)
-    silver = load_silver(_from_bronze(spark, root, layout), layout)
-    fs.write_text(spark, f"{base}/_commits/{gen}", layout.root)
-    return _union(
-        [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t, df in silver.items()]
-    )
 
+def full_refresh_rebuild(spark: SparkSession, root: str, env: str = "dev", warehouse: str | None = None) -> DataFrame:
+    """Rebuild bronze and silver from every landing file; rows per silver target.
 
-def current_generation(spark: SparkSession, root: str, env: str = "dev") -> Layout | None:
-    """Layout of the latest committed full rebuild, if any."""
-    base = warehouse_layout(spark, root, env).root + "/generations"
-    commits = fs.list_names(spark, f"{base}/_commits")
-    return Layout(f"{base}/{commits[-1]}", env) if commits else None
+    Readers keep the previous tables until the rebuild is complete, then switch
+    to it at once. Earlier versions are never rewritten.
+    """
+    stored = StoredWarehouse(spark, warehouse_layout(spark, root, env, warehouse).root, env)
+    stored.load(Warehouse(spark, root), "rebuild", anew=True)
+    rows = F.count(F.lit(1)).cast("bigint").alias("rows")
+    return _union([stored.store.read(t).agg(rows).select(F.lit(t).alias("table_name"), "rows") for t in SILVER_TARGETS.values()])
 
 
 # -- config ------------------------------------------------------------------
-def write_config_tables(spark: SparkSession, registry: DataFrame, rules: DataFrame, layout: Layout) -> dict[str, DataFrame]:
-    """Store the typed registry and rule catalogue for one env, rejecting a
-    NULL in a required column."""
-    reg = typed_registry(registry)
-    check_required(reg, REGISTRY_SCHEMA, "table_registry")
-    rul = typed_rules(rules)
-    check_required(rul, RULES_SCHEMA, "quality_rules")
-    out = {}
-    for name, df in (("table_registry", reg), ("quality_rules", rul)):
-        path = f"{layout.root}/config_{layout.env}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
-
-
-def config_tables_load(spark: SparkSession, root: str, env: str = "dev") -> DataFrame:
-    """Write both config tables for ``env`` and summarise rules per target."""
-    w = Warehouse(spark, root)
-    stored = write_config_tables(spark, w.registry, w.rules, run_layout(spark, "config", env))
-    return rules_per_target(stored["table_registry"], stored["quality_rules"])
+def config_tables_load(spark: SparkSession, root: str, env: str = "dev", warehouse: str | None = None) -> DataFrame:
+    """Store both config tables as the one copy of ``env`` and summarise rules per target."""
+    w = _configured(StoredWarehouse(spark, warehouse_layout(spark, root, env, warehouse).root, env), Warehouse(spark, root))
+    return rules_per_target(w.registry, w.rules)
 
 
 # -- maintenance -------------------------------------------------------------

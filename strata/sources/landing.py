@@ -56,32 +56,51 @@ def with_file_lineage(df: DataFrame) -> DataFrame:
     )
 
 
+#: Holds the whole text of a record whose number of fields differs from the header's; NULL where it fits.
+RESCUED = "_rescued_data"
+
+
+def csv_reader(reader, columns: Sequence[str], multiline: bool = False, rescue: bool = False):
+    """Sets a batch or stream reader up for header CSV with every column as text.
+
+    With ``rescue``, records with too few or too many fields are kept whole in
+    :data:`RESCUED` and don't disturb their neighbours.
+    """
+    schema = text_schema([*columns, RESCUED] if rescue else columns)
+    reader = reader.schema(schema).options(**(MULTILINE_CSV if multiline else PLAIN_CSV)).option("emptyValue", EMPTY_MARKER)
+    if rescue:  # all fields have to be counted, whichever columns are read
+        reader = reader.option("columnNameOfCorruptRecord", RESCUED).option("columnPruning", "false")
+    return reader
+
+
 def csv_glob_scan(
     spark: SparkSession,
     path: str,
     columns: Sequence[str],
     multiline: bool = False,
     recursive: bool = True,
+    rescue: bool = False,
 ) -> DataFrame:
     """Read header CSV under ``path`` (a folder or glob), every column as text.
 
     The schema is given, never inferred, so the read is a single pass; files
     bind columns by position, so callers should validate headers of foreign
-    drops. ``recursive`` descends into dated sub-folders.
+    drops. ``recursive`` descends into dated sub-folders; otherwise folders
+    named ``column=value`` add that column. ``rescue`` keeps records that don't
+    fit in a column of their own.
     """
-    opts = dict(MULTILINE_CSV if multiline else PLAIN_CSV)
-    reader = spark.read.schema(text_schema(columns)).options(**opts).option("emptyValue", EMPTY_MARKER)
+    reader = csv_reader(spark.read, columns, multiline, rescue)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return with_file_lineage(keep_empty_strings(reader.csv(path), columns))
 
 
-def malformed_row_capture(spark: SparkSession, path: str, columns: Sequence[str], column: str = "_rescued_data") -> DataFrame:
-    """Read CSV keeping lines that do not fit the schema in a side column."""
-    schema = text_schema(columns).add(T.StructField(column, T.StringType(), True))
-    return with_file_lineage(
-        spark.read.schema(schema).options(**PLAIN_CSV).option("columnNameOfCorruptRecord", column).csv(path)
-    )
+def split_malformed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fitting rows as feed rows, and (source_file, text) of those that were rescued."""
+    business = [c for c in rows.columns if c not in (RESCUED, *LINEAGE)]
+    # Naming business columns keeps the reader from skipping the fields it has to count.
+    seen = F.col(RESCUED).isNotNull() & (F.length(F.concat_ws("", *business)) >= 0)
+    return rows.where(F.col(RESCUED).isNull()).drop(RESCUED), rows.where(seen).select("source_file", RESCUED)
 
 
 def audit_columns(df: DataFrame) -> DataFrame:

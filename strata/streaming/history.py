@@ -23,15 +23,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.history import scd2_history
+from strata.operators.history import rows_matching, scd2_history
 from strata.sources import fs
 from strata.streaming.ingest import CATCH_UP, Trigger
 
@@ -86,11 +84,11 @@ class IncrementalHistory:
         reader = spark.read.schema(batch.schema)
         touched = reader.parquet(f"{good_root}/batch={batch_id}").select(*self.keys).distinct()
         good = reader.parquet(f"{good_root}/batch=*/__bucket={{{','.join(map(str, buckets))}}}")
-        rebuilt = scd2_history(self._matching(good, touched, "left_semi"), self.keys, self.sequence_by)
+        rebuilt = scd2_history(rows_matching(good, touched, "left_semi"), self.keys, self.sequence_by)
         manifest = _manifest(spark, self.root, before=batch_id)
         previous = _read_buckets(spark, self.root, {b: v for b, v in manifest.items() if b in set(buckets)}, rebuilt.schema)
         if previous is not None:
-            rebuilt = self._matching(previous, touched, "left_anti").unionByName(rebuilt)
+            rebuilt = rows_matching(previous, touched, "left_anti").unionByName(rebuilt)
         self._write(rebuilt, f"{self.root}/dim/v={batch_id}")
         written = set(fs.list_names(spark, f"{self.root}/dim/v={batch_id}"))
         for b in buckets:
@@ -105,12 +103,6 @@ class IncrementalHistory:
         by_bucket = rows.withColumn("__bucket", self._bucket()).hint("rebalance", "__bucket")
         by_bucket.write.mode("overwrite").partitionBy("__bucket").parquet(path)
 
-    def _matching(self, rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
-        """Rows with or without a touched key; a NULL key matches a NULL key."""
-        keys = touched.select(*[F.col(k).alias(f"__touched_{k}") for k in self.keys])
-        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__touched_{k}")) for k in self.keys])
-        return rows.join(keys, same, how)
-
 
 def history_stream(good_rows: DataFrame, root: str, keys: Sequence[str], sequence_by: str, checkpoint: str,
                    trigger: Trigger = CATCH_UP, buckets: int = BUCKETS) -> StreamingQuery:
