@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
@@ -197,17 +197,18 @@ def tree_top(trained: np.ndarray, loose: np.ndarray, below: np.ndarray, min_coun
     return top
 
 
-def gram_scores(docs: DataFrame, training: DataFrame, min_count: int) -> DataFrame:
-    """(gram, asked, log10): each gram of docs, how often it occurs there, and the log10 probability of its last byte.
+def gram_scores(texts: DataFrame, min_count: int) -> DataFrame:
+    """(gram, asked, log10): each gram to score, how often it occurs, and the log10 probability of its last byte.
 
-    Both frames have one binary column. A context is kept if at least
-    ``min_count`` bytes of training follow it.
+    texts has a binary column and its use: 1 for texts to score, 2 for texts to
+    learn from, 3 for both. A context is kept if at least ``min_count`` learned
+    bytes follow it.
     """
-    spark = docs.sparkSession
+    spark = texts.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def packed(keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        shard = (keys >> 8 * DEPTH - 7) * 40503 % 65521 % shards  # by the two nearest bytes
+        shard = (keys >> 8 * DEPTH - 6) * 40503 % 65521 % shards  # by the two nearest bytes
         order = np.argsort(shard, kind="stable")
         rows = []
         for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
@@ -218,13 +219,13 @@ def gram_scores(docs: DataFrame, training: DataFrame, min_count: int) -> DataFra
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["shard", "keys", "times"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Grams with a low bit that tells training from docs."""
+        """Grams with the use of their text in the two lowest bits."""
         keys, times = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
-            learned = batch.column(1).to_numpy(zero_copy_only=False)
+            uses = batch.column(1).to_numpy(zero_copy_only=False)
             for begin, texts in _blocks(batch.column(0)):
                 found, owner = grams(texts)
-                found, n = np.unique(found << 1 | learned[begin + owner], return_counts=True)
+                found, n = np.unique(found << 2 | uses[begin + owner], return_counts=True)
                 keys, times = _summed(np.concatenate([keys, found]), np.concatenate([times, n]))
                 if len(keys) > BLOCK:
                     yield packed(keys, times)
@@ -237,8 +238,8 @@ def gram_scores(docs: DataFrame, training: DataFrame, min_count: int) -> DataFra
         if not parts:
             return
         tagged, times = _summed(np.concatenate([np.cumsum(k) for k, _ in parts]), np.concatenate([t for _, t in parts]))
-        keys, place = np.unique(tagged >> 1, return_inverse=True)
-        trained, asked = (np.bincount(place, times * (tagged & 1 == side), len(keys)).astype(np.int64) for side in (1, 0))
+        keys, place = np.unique(tagged >> 2, return_inverse=True)
+        trained, asked = (np.bincount(place, times * (tagged & use > 0), len(keys)).astype(np.int64) for use in (2, 1))
         begins = np.flatnonzero(np.diff(keys >> 8 * (DEPTH - 1), prepend=-1))
         cuts = [*begins[np.flatnonzero(np.diff(begins >> 20, prepend=-1))], len(keys)]
         for a, b in zip(cuts, cuts[1:]):
@@ -263,7 +264,6 @@ def gram_scores(docs: DataFrame, training: DataFrame, min_count: int) -> DataFra
             columns = part.keys[wanted], asked[wanted], part.log10(top.value)[wanted].astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "asked", "log10"])
 
-    texts = docs.toDF("text").withColumn("learned", F.lit(0)).unionAll(training.toDF("text").withColumn("learned", F.lit(1)))
     sent = texts.mapInArrow(count, "shard int, keys binary, times binary").repartition(shards, "shard")
     counted = stored(sent.mapInArrow(merge, "keys binary, trained binary, asked binary"), "gram-counts")
     sums = counted.mapInArrow(summarise, "place long, trained double, loose double, below double").groupBy("place")
@@ -283,10 +283,11 @@ def _frequent(scores: DataFrame, most: int) -> int:
     return int(asked[order][fits][-1]) if fits.any() else 1 << 62
 
 
-def score_texts(docs: DataFrame, training: DataFrame, head_share: float = 1e-6, min_count: int = 4, head_grams: int = 1 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame | Column, head_share: float = 1e-6, min_count: int = 4, head_grams: int = 1 << 20) -> DataFrame:
     """One row per row of docs: n_tokens, n_known, train_tokens, base_score, score and bits per byte.
 
-    Both frames have ``doc_id`` and ``text``. Tokens are words in lower case and
+    ``training`` is another frame of texts or a condition that chooses some of
+    docs, which are then read once for both uses. Frames have ``doc_id`` and ``text``. Tokens are words in lower case and
     one end per text; null texts have the end only. ``score`` is the log10
     probability of the tokens, spelled out, under the context tree;
     ``base_score`` that of a smoothed word frequency. Frequent words, at most
@@ -294,7 +295,13 @@ def score_texts(docs: DataFrame, training: DataFrame, head_share: float = 1e-6,
     probabilities of bytes in their contexts, but for the ``head_grams`` most
     frequent. Contexts count from ``min_count`` occurrences on.
     """
-    learned = training.select(F.col("text").cast("binary"))
+    text = F.col("text").cast("binary").alias("text")
+    if isinstance(training, Column):
+        learned = docs.where(training).select(text)
+        used = docs.select(text, F.when(training, 3).otherwise(1).alias("use"))
+    else:
+        learned = training.select(text)
+        used = docs.select(text, F.lit(1).alias("use")).unionAll(learned.withColumn("use", F.lit(2)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -308,7 +315,7 @@ def score_texts(docs: DataFrame, training: DataFrame, head_share: float = 1e-6,
     size = words.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
     frequent = F.col("times") >= max(head_share * size.total, 1)
     head = {bytes(r.word): float(np.log10(r.times + 1)) for r in words.where(frequent).collect()}
-    scores = gram_scores(docs.select(F.col("text").cast("binary")), learned, min_count)
+    scores = gram_scores(used, min_count)
     often = F.col("asked") >= _frequent(scores, head_grams)
     common = scores.where(often).select("gram", "log10").toArrow().sort_by("gram")
     sent = docs.sparkSession.sparkContext.broadcast((common["gram"].to_numpy(), common["log10"].to_numpy(), head))

@@ -127,7 +127,7 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is under a model learned from six sevenths of them."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
-    return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+    return score_texts(docs, ~held_out).withColumn("held_out", held_out)
 
 
 def resembling_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -48,8 +48,10 @@ def toxic_segments(words: list[bytes], weights: dict[bytes, float], gap: float =
 
     Each candidate keeps the running total before and after it; a new one joins
     earlier ones where that raises the score, as in the Ruzzo-Tompa algorithm.
+    A link to the nearest earlier segment with a lower total before it skips
+    those that can't be joined, so the time grows with the number of words.
     """
-    open_segments: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    open_segments: list[tuple[int, int, float, float, int]] = []  # start, end, total before, total after, link
     gain, seen = 0.0, 0
     for at, word in enumerate(words):
         if (weight := weights.get(word)) is None:
@@ -60,18 +62,20 @@ def toxic_segments(words: list[bytes], weights: dict[bytes, float], gap: float =
             continue
         before = gain - gap * (at - seen)
         start, end, after = at, at + 1, before + weight
-        while open_segments:
-            k = len(open_segments) - 1
-            while k >= 0 and open_segments[k][2] >= before:
-                k -= 1
-            if k < 0 or open_segments[k][3] >= after:
+        k = len(open_segments) - 1
+        while k >= 0:
+            if open_segments[k][2] >= before:
+                k = open_segments[k][4]
+            elif open_segments[k][3] < after:
+                start, _, before, _, link = open_segments[k]
+                del open_segments[k:]
+                k = link
+            else:
                 break
-            start, before = open_segments[k][0], open_segments[k][2]
-            del open_segments[k:]
-        open_segments.append((start, end, before, after))
+        open_segments.append((start, end, before, after, k))
         gain += weight
         seen += 1
-    return [(s, e, after - before) for s, e, before, after in open_segments]
+    return [(s, e, after - before) for s, e, before, after, _ in open_segments]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, pseudo: float = PSEUDO) -> ToxicModel:

@@ -76,6 +76,9 @@ def test_documents(spark):
     docs = spark.createDataFrame([*rows, (None, None), (1000, ""), (5, rows[5][1])], "doc_id long, text string").withColumn("score", F.lit("clash"))
     training = docs.where("doc_id % 5 != 0")
     got = score_texts(docs, training, head_share=0.01).collect()
+    once = score_texts(docs, F.col("doc_id") % 5 != 0, head_share=0.01).collect()
+    key = lambda r: (str(r.doc_id), r.n_tokens, round(r.score, 2), r.n_known)
+    assert sorted(map(key, once)) == sorted(map(key, got))
     counts = Counter(w for k, t in rows if k % 5 for w in [*t.lower().split(), END])
     total = sum(counts.values())
     assert len(got) == 303

@@ -27,6 +27,13 @@ def test_segments():
         assert [(a, b, round(s, 6)) for a, b, s in got] == [(a, b, round(s, 6)) for a, b, s in want]
 
 
+def test_long_texts_take_linear_time():
+    weights = {b"up": 1.0, b"down": -1.5, b"top": 0.4}
+    words = [b"up", b"down", b"top", b"down"] * 250_000
+    assert len(toxic_segments(words, weights)) == 500_000
+    assert len(toxic_segments([b"up", b"x", b"x", b"x", b"x", b"x"] * 100_000, weights, gap=0.25)) == 100_000
+
+
 def test_held_out_accuracy(spark):
     rng = random.Random(2)
     rows = []
