@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,16 @@ from strata.operators.history import scd2_history
 from strata.operators.quality import good_records
 from strata.plans.silver import CLEAN_COLUMNS
 from strata.streaming.history import IncrementalHistory, current_version, history_stream
-from strata.streaming.ingest import bronze_stream, flagged_stream, products_dedup_stream, read_sink
+from strata.plans.warehouse import Warehouse
+from strata.streaming.ingest import (
+    bronze_stream,
+    flagged_stream,
+    malformed_stream,
+    products_dedup_stream,
+    quarantine_split,
+    read_rule_log,
+    read_sink,
+)
 
 POLICY_HEADER = "policy_id,customer_id,product_id,premium,snapshot_date,agent_id,coverages"
 RULES = [
@@ -85,23 +95,35 @@ def test_products_dedup_across_restarts(spark, tmp_path):
     assert rows == [("P1", "Auto Basic", "Auto"), ("P2", "Pet Cat", "Pet")]
 
 
-def test_rule_counts_per_batch(spark, tmp_path):
-    from strata.streaming.ingest import batch_rule_metrics, quarantine_split
+def test_rule_counts_outlive_restarts(spark, tmp_path):
+    land, base = str(tmp_path / "landing"), str(tmp_path / "out")
+    catalogue = spark.createDataFrame(RULES, "expectation_id int, table_name string, expectation_name string, expectation_value string")
+    rules = Warehouse(spark, None, rules=catalogue).rule_list("policies")
+
+    def run():
+        flagged = flagged_stream(spark, land, "policies", catalogue, max_files_per_trigger=1)
+        quarantine_split(spark, flagged, f"{base}/flagged", f"{base}/good", f"{base}/bad", f"{base}/ck", rules=rules, rule_log=f"{base}/rules")
 
-    land = str(tmp_path / "landing")
-    rules = spark.createDataFrame(RULES, "expectation_id int, table_name string, expectation_name string, expectation_value string")
     _land(land, "policies/2024/01/01/a.csv", [POLICY_HEADER, _policy("P1", 10), _policy("P2", -1)], (2024, 1, 1))
+    run()
     _land(land, "policies/2024/02/01/b.csv", [POLICY_HEADER, _policy("P1", 10), "P3,C1,PR1,abc,x,,[]"], (2024, 2, 1))
-    flagged = flagged_stream(spark, land, "policies", rules, max_files_per_trigger=1)
-    base = str(tmp_path / "out")
-    queries = quarantine_split(spark, flagged, f"{base}/flagged", f"{base}/good", f"{base}/bad", f"{base}/ck")
-    metrics = batch_rule_metrics(queries[0], "policies")
-    by = {(m["batch_id"], m["rule"]): (m["passed"], m["failed"]) for m in metrics}
-    assert by[(0, "positive_premium")] == (1, 1)
-    assert by[(1, "positive_premium")] == (1, 1)
-    assert by[(1, "valid_agent_id")] == (1, 1)
-    assert read_sink(spark, f"{base}/good").count() == 2
-    assert read_sink(spark, f"{base}/bad").count() == 2
+    run()
+    for name in ("1", ".1.crc"):  # as if the second batch had stopped before its commit
+        (Path(base) / "ck/rules/commits" / name).unlink()
+    run()
+    got = {(r.batch_id, r.expectation_name): (r.passed, r.failed) for r in read_rule_log(spark, f"{base}/rules").collect()}
+    assert got[0, "positive_premium"] == got[1, "positive_premium"] == got[1, "valid_agent_id"] == (1, 1)
+    assert {k for k, _ in got} == {0, 1}
+    assert read_sink(spark, f"{base}/good").count() == read_sink(spark, f"{base}/bad").count() == 2
+
+
+def test_malformed_records_of_a_stream(spark, tmp_path):
+    # Made-up billing lines; an amount with a decimal comma breaks the second.
+    header = "premium_txn_id,policy_id,due_date,premium_amount,paid_flag,payment_date,snapshot_date,agent_id"
+    land, out = str(tmp_path / "landing"), str(tmp_path / "malformed")
+    _land(land, "a.csv", [header, "T1,P1,2024-01-01,12.50,True,,,A1", "T2,P1,2024-01-01,12,50,True,,,A1", "T3"], (2024, 1, 1))
+    malformed_stream(spark, land, "premium", out, str(tmp_path / "ck")).awaitTermination()
+    assert sorted(r._rescued_data for r in read_sink(spark, out).collect()) == ["T2,P1,2024-01-01,12,50,True,,,A1", "T3"]
 
 
 def test_history_batches_with_missing_keys_equal_a_rebuild(spark, tmp_path):
