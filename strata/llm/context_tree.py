@@ -83,11 +83,38 @@ def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     flat = np.frombuffer(b"".join(END * DEPTH + t for t in texts), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     owner = np.repeat(np.arange(len(texts)), sizes)
-    at = np.arange(len(owner)) + DEPTH * (owner + 1)
-    keys = flat[at].astype(np.int64)
+    keys = flat.astype(np.int64)
     for back in range(1, DEPTH + 1):
-        keys |= flat[at - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
-    return keys, owner
+        keys[back:] |= flat[:-back].astype(np.int64) << 8 * (DEPTH + 1 - back)
+    return keys[np.arange(len(owner)) + DEPTH * (owner + 1)], owner
+
+
+class GramTable:
+    """Values of grams in hash tables; grams that lose their place in one go to the next, smaller one."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.levels = []
+        factors = np.random.default_rng(DEPTH)
+        while len(keys):
+            factor = factors.integers(1 << 62, 1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            shift = np.uint64(63 - len(keys).bit_length())
+            place = keys.view(np.uint64) * factor >> shift
+            table, found = np.full(1 << 64 - int(shift), -1), np.zeros(1 << 64 - int(shift), np.float32)
+            table[place], found[place] = keys, values
+            self.levels.append((factor, shift, table, found))
+            lost = table[place] != keys
+            keys, values = keys[lost], values[lost]
+
+    def __call__(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each gram, 0 if it has none, and the places of those without."""
+        out, left = np.zeros(len(keys), np.float32), np.arange(len(keys))
+        for factor, shift, table, found in self.levels:
+            wanted = keys[left]
+            place = wanted.view(np.uint64) * factor >> shift
+            hit = table[place] == wanted
+            out[left[hit]] = found[place[hit]]
+            left = left[~hit]
+        return out, left
 
 
 def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
@@ -317,13 +344,14 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, head_share: float
     head = {bytes(r.word): float(np.log10(r.times + 1)) for r in words.where(frequent).collect()}
     scores = gram_scores(used, min_count)
     often = F.col("asked") >= _frequent(scores, head_grams)
-    common = scores.where(often).select("gram", "log10").toArrow().sort_by("gram")
+    common = scores.where(often).select("gram", "log10").toArrow()
     sent = docs.sparkSession.sparkContext.broadcast((common["gram"].to_numpy(), common["log10"].to_numpy(), head))
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, n_bytes long, score double, gain double, known long, rare array<binary>, open array<bigint>"
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, log10, frequent_words = sent.value
+        table = GramTable(keys, log10)
         for batch in batches:
             for begin, texts in _blocks(batch.column(1)):
                 rows = []
@@ -334,14 +362,11 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, head_share: float
                     rows.append((len(tokens), len(text), sum(hits), len(hits), [t for t, g in zip(tokens, gains) if g is None]))
                 n, size, gain, known, rare = zip(*rows)
                 found, owner = grams(texts)
-                order = np.argsort(found)
-                found, owner = found[order], owner[order]
-                place = np.searchsorted(keys, found)
-                hit = np.append(keys, -1)[place] == found
-                score = np.bincount(owner[hit], log10[place[hit]], len(texts))
-                found, owner = found[~hit], owner[~hit]
+                log10, rest = table(found)
+                score = np.bincount(owner, log10, len(texts))
+                found, owner = found[rest], owner[rest]
                 ends = np.cumsum(np.bincount(owner, minlength=len(texts)), dtype=np.int32)
-                left = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(found[np.argsort(owner, kind="stable")]))
+                left = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(found))
                 columns = [batch.column(0)[begin : begin + len(texts)], pa.array(n, pa.int64()), pa.array(size, pa.int64()), pa.array(score, pa.float64()), pa.array(gain, pa.float64()), pa.array(known, pa.int64()), pa.array(rare, pa.list_(pa.binary())), left]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "n_bytes", "score", "gain", "known", "rare", "open"])
 
