@@ -14,13 +14,13 @@ confirmed in the first bucket that it shares, unless a link already joined it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -38,6 +38,9 @@ CHECKED, BATCH = 256, 32
 #: Shingles hashed at a time, which bounds the memory for very long texts.
 CHUNK = 1 << 14
 
+#: Bits of the filter that spares most texts the search for candidates: 16 MB, however large the corpus is.
+FILTER_BITS = 27
+
 _RANDOM = np.random.default_rng(SEED)
 _FACTORS = _RANDOM.integers(0, 1 << 63, BAND_ROWS * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_FACTORS = _RANDOM.integers(0, 1 << 63, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -271,6 +274,23 @@ def _open_searches(shared: DataFrame, roots: DataFrame, block: int) -> DataFrame
     return every.withColumn("visits", F.pmod(F.xxhash64("node"), "parts") != F.col("part")).drop("parts")
 
 
+def _maybe_among(keys: DataFrame) -> Callable[[str], Column]:
+    """A test for a column of hashes that holds for all hashes in ``keys`` and, while these are few, for hardly any other."""
+    place = F.shiftrightunsigned(keys.columns[0], 64 - FILTER_BITS)
+    blocks = keys.groupBy(F.shiftright(place, 15).alias("block")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767).cast("long"))).alias("bits"))
+    bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
+    for block, part in blocks.toLocalIterator():
+        bits[block] = np.frombuffer(part, np.uint8)
+    sent = keys.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    @F.arrow_udf("boolean")
+    def among(hashes: pa.Array) -> pa.Array:
+        at = hashes.to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        return pa.array((sent.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool))
+
+    return among
+
+
 def _measured(texts: DataFrame, shingle_words: int, keep: list[str], full: bool = False) -> DataFrame:
     """The columns to keep, then the size, hash and bands of each text's set; in full, its signature and members too."""
     kinds = {"n_shingles": "long", "node": "long", "bands": "array<long>"} | ({"signature": "binary", "members": "binary"} if full else {})
@@ -319,7 +339,7 @@ def minhash_duplicates(docs: DataFrame, shingle_words: int = 2, percent: int = 8
     # Only texts that share a band are read again for their sets, one for each set.
     chosen = marked.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
     chosen = stored(chosen.select("text_key").distinct(), "candidate-texts")
-    again = texts.join(chosen, "text_key").select("text_key", "text").dropDuplicates(["text_key"])
+    again = texts.where(_maybe_among(chosen)("text_key")).join(chosen, "text_key").select("text_key", "text").dropDuplicates(["text_key"])
     sets = stored(_measured(again, shingle_words, keep=[], full=True), "candidate-sets")
 
     links = stored(_confirmed(_leader_searches(shared, block), sets, percent, miss), "leader-links")
