@@ -68,7 +68,8 @@ class StoredWarehouse:
             change.tables.clear()
         feeds = feeds or {name: source.feed(name) for name in FEEDS}
         files, new_rows = self._list_new_files(change, feeds)
-        if not new_rows:
+        missing = {name for name in feeds if SILVER_TARGETS[name] not in change.tables}  # empty feeds get empty tables
+        if not new_rows and not missing:
             return False
 
         def load(name: str) -> None:
@@ -80,7 +81,7 @@ class StoredWarehouse:
             return 0 if table is None else table.count()
 
         with ThreadPoolExecutor(len(SILVER_TARGETS)) as pool:  # the feeds' jobs share the executors
-            list(pool.map(load, new_rows))
+            list(pool.map(load, missing | new_rows.keys()))
             sizes = list(pool.map(count, SILVER_TARGETS.values()))
         counted = [(run, t, new_rows.get(name, 0), size) for (name, t), size in zip(SILVER_TARGETS.items(), sizes)]
         change.append(RUNS, self.spark.createDataFrame(counted, RUN_SCHEMA).coalesce(1))

@@ -112,6 +112,13 @@ def test_stopped_load_has_no_effect(spark, small, tmp_path, monkeypatch, stop_at
     assert {r.n for r in read(QUALITY_LOG).groupBy("expectation_id").agg(F.sum(F.col("passed") + F.col("failed")).alias("n")).collect()} == {6}
 
 
+def test_empty_feeds_give_empty_tables(spark, small, tmp_path):
+    stored, source = StoredWarehouse(spark, str(tmp_path), buckets=2), Warehouse(spark, small)
+    feeds = {name: source.feed(name).limit(0) for name in ("agents", "products", "premium")}
+    assert stored.load(source, "empty", feeds) and not stored.load(source, "again", feeds)
+    assert [stored.store.read(t).count() for t in ("dim_agents", "dim_products", "fact_premium_transactions", "agents_bronze")] == [0] * 4
+
+
 def test_malformed_records_are_kept_whole(spark, tmp_path):
     # Made-up lines, some of which have too few or too many fields.
     (tmp_path / "a.csv").write_text('x,y\n1,2\n 3,4,50 \n"quoted, comma",5\nlone\n,\n')
