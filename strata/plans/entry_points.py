@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.history import latest_per_key
 from strata.operators.quality import FLAG
-from strata.plans import audits, gold, governance, movements, reports
+from strata.plans import audits, cover, gold, governance, movements, reports
 from strata.plans.bronze import bronze_counts, bronze_output_columns
 from strata.plans.config import rules_per_target
 from strata.plans.feeds import FEEDS, RULE_TABLES, SNAPSHOT_FEEDS
@@ -444,3 +444,25 @@ def premium_movement_by_agent(spark: SparkSession, root: str) -> DataFrame:
     """New, lapsed, transferred and repriced premium per agent and snapshot."""
     w = _w(spark, root)
     return movements.premium_movement_by_agent(w.flagged("policies"), w.policies)
+
+
+def _in_force(w: Warehouse) -> DataFrame:
+    return movements.in_force(w.flagged("policies"), w.policies)
+
+
+def policy_period_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Policies in force per snapshot with customer, agent, region, payments and claims."""
+    w = _w(spark, root)
+    return cover.policy_period_mart(_in_force(w), w.agents, w.customers, w.premium, w.claims)
+
+
+def billing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, unfounded and wrong bills per month and policy."""
+    w = _w(spark, root)
+    return cover.billing_reconciliation(_in_force(w), w.flagged("premium", keep_lineage=True))
+
+
+def claims_outside_cover(spark: SparkSession, root: str) -> DataFrame:
+    """Claims for days on which their policy wasn't in force."""
+    w = _w(spark, root)
+    return cover.claims_outside_cover(_in_force(w), w.claims)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.operators.aggregate import money
 from strata.operators.history import END, START
 from strata.operators.quality import FLAG
+from strata.operators.temporal import in_version
 
 # Child table, its key column and the dimension the key refers to.
 LINKS = (
@@ -72,19 +73,26 @@ def claims_development(flagged_claims: DataFrame) -> DataFrame:
     )
 
 
+def in_force(flagged_policies: DataFrame, policies: DataFrame) -> DataFrame:
+    """The policies in force on each snapshot date, with the terms of the version valid then.
+
+    A policy is in force on a date if the date's snapshot lists it, in whatever
+    quality, and one of its versions is valid then.
+    """
+    listed = flagged_policies.where(F.col("snapshot_date").isNotNull()).select("policy_id", "snapshot_date").distinct()
+    versions = policies.drop("snapshot_date")
+    valid = in_version(F.col("snapshot_date"), F.col(START), F.col(END))
+    return listed.join(versions, "policy_id").where(valid).drop(START, END)
+
+
 def premium_movement_by_agent(flagged_policies: DataFrame, policies: DataFrame) -> DataFrame:
     """Opening and closing premium per agent and snapshot, and what lies between.
 
-    A policy is in force on a date if the date's snapshot lists it, in whatever
-    quality, and one of its versions is valid then. Each date is compared with
-    the one before: ``new_premium`` and ``lapsed`` are policies on one of the
+    Each date is compared with the one before: ``new_premium`` and ``lapsed`` are policies on one of the
     dates only, ``moved_in`` and ``moved_out`` those that changed the agent, at
     the old premium, and ``repriced`` is the change of premium of those on both.
     """
-    listed = flagged_policies.where(F.col("snapshot_date").isNotNull()).select("policy_id", "snapshot_date").distinct()
-    versions = policies.select("policy_id", "agent_id", "premium", START, END)
-    valid = (F.col("snapshot_date") >= F.col(START)) & (F.col(END).isNull() | (F.col("snapshot_date") < F.col(END)))
-    held = listed.join(versions, "policy_id").where(valid).select(
+    held = in_force(flagged_policies, policies).select(
         "policy_id", "snapshot_date", F.struct("agent_id", "premium").alias("terms")
     )
     # One row per snapshot: a small set, so one window over all of it is fine.
