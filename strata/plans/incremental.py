@@ -10,7 +10,7 @@ stops anywhere before its commit has no effect, and the next one starts over.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from strata.operators.history import rows_matching
 from strata.operators.quality import FLAG
-from strata.plans import silver
+from strata.plans import silver, totals
 from strata.plans.audits import rule_counts_by_file
 from strata.plans.bronze import to_bronze
 from strata.plans.config import (
@@ -56,12 +56,14 @@ class StoredWarehouse:
         self.spark, self.buckets = spark, buckets
         self.store = TableStore(spark, f"{root.rstrip('/')}/{env}")
 
-    def load(self, source: Warehouse, run: str, feeds: Mapping[str, DataFrame] | None = None, anew: bool = False) -> bool:
+    def load(self, source: Warehouse, run: str, feeds: Mapping[str, DataFrame] | None = None, anew: bool = False,
+             keep_totals: bool = False) -> bool:
         """Takes in new files of the feeds; False if there are none.
 
         ``feeds`` may narrow each feed to some of its files. ``run`` labels the
         load in the log of runs. With ``anew``, every table is rebuilt from all
-        files, and readers switch to the result at once.
+        files, and readers switch to the result at once. ``keep_totals`` begins
+        the stored premium totals; from then on every load keeps them up.
         """
         change = self.store.change()
         if anew:
@@ -72,16 +74,19 @@ class StoredWarehouse:
         if not new_rows and not missing:
             return False
 
-        def load(name: str) -> None:
+        def load(name: str) -> list:
             new = feeds[name].join(files.where(F.col("feed") == name).select(*FILE_KEY), [*FILE_KEY], "left_semi")
-            self._load_feed(change, source, name, self._without_malformed(change, name, new))
+            return self._load_feed(change, source, name, self._without_malformed(change, name, new))
 
         def count(target: str) -> int:
             table = change.read(target)
             return 0 if table is None else table.count()
 
         with ThreadPoolExecutor(len(SILVER_TARGETS)) as pool:  # the feeds' jobs share the executors
-            list(pool.map(load, missing | new_rows.keys()))
+            names = sorted(missing | new_rows.keys())
+            loaded = dict(zip(names, pool.map(load, names)))
+            if keep_totals or totals.REGION.name in self.store.tables():
+                list(pool.map(lambda total: self._update_total(change, total, loaded.get("premium", []), run), totals.TOTALS))
             sizes = list(pool.map(count, SILVER_TARGETS.values()))
         counted = [(run, t, new_rows.get(name, 0), size) for (name, t), size in zip(SILVER_TARGETS.items(), sizes)]
         change.append(RUNS, self.spark.createDataFrame(counted, RUN_SCHEMA).coalesce(1))
@@ -114,7 +119,8 @@ class StoredWarehouse:
         change.add(f"{name}_malformed", malformed, T.StructType([rows.schema["source_file"], rows.schema[RESCUED]]))
         return self.store.read_parts(fits, rows.drop(RESCUED).schema)
 
-    def _load_feed(self, change: Change, source: Warehouse, name: str, feed: DataFrame) -> None:
+    def _load_feed(self, change: Change, source: Warehouse, name: str, feed: DataFrame) -> list:
+        """Brings one feed's tables up to date; returns the parts with its new good rows."""
         rows = to_bronze(feed, FEEDS[name])
         bronze = self.store.read_parts(change.append(BRONZE_TABLES[name], rows), rows.schema)
         change.fold(BRONZE_TABLES[name])
@@ -126,7 +132,7 @@ class StoredWarehouse:
             clean = silver.clean_products(bronze, keep_lineage=True)
             change.merge("products_latest", clean, ["product_id"], [*FILE_KEY[::-1], *order], buckets=1)
             change.replace(target, silver.products_dimension(silver.clean_products(change.read(BRONZE_TABLES[name]))))
-            return
+            return []
 
         rules = source.rule_list(name)
         flagged = silver.flag_rows(silver.CLEANERS[name](bronze, keep_lineage=True), name, rules)
@@ -149,6 +155,17 @@ class StoredWarehouse:
         if name == "premium" and good:
             change.merge("premium_latest", self.store.read_parts(good, schema), entry.keys, FILE_KEY[::-1], self.buckets)
         change.fold(f"{name}_good", {FLAG: F.lit(False)} | split)
+        return good
+
+    def _update_total(self, change: Change, total: totals.Total, new: list, run: str) -> None:
+        """Adds what this change did to the premium facts and the total's dimension; a new total starts from all facts."""
+        fact = change.tables.get(SILVER_TARGETS["premium"])
+        if fact is None or total.dimension not in change.tables:
+            return
+        known = total.name in change.tables
+        rows = self.store.read_parts(new if known else fact["parts"], T.StructType.fromJson(fact["schema"]))
+        old = self.store.read(total.dimension, change.base) if known else None
+        totals.update(change, total, totals.summed_facts(rows, total), old, run)
 
     def _rebuild_touched(self, change: Change, target: str, keys, source: str, new: list, columns: T.StructType) -> None:
         """Replaces the history of the keys in the new rows; only their buckets are read and written."""
@@ -197,6 +214,16 @@ class StoredWarehouse:
         return copies
 
 
+def load_by_month(stored: StoredWarehouse, source: Warehouse, names: Sequence[str], keep_totals: bool = False) -> None:
+    """One load per calendar month in which files of the named feeds landed, in time order."""
+    month = F.trunc("file_mtime", "month")
+    landed: set[dt.date] = set()
+    for name in names:
+        landed |= {r.m for r in source.feed(name).select(month.alias("m")).distinct().collect()}
+    for m in sorted(landed):
+        stored.load(source, m.isoformat(), {name: source.feed(name).where(month == F.lit(m)) for name in names}, keep_totals=keep_totals)
+
+
 def silver_incremental_refresh(spark: SparkSession, root: str, warehouse: str | None = None, env: str = "dev") -> DataFrame:
     """Loads the feeds month by month as their files landed, each time on top of what is stored.
 
@@ -207,18 +234,29 @@ def silver_incremental_refresh(spark: SparkSession, root: str, warehouse: str |
     """
     source = Warehouse(spark, root)
     stored = StoredWarehouse(spark, warehouse or new_run_dir(spark, "warehouse"), env)
-    month = F.trunc("file_mtime", "month")
-    landed: set[dt.date] = set()
-    for name in FEEDS:
-        landed |= {r.m for r in source.feed(name).select(month.alias("m")).distinct().collect()}
-    for m in sorted(landed):
-        stored.load(source, m.isoformat(), {name: source.feed(name).where(month == F.lit(m)) for name in FEEDS})
+    load_by_month(stored, source, tuple(FEEDS))
     runs = stored.store.read(RUNS)
     if runs is None:
         return spark.createDataFrame([], "run_month date, table_name string, new_rows bigint, table_rows bigint")
     return runs.select(F.col("run").cast("date").alias("run_month"), "table_name", "new_rows", "table_rows")
 
 
+def region_premium_change_log(spark: SparkSession, root: str, warehouse: str | None = None, env: str = "dev") -> DataFrame:
+    """Loads the feeds month by month and logs every figure of the regional premium report that a load changed.
+
+    The report's totals are stored and changed by differences only. A figure
+    is NULL before it first appears and after it is gone. A later session that
+    names the same ``warehouse`` goes on from the stored totals.
+    """
+    source = Warehouse(spark, root)
+    stored = StoredWarehouse(spark, warehouse or new_run_dir(spark, "warehouse"), env)
+    load_by_month(stored, source, ("agents", "customers", "policies", "premium"), keep_totals=True)
+    log = stored.store.read(totals.CHANGES)
+    if log is None:
+        return spark.createDataFrame([], "run_month date, payment_date date, region string, previous_premium double, daily_premium double")
+    return log.select(F.col("run").cast("date").alias("run_month"), "payment_date", "region", "previous_premium", "daily_premium")
+
+
 def malformed_rows(stored: StoredWarehouse, source: Warehouse, name: str, landed: DataFrame) -> DataFrame:
     """Loads the landed files of one feed; the records in them that don't fit the header, whole, with their file.
 

@@ -144,7 +144,7 @@ class Change:
         schema = T.StructType.fromJson(self.tables[name]["schema"])
         files = 1 + sum(p["bytes"] for p in old) // FILE_BYTES
         merged = self.write(name, self.store.read_parts(old, schema).coalesce(files), by)
-        for other in self.tables.values():
+        for other in list(self.tables.values()):  # tables may be added meanwhile
             if paths & {p["path"] for p in other["parts"]}:
                 other["parts"] = [p for p in other["parts"] if p["path"] not in paths] + merged
         return sorted(paths)
