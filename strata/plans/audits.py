@@ -48,6 +48,20 @@ def snapshot_date_from_path(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return snapshot_files(feeds).select("feed", "source_file", "path_date", "rows")
 
 
+def repeated_files(feed: DataFrame) -> DataFrame:
+    """Landing files that hold nothing new: each of their rows equals a row of a file that landed earlier.
+
+    Rows are compared as delivered, NULL equal to NULL. Rows repeated within a
+    file are reduced to one before the window, which so holds each row at
+    most once per file.
+    """
+    row = [c for c in feed.columns if c not in ("source_file", "file_mtime")]
+    landed = feed.groupBy("source_file").agg(F.max("file_mtime").alias("__landed"))
+    rows = feed.select(*row, "source_file").distinct().join(landed, "source_file")
+    first = rows.withColumn("__first", F.min("__landed").over(Window.partitionBy(*row)))
+    return first.groupBy("source_file").agg(F.bool_and(F.col("__first") < F.col("__landed")).alias("__repeat")).where("__repeat").select("source_file")
+
+
 def late_arrival_report(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Snapshot files that landed after a file of a later drop date.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.aggregate import money
 from strata.operators.history import rows_matching
 from strata.operators.quality import FLAG
 from strata.plans import silver, totals
@@ -39,7 +40,7 @@ from strata.sources.tables import new_run_dir
 
 GOVERNED_SUFFIX = "_mask"
 FILE_KEY = ("source_file", "file_mtime")
-LEDGER, RUNS, QUALITY_LOG = "loaded_files", "load_runs", "quality_log"
+LEDGER, RUNS, QUALITY_LOG, WITHDRAWN = "loaded_files", "load_runs", "quality_log", "withdrawn_files"
 RUN_SCHEMA = "run string, table_name string, new_rows bigint, table_rows bigint"
 
 
@@ -67,7 +68,7 @@ class StoredWarehouse:
         """
         change = self.store.change()
         if anew:
-            change.tables.clear()
+            change.tables = {name: t for name, t in change.tables.items() if name == WITHDRAWN}
         feeds = feeds or {name: source.feed(name) for name in FEEDS}
         files, new_rows = self._list_new_files(change, feeds)
         missing = {name for name in feeds if SILVER_TARGETS[name] not in change.tables}  # empty feeds get empty tables
@@ -105,6 +106,9 @@ class StoredWarehouse:
         known = change.read(LEDGER)
         if known is not None:
             files = files.join(known, ["feed", *FILE_KEY], "left_anti")
+        withdrawn = change.read(WITHDRAWN)
+        if withdrawn is not None:
+            files = files.join(withdrawn.select(F.lit("premium").alias("feed"), "source_file"), ["feed", "source_file"], "left_anti")
         added = change.write(LEDGER, files.coalesce(1))
         change.add(LEDGER, added, files.schema)
         new = self.store.read_parts(added, files.schema)
@@ -192,6 +196,46 @@ class StoredWarehouse:
             names = rules.select("expectation_id", "table_name", "expectation_name")
             change.append(QUALITY_LOG, rule_counts_by_file(rows, names, texts).coalesce(1))
 
+    def withdraw_premium(self, source: Warehouse, files: DataFrame, run: str) -> DataFrame:
+        """Takes billing files back out, as if they had never landed; later loads skip them, rebuilds too.
+
+        ``files`` has one column, ``source_file``. Returns every file withdrawn so far with its rows, those of them
+        that were in the fact, and the paid premium these held. ``run`` labels the change in the log of totals.
+        """
+        change = self.store.change()
+        bronze, good = (change.read(name) for name in (BRONZE_TABLES["premium"], "premium_good"))
+        known = change.read(WITHDRAWN)
+        files = files.select("source_file").distinct()
+        if known is not None:
+            files = files.join(known, "source_file", "left_anti")
+        facts = good.join(files, "source_file", "left_semi")
+        paid = F.coalesce(money(F.sum(F.when(F.col("paid_flag"), F.col("premium_amount")))), F.lit(0.0)).alias("paid_premium")
+        held = facts.groupBy("source_file").agg(F.count("*").alias("fact_rows"), paid)
+        rows = bronze.join(files, "source_file", "left_semi").groupBy("source_file").agg(F.count("*").alias("rows"))
+        report = rows.join(held, "source_file", "left").na.fill(0, ["fact_rows", "paid_premium"]).coalesce(1)
+        added = self.store.read_parts(change.append(WITHDRAWN, report), report.schema)
+        if added.isEmpty():
+            return self.store.read(WITHDRAWN) if known is not None else added
+
+        gone = added.select("source_file")
+        for total in totals.TOTALS:
+            if total.name in change.tables:
+                totals.update(change, total, totals.summed_facts(facts, total, sign=-1), change.read(total.dimension), run)
+        for name in (BRONZE_TABLES["premium"], "premium_good", "premium_bad", "premium_unrouted", "premium_malformed", QUALITY_LOG):
+            change.remove(name, gone, F.col("source_file"))
+        self._restore_latest(change, gone, require_entry(source.registry_entries, SILVER_TARGETS["premium"]).keys)
+        change.commit()
+        return self.store.read(WITHDRAWN)
+
+    def _restore_latest(self, change: Change, gone: DataFrame, keys: Sequence[str]) -> None:
+        """Transactions whose latest row was withdrawn get the latest of their remaining rows."""
+        latest = change.read("premium_latest")
+        if latest is None:
+            return
+        lost = latest.join(gone, "source_file", "left_semi").select(*keys)
+        remaining = rows_matching(change.read("premium_good"), self.store.read_parts(change.write("premium_lost", lost), lost.schema), "left_semi")
+        change.remove("premium_latest", gone, F.col("source_file"))
+        change.merge("premium_latest", remaining, keys, FILE_KEY[::-1], self.buckets)
 
     def set_config(self, registry: DataFrame, rules: DataFrame) -> None:
         """Stores the typed registry and rule catalogue, rejecting a NULL in a required column."""
@@ -204,7 +248,7 @@ class StoredWarehouse:
     def promote(self) -> dict[str, str]:
         """Copies every silver target that changed to its governed table; the folder of each copy by name."""
         change, copies = self.store.change(), {}
-        for target in SILVER_TARGETS.values():
+        for target in filter(change.tables.__contains__, SILVER_TARGETS.values()):
             name, origin = f"{target}{GOVERNED_SUFFIX}", {"copy_of": sorted(p["path"] for p in change.parts(target))}
             if [p["values"] for p in change.parts(name)] != [origin]:
                 change.replace(name, change.read(target))

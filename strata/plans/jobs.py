@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import FLAG
-from strata.plans.audits import rule_counts_by_file
+from strata.plans.audits import repeated_files, rule_counts_by_file
 from strata.plans.bronze import bronze_counts
 from strata.plans.config import (
     ConfigError,
@@ -456,6 +456,27 @@ def full_refresh_rebuild(spark: SparkSession, root: str, env: str = "dev", wareh
     return _union([stored.store.read(t).agg(rows).select(F.lit(t).alias("table_name"), "rows") for t in SILVER_TARGETS.values()])
 
 
+def withdraw_repeated_files(
+    spark: SparkSession, root: str, env: str = "dev", warehouse: str | None = None, files: DataFrame | None = None
+) -> DataFrame:
+    """Take billing files back out of the stored warehouse, by default all that only repeat earlier ones.
+
+    One row per withdrawn file with the rows it had, those in the fact and
+    their paid premium. Without ``warehouse`` a fresh one is loaded first and
+    no published view is touched; with it, the gold views read the corrected
+    fact from then on.
+    """
+    layout = Layout(warehouse, env) if warehouse else run_layout(spark, "withdrawal", env)
+    source, stored = Warehouse(spark, root), StoredWarehouse(spark, layout.root, env)
+    today = dt.datetime.now(dt.timezone.utc).date().isoformat()
+    stored.load(source, today, {"premium": source.feed("premium")})
+    withdrawn = stored.withdraw_premium(source, files if files is not None else repeated_files(source.feed("premium")), today)
+    copies = stored.promote()
+    if warehouse and spark.catalog.databaseExists(layout.database("governed")):
+        register_tables(spark, layout, "governed", copies)
+    return withdrawn.select("source_file", "rows", "fact_rows", "paid_premium")
+
+
 # -- config ------------------------------------------------------------------
 def config_tables_load(spark: SparkSession, root: str, env: str = "dev", warehouse: str | None = None) -> DataFrame:
     """Store both config tables as the one copy of ``env`` and summarise rules per target."""
@@ -483,4 +504,5 @@ __all__ = [
     "publish_gold_views",
     "quality_metrics_log",
     "warehouse_daily_refresh",
+    "withdraw_repeated_files",
 ]

@@ -149,6 +149,29 @@ class Change:
                 other["parts"] = [p for p in other["parts"] if p["path"] not in paths] + merged
         return sorted(paths)
 
+    def remove(self, name: str, gone: DataFrame, key: Column) -> list[str]:
+        """Removes the rows whose ``key`` is among the values of ``gone``'s only column; returns the paths replaced.
+
+        Only parts that hold such rows are rewritten. Tables that share a
+        rewritten part share the new one too.
+        """
+        parts = self.parts(name)
+        if not parts:
+            return []
+        schema, value = T.StructType.fromJson(self.tables[name]["schema"]), gone.columns[0]
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+        keys = self.store.read_parts(parts, schema).select(key.alias(value), folder)
+        hit = [r.folder for r in keys.join(gone, value, "left_semi").select("folder").distinct().collect()]
+        replaced = {}
+        for part in parts:
+            if any(f.endswith(part["path"]) for f in hit):
+                rows = self.store.read_parts([part], schema).withColumn("__key", key)
+                kept = rows.join(gone.withColumnRenamed(value, "__key"), "__key", "left_anti").select(*schema.names)
+                replaced[part["path"]] = [new | {"values": part["values"]} for new in self.write(name, kept)]
+        for table in self.tables.values():
+            table["parts"] = [new for p in table["parts"] for new in replaced.get(p["path"], [p])]
+        return sorted(replaced)
+
     def commit(self) -> int:
         """Makes the change visible; raises :class:`StaleChange` if the store has moved on."""
         version = self.base + 1
