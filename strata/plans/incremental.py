@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,9 +41,16 @@ from strata.sources.tables import new_run_dir
 GOVERNED_SUFFIX = "_mask"
 FILE_KEY = ("source_file", "file_mtime")
 LEDGER, RUNS, QUALITY_LOG, WITHDRAWN = "loaded_files", "load_runs", "quality_log", "withdrawn_files"
+ERASED = "erased_customers"
 RUN_SCHEMA = "run string, table_name string, new_rows bigint, table_rows bigint"
 
 
+def customer_digest(customer_id: Column) -> Column:
+    """Digest of an id without case and outer white space of any kind; NULL for a blank id."""
+    bare = F.regexp_replace(F.lower(customer_id), r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$", "")
+    return F.when(bare != "", F.sha2(bare, 256))
+
+
 class StoredWarehouse:
     """Bronze and silver tables of one environment at a fixed address.
 
@@ -68,7 +75,7 @@ class StoredWarehouse:
         """
         change = self.store.change()
         if anew:
-            change.tables = {name: t for name, t in change.tables.items() if name == WITHDRAWN}
+            change.tables = {name: t for name, t in change.tables.items() if name in (WITHDRAWN, ERASED)}
         feeds = feeds or {name: source.feed(name) for name in FEEDS}
         files, new_rows = self._list_new_files(change, feeds)
         missing = {name for name in feeds if SILVER_TARGETS[name] not in change.tables}  # empty feeds get empty tables
@@ -77,6 +84,8 @@ class StoredWarehouse:
 
         def load(name: str) -> list:
             new = feeds[name].join(files.where(F.col("feed") == name).select(*FILE_KEY), [*FILE_KEY], "left_semi")
+            if name == "customers" and ERASED in change.tables:
+                new = new.withColumn("digest", customer_digest(F.col("customer_id"))).join(change.read(ERASED), "digest", "left_anti").drop("digest")
             return self._load_feed(change, source, name, self._without_malformed(change, name, new))
 
         def count(target: str) -> int:

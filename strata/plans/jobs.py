@@ -25,6 +25,7 @@ from strata.plans.config import (
     rules_per_target,
     typed_registry,
 )
+from strata.plans.erasure import erase, without_policy
 from strata.plans.feeds import BRONZE_TABLES, FEEDS, RULE_TABLES, SILVER_TARGETS
 from strata.plans import silver as silver_layer
 from strata.plans.incremental import GOVERNED_SUFFIX, StoredWarehouse
@@ -477,6 +478,24 @@ def withdraw_repeated_files(
     return withdrawn.select("source_file", "rows", "fact_rows", "paid_premium")
 
 
+def erase_customers(
+    spark: SparkSession, root: str, env: str = "dev", warehouse: str | None = None, customers: DataFrame | None = None
+) -> DataFrame:
+    """Erase customers from every stored customer table, by default those who never had a policy.
+
+    One row per table with its rows before and after. Without ``warehouse`` a
+    fresh one is loaded first.
+    """
+    layout = Layout(warehouse, env) if warehouse else run_layout(spark, "erasure", env)
+    source, stored = Warehouse(spark, root), StoredWarehouse(spark, layout.root, env)
+    stored.load(source, dt.datetime.now(dt.timezone.utc).date().isoformat(), {"customers": source.feed("customers")})
+    ids = customers if customers is not None else without_policy(source.feed("customers"), source.feed("policies"))
+    sizes = erase(stored, ids)
+    if warehouse and spark.catalog.databaseExists(layout.database("governed")):
+        register_tables(spark, layout, "governed", stored.promote())
+    return spark.createDataFrame([(n, *s) for n, s in sizes.items()], "table_name string, rows_before bigint, rows_after bigint")
+
+
 # -- config ------------------------------------------------------------------
 def config_tables_load(spark: SparkSession, root: str, env: str = "dev", warehouse: str | None = None) -> DataFrame:
     """Store both config tables as the one copy of ``env`` and summarise rules per target."""
@@ -497,6 +516,7 @@ __all__ = [
     "bronze_feeds_load",
     "compact_premium_fact",
     "config_tables_load",
+    "erase_customers",
     "full_refresh_rebuild",
     "gold_access_audit",
     "metadata_driven_load",

@@ -40,6 +40,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.written: set[str] = set()  # folders of parts that this object wrote
 
     def version(self) -> int:
         """Number of the latest commit, 0 if there is none."""
@@ -74,6 +75,11 @@ class Change:
 
     def write(self, name: str, rows: DataFrame, by: Mapping[str, Column] | None = None) -> list[Part]:
         """Writes rows as new parts, one per combination of the ``by`` values; no table holds them yet."""
+        parts = self._write(name, rows, by)
+        self.store.written.update(p["path"] for p in parts)
+        return parts
+
+    def _write(self, name: str, rows: DataFrame, by: Mapping[str, Column] | None) -> list[Part]:
         spark, folder = self.store.spark, f"data/{name}/{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
         if not by:
