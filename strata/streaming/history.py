@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.history import rows_matching, scd2_history
+from strata.operators.history import renewed_history, scd2_history
 from strata.sources import fs
 from strata.streaming.ingest import CATCH_UP, Trigger
 
@@ -81,15 +81,12 @@ class IncrementalHistory:
         buckets = sorted(int(n.split("=")[1]) for n in names if n.startswith("__bucket="))
         if not buckets:  # no good rows: the last committed dimension stays
             return
-        reader = spark.read.schema(batch.schema)
-        touched = reader.parquet(f"{good_root}/batch={batch_id}").select(*self.keys).distinct()
-        good = reader.parquet(f"{good_root}/batch=*/__bucket={{{','.join(map(str, buckets))}}}")
-        rebuilt = scd2_history(rows_matching(good, touched, "left_semi"), self.keys, self.sequence_by)
+        good = spark.read.schema(batch.schema).parquet(f"{good_root}/batch=*/__bucket={{{','.join(map(str, buckets))}}}")
+        good = good.withColumn("__new", F.col("_metadata.file_path").contains(f"/batch={batch_id}/"))
         manifest = _manifest(spark, self.root, before=batch_id)
-        previous = _read_buckets(spark, self.root, {b: v for b, v in manifest.items() if b in set(buckets)}, rebuilt.schema)
-        if previous is not None:
-            rebuilt = rows_matching(previous, touched, "left_anti").unionByName(rebuilt)
-        self._write(rebuilt, f"{self.root}/dim/v={batch_id}")
+        schema = scd2_history(good, self.keys, self.sequence_by, touched="__new").schema
+        previous = _read_buckets(spark, self.root, {b: v for b, v in manifest.items() if b in set(buckets)}, schema)
+        self._write(renewed_history(good, self.keys, self.sequence_by, "__new", previous), f"{self.root}/dim/v={batch_id}")
         written = set(fs.list_names(spark, f"{self.root}/dim/v={batch_id}"))
         for b in buckets:
             if f"__bucket={b}" in written:  # missing if none of its rows has a date

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.history import current_rows, latest_per_key, scd2_history
+from strata.operators.history import current_rows, latest_per_key, renewed_history, scd2_history
 
 
 def D(day):
@@ -85,3 +85,17 @@ def test_latest_per_key(spark):
     )
     got = {r.k: r.v for r in latest_per_key(df, ["k"], ["m", "f"]).collect()}
     assert got == {"t1": "y", "t2": "z"}
+
+
+def test_renewed_history_rebuilds_touched_keys_in_one_shuffle(spark):
+    schema = "k string, d date, v string, new boolean"
+    day = lambda n: dt.date(2024, 1, n)
+    known = [("a", day(1), "A"), ("a", day(3), "A"), ("b", day(1), "B"), (None, day(1), "N"), ("c", day(1), "C")]
+    fresh = [("a", day(2), "late"), (None, day(2), "M"), ("c", None, "no date")]
+    observed = spark.createDataFrame([(*r, False) for r in known] + [(*r, True) for r in fresh], schema)
+    previous = scd2_history(spark.createDataFrame(known, "k string, d date, v string"), ["k"], "d")
+    got = renewed_history(observed, ["k"], "d", "new", previous)
+    want = scd2_history(observed.drop("new"), ["k"], "d")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    plan = renewed_history(observed, ["k"], "d", "new", None)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
