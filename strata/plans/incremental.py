@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.aggregate import money
-from strata.operators.history import rows_matching
+from strata.operators.history import renewed_history, rows_matching
 from strata.operators.quality import FLAG
 from strata.plans import silver, totals
 from strata.plans.audits import rule_counts_by_file
@@ -177,7 +177,9 @@ class StoredWarehouse:
             return
         known = total.name in change.tables
         rows = self.store.read_parts(new if known else fact["parts"], T.StructType.fromJson(fact["schema"]))
-        old = self.store.read(total.dimension, change.base) if known else None
+        before = self.store.tables(change.base).get(total.dimension)
+        corrected = known and before != change.tables[total.dimension]
+        old = self.store.rows_of(before) if corrected else None
         totals.update(change, total, totals.summed_facts(rows, total), old, run)
 
     def _rebuild_touched(self, change: Change, target: str, keys, source: str, new: list, columns: T.StructType) -> None:
@@ -187,13 +189,13 @@ class StoredWarehouse:
             if target not in change.tables:
                 change.add(target, [], silver.history(self.store.read_parts([], columns), keys).schema)
             return
-        touched = self.store.read_parts(new, columns).select(*keys).distinct()
-        good = self.store.read_parts([p for p in change.parts(source) if p["values"][BUCKET] in buckets], columns)
-        rebuilt = silver.history(rows_matching(good, touched, "left_semi"), keys)
+        known = [p for p in change.parts(source) if p["values"][BUCKET] in buckets and p not in new]
+        observed = self.store.read_parts(new, columns).withColumn("__new", F.lit(True))
+        if known:
+            observed = observed.unionByName(self.store.read_parts(known, columns).withColumn("__new", F.lit(False)))
         old = [p for p in change.parts(target) if p["values"][BUCKET] in buckets]
-        if old:
-            previous = self.store.read_parts(old, rebuilt.schema)
-            rebuilt = rows_matching(previous, touched, "left_anti").unionByName(rebuilt)
+        previous = self.store.read_parts(old, T.StructType.fromJson(change.tables[target]["schema"])) if old else None
+        rebuilt = renewed_history(observed, keys, silver.SEQUENCE_BY, "__new", previous)
         parts = change.write(target, rebuilt, {BUCKET: bucket_of(keys, self.buckets)})
         change.add(target, parts, rebuilt.schema, instead_of=lambda p: p["values"][BUCKET] in buckets)
 
@@ -229,7 +231,7 @@ class StoredWarehouse:
         gone = added.select("source_file")
         for total in totals.TOTALS:
             if total.name in change.tables:
-                totals.update(change, total, totals.summed_facts(facts, total, sign=-1), change.read(total.dimension), run)
+                totals.update(change, total, totals.summed_facts(facts, total, sign=-1), None, run)
         for name in (BRONZE_TABLES["premium"], "premium_good", "premium_bad", "premium_unrouted", "premium_malformed", QUALITY_LOG):
             change.remove(name, gone, F.col("source_file"))
         self._restore_latest(change, gone, require_entry(source.registry_entries, SILVER_TARGETS["premium"]).keys)

@@ -77,21 +77,19 @@ def summed_facts(facts: DataFrame, total: Total, sign: int = 1) -> DataFrame:
 def update(change: Change, total: Total, facts: DataFrame, old_versions: DataFrame | None, run: str) -> None:
     """Brings a total up to date with new facts (from :func:`summed_facts`) and the dimension's new versions.
 
-    ``old_versions`` is the dimension as the total last saw it, None if the total is new.
+    ``old_versions`` is the dimension as the total last saw it, None if the total is new or the dimension is the same.
     """
     store, by_key = change.store, {BUCKET: bucket_of([total.key], total.buckets)}
     columns = [total.key, total.attribute, START, END]
     versions = change.read(total.dimension).select(*columns)
-    changed = versions.withColumn("sign", F.lit(1))
-    if old_versions is not None:
-        changed = changed.unionByName(old_versions.select(*columns).withColumn("sign", F.lit(-1)))
-    changed = changed.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-
     facts_table, schema = f"{total.name}_facts", facts.schema
     earlier = change.parts(facts_table)
     new = change.write(facts_table, facts, by_key)
-    signed = _placed(store.read_parts(new, schema), versions.withColumn("sign", F.lit(1)), total)
-    if earlier:
+    came = versions.withColumn("sign", F.lit(1))
+    signed = _placed(store.read_parts(new, schema), came, total)
+    if earlier and old_versions is not None:
+        both = came.unionByName(old_versions.select(*columns).withColumn("sign", F.lit(-1)))
+        changed = both.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
         moved = change.write(f"{total.name}_versions", changed, by_key)
         touched = {p["values"][BUCKET] for p in moved}
         known = store.read_parts([p for p in earlier if p["values"][BUCKET] in touched], schema)

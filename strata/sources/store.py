@@ -53,8 +53,16 @@ class TableStore:
 
     def read(self, name: str, version: int | None = None) -> DataFrame | None:
         """A table at a version; None if it doesn't exist there."""
-        table = self.tables(version).get(name)
-        return None if table is None else self.read_parts(table["parts"], T.StructType.fromJson(table["schema"]))
+        return self.rows_of(self.tables(version).get(name))
+
+    def rows_of(self, table: dict | None) -> DataFrame | None:
+        """Rows of an entry of :meth:`tables`; a merged table has one row per key."""
+        if table is None:
+            return None
+        rows = self.read_parts(table["parts"], T.StructType.fromJson(table["schema"]))
+        buckets = [p["values"].get(BUCKET) for p in table["parts"]]
+        overlap = len(set(buckets)) < len(buckets)
+        return latest_per_key(rows, **table["latest"]) if overlap and "latest" in table else rows
 
     def read_parts(self, parts: Sequence[Part], schema: T.StructType) -> DataFrame:
         if not parts:
@@ -100,7 +108,7 @@ class Change:
     def add(self, name: str, parts: Sequence[Part], schema: T.StructType, instead_of: Callable[[Part], bool] | None = None) -> None:
         """Adds parts to a table, in place of those that ``instead_of`` selects. Tables may share parts."""
         kept = [p for p in self.parts(name) if not (instead_of and instead_of(p))]
-        self.tables[name] = {"schema": schema.jsonValue(), "parts": kept + list(parts)}
+        self.tables[name] = self.tables.get(name, {}) | {"schema": schema.jsonValue(), "parts": kept + list(parts)}
 
     def append(self, name: str, rows: DataFrame) -> list[Part]:
         parts = self.write(name, rows)
@@ -116,21 +124,20 @@ class Change:
 
     def read(self, name: str) -> DataFrame | None:
         """A table as it will be after the commit."""
-        table = self.tables.get(name)
-        return None if table is None else self.store.read_parts(table["parts"], T.StructType.fromJson(table["schema"]))
+        return self.store.rows_of(self.tables.get(name))
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: int = 16) -> None:
         """Keeps one row per key: the one with the greatest ``order`` values among the table's and the new ones.
 
-        Rows that come late but are older change nothing. Only the hash buckets
-        of the new rows' keys are read and rewritten.
+        Rows that come late but are older change nothing. The new rows become
+        parts of their own, which readers merge with the earlier ones, and
+        :meth:`fold` merges them for good. So a change costs what its rows cost,
+        however large the table is.
         """
         by = {BUCKET: bucket_of(keys, buckets)}
-        new = self.write(f"{name}_new", latest_per_key(rows, keys, order), by)
-        touched = {p["values"][BUCKET] for p in new}
-        old = [p for p in self.parts(name) if p["values"][BUCKET] in touched]
-        merged = self.write(name, latest_per_key(self.store.read_parts(old + new, rows.schema), keys, order), by) if old else new
-        self.add(name, merged, rows.schema, instead_of=lambda p: p["values"][BUCKET] in touched)
+        self.add(name, self.write(name, latest_per_key(rows, keys, order), by), rows.schema)
+        self.tables[name]["latest"] = {"keys": list(keys), "order": list(order)}
+        self.fold(name, by)
 
     def fold(self, name: str, by: Mapping[str, Column] | None = None, fan_in: int = 8) -> list[str]:
         """Merges parts of similar size once ``fan_in`` of them have gathered; returns the paths merged.
@@ -149,7 +156,11 @@ class Change:
         paths = {p["path"] for p in old}
         schema = T.StructType.fromJson(self.tables[name]["schema"])
         files = 1 + sum(p["bytes"] for p in old) // FILE_BYTES
-        merged = self.write(name, self.store.read_parts(old, schema).coalesce(files), by)
+        if "latest" in self.tables[name]:
+            rows = self.store.rows_of(self.tables[name] | {"parts": old})
+        else:
+            rows = self.store.read_parts(old, schema).coalesce(files)
+        merged = self.write(name, rows, by)
         for other in list(self.tables.values()):  # tables may be added meanwhile
             if paths & {p["path"] for p in other["parts"]}:
                 other["parts"] = [p for p in other["parts"] if p["path"] not in paths] + merged

@@ -53,6 +53,19 @@ def test_merge_keeps_latest_and_rewrites_touched_buckets(spark, tmp_path):
     assert got[1] == (6, "new") and got[2] == (5, "old") and got[None] == (1, "no key") and len(got) == 41
 
 
+def test_merge_leaves_earlier_parts_until_it_folds_them(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for day in range(9):
+        change = store.change()
+        before = {p["path"] for p in change.parts("t")}
+        change.merge("t", spark.range(day, day + 2).selectExpr("id as k", f"{day} as day").coalesce(1), ["k"], ["day"], buckets=1)
+        after = {p["path"] for p in change.parts("t")}
+        assert before <= after or len(after) == 1
+        change.commit()
+    assert len(after) < 9
+    assert sorted((r.k, r.day) for r in store.read("t").collect()) == [(k, min(k, 8)) for k in range(10)]
+
+
 def test_folding_bounds_parts(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for k in range(30):
