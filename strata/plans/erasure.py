@@ -11,7 +11,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.incremental import ERASED, GOVERNED_SUFFIX, StoredWarehouse, customer_digest
+from strata.plans.incremental import ERASED, GOVERNED_SUFFIX, SEEN_SUFFIX, StoredWarehouse, customer_digest
 from strata.sources import fs
 
 MASKED = f"dim_customers{GOVERNED_SUFFIX}"
@@ -54,7 +54,7 @@ def erase(stored: StoredWarehouse, customers: DataFrame) -> dict[str, tuple[int,
         ids = ids.join(known, "digest", "left_anti")
     gone = store.read_parts(change.append(ERASED, ids), ids.schema)
     key: Column = customer_digest(F.col("customer_id"))
-    for name in TABLES:
+    for name in (f"dim_customers{SEEN_SUFFIX}", *TABLES):  # the first has all columns of the parts that it shares
         change.remove(name, gone, key)
     change.commit()
     stored.promote()

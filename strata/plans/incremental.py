@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.aggregate import money
-from strata.operators.history import renewed_history, rows_matching
+from strata.operators.history import SEEN, extended_history, tasks_for
 from strata.operators.quality import FLAG
 from strata.plans import silver, totals
 from strata.plans.audits import rule_counts_by_file
@@ -39,6 +39,7 @@ from strata.sources.store import BUCKET, Change, TableStore, bucket_of
 from strata.sources.tables import new_run_dir
 
 GOVERNED_SUFFIX = "_mask"
+SEEN_SUFFIX = "_seen"
 FILE_KEY = ("source_file", "file_mtime")
 LEDGER, RUNS, QUALITY_LOG, WITHDRAWN = "loaded_files", "load_runs", "quality_log", "withdrawn_files"
 ERASED = "erased_customers"
@@ -151,8 +152,7 @@ class StoredWarehouse:
         flagged = silver.flag_rows(silver.CLEANERS[name](bronze, keep_lineage=True), name, rules)
         history = name in SNAPSHOT_FEEDS
         entry = require_entry(source.registry_entries, target, mode=2 if history else None)
-        split = {BUCKET: bucket_of(entry.keys, self.buckets)} if history else {}
-        parts = change.write(f"{name}_checked", flagged, {FLAG: F.col(FLAG)} | split)
+        parts = change.write(f"{name}_checked", flagged, {FLAG: F.col(FLAG)}, shuffle=False)
         schema = flagged.drop(FLAG).schema
         good = [p for p in parts if p["values"][FLAG] == "false"]
         change.add(f"{name}_good", good, schema)
@@ -162,12 +162,12 @@ class StoredWarehouse:
 
         columns = T.StructType([schema[c] for c in silver.CLEAN_COLUMNS[name]])
         if history:
-            self._rebuild_touched(change, target, entry.keys, f"{name}_good", good, columns)
+            self._extend_history(change, target, entry.keys, f"{name}_good", good, columns)
         else:
             change.add(target, good, columns)  # the fact is the good rows without their lineage
-        if name == "premium" and good:
-            change.merge("premium_latest", self.store.read_parts(good, schema), entry.keys, FILE_KEY[::-1], self.buckets)
-        change.fold(f"{name}_good", {FLAG: F.lit(False)} | split)
+        change.fold(f"{name}_good")
+        if name == "premium":
+            change.share_latest("premium_latest", "premium_good", entry.keys, FILE_KEY[::-1])
         return good
 
     def _update_total(self, change: Change, total: totals.Total, new: list, run: str) -> None:
@@ -182,22 +182,24 @@ class StoredWarehouse:
         old = self.store.rows_of(before) if corrected else None
         totals.update(change, total, totals.summed_facts(rows, total), old, run)
 
-    def _rebuild_touched(self, change: Change, target: str, keys, source: str, new: list, columns: T.StructType) -> None:
-        """Replaces the history of the keys in the new rows; only their buckets are read and written."""
-        buckets = {p["values"][BUCKET] for p in new}
-        if not new:
-            if target not in change.tables:
-                change.add(target, [], silver.history(self.store.read_parts([], columns), keys).schema)
-            return
-        known = [p for p in change.parts(source) if p["values"][BUCKET] in buckets and p not in new]
-        observed = self.store.read_parts(new, columns).withColumn("__new", F.lit(True))
-        if known:
-            observed = observed.unionByName(self.store.read_parts(known, columns).withColumn("__new", F.lit(False)))
-        old = [p for p in change.parts(target) if p["values"][BUCKET] in buckets]
-        previous = self.store.read_parts(old, T.StructType.fromJson(change.tables[target]["schema"])) if old else None
-        rebuilt = renewed_history(observed, keys, silver.SEQUENCE_BY, "__new", previous)
-        parts = change.write(target, rebuilt, {BUCKET: bucket_of(keys, self.buckets)})
-        change.add(target, parts, rebuilt.schema, instead_of=lambda p: p["values"][BUCKET] in buckets)
+    def _extend_history(self, change: Change, target: str, keys, source: str, new: list, columns: T.StructType) -> None:
+        """Brings the history of the keys in the new rows up to date; only their buckets are read and written.
+
+        ``<target>_seen`` shares the target's parts and also has the days on which each version was seen.
+        """
+        held = f"{target}{SEEN_SUFFIX}"
+        if change.parts(target) and held not in change.tables:  # stored without these days: start from all good rows
+            new = change.parts(source)
+            change.add(target, [], columns, instead_of=lambda p: True)
+        rows, bucket = self.store.read_parts(new, columns), bucket_of(keys, self.buckets)
+        buckets = {str(r.b) for r in rows.select(bucket.alias("b")).distinct().collect()} if new else set()
+        old = [p for p in change.parts(held) if p["values"][BUCKET] in buckets]
+        previous = self.store.read_parts(old, T.StructType.fromJson(change.tables[held]["schema"])) if old else None
+        tasks = tasks_for(sum(p["bytes"] for p in [*new, *old]), self.buckets)
+        extended = extended_history(rows, keys, silver.SEQUENCE_BY, previous, tasks)
+        parts = change.write(target, extended, {BUCKET: bucket}, shuffle=False) if buckets else []
+        for name, schema in ((target, extended.drop(SEEN).schema), (held, extended.schema)):
+            change.add(name, parts, schema, instead_of=lambda p: p["values"][BUCKET] in buckets)
 
     def _log_rules(self, change: Change, source: Warehouse, name: str, rows: DataFrame) -> None:
         """Counts per file and rule how many of the new rows pass and fail."""
@@ -234,20 +236,11 @@ class StoredWarehouse:
                 totals.update(change, total, totals.summed_facts(facts, total, sign=-1), None, run)
         for name in (BRONZE_TABLES["premium"], "premium_good", "premium_bad", "premium_unrouted", "premium_malformed", QUALITY_LOG):
             change.remove(name, gone, F.col("source_file"))
-        self._restore_latest(change, gone, require_entry(source.registry_entries, SILVER_TARGETS["premium"]).keys)
+        keys = require_entry(source.registry_entries, SILVER_TARGETS["premium"]).keys
+        change.share_latest("premium_latest", "premium_good", keys, FILE_KEY[::-1])
         change.commit()
         return self.store.read(WITHDRAWN)
 
-    def _restore_latest(self, change: Change, gone: DataFrame, keys: Sequence[str]) -> None:
-        """Transactions whose latest row was withdrawn get the latest of their remaining rows."""
-        latest = change.read("premium_latest")
-        if latest is None:
-            return
-        lost = latest.join(gone, "source_file", "left_semi").select(*keys)
-        remaining = rows_matching(change.read("premium_good"), self.store.read_parts(change.write("premium_lost", lost), lost.schema), "left_semi")
-        change.remove("premium_latest", gone, F.col("source_file"))
-        change.merge("premium_latest", remaining, keys, FILE_KEY[::-1], self.buckets)
-
     def set_config(self, registry: DataFrame, rules: DataFrame) -> None:
         """Stores the typed registry and rule catalogue, rejecting a NULL in a required column."""
         change = self.store.change()

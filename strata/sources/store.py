@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.history import latest_per_key
+from strata.operators.history import hash_of, latest_per_key
 from strata.sources import fs
 
 #: Partition folders of tables that are split by a hash of their keys.
@@ -62,7 +62,7 @@ class TableStore:
         rows = self.read_parts(table["parts"], T.StructType.fromJson(table["schema"]))
         buckets = [p["values"].get(BUCKET) for p in table["parts"]]
         overlap = len(set(buckets)) < len(buckets)
-        return latest_per_key(rows, **table["latest"]) if overlap and "latest" in table else rows
+        return latest_per_key(rows, **table["latest"]) if "latest" in table and (overlap or table.get("repeats")) else rows
 
     def read_parts(self, parts: Sequence[Part], schema: T.StructType) -> DataFrame:
         if not parts:
@@ -81,19 +81,24 @@ class Change:
         self.base = store.version()
         self.tables = copy.deepcopy(store.tables(self.base))
 
-    def write(self, name: str, rows: DataFrame, by: Mapping[str, Column] | None = None) -> list[Part]:
-        """Writes rows as new parts, one per combination of the ``by`` values; no table holds them yet."""
-        parts = self._write(name, rows, by)
+    def write(self, name: str, rows: DataFrame, by: Mapping[str, Column] | None = None, shuffle: bool = True) -> list[Part]:
+        """Writes rows as new parts, one per combination of the ``by`` values; no table holds them yet.
+
+        Without ``shuffle``, every task writes files for the values it has: right
+        for few values, or rows that are dealt out by them already.
+        """
+        parts = self._write(name, rows, by, shuffle)
         self.store.written.update(p["path"] for p in parts)
         return parts
 
-    def _write(self, name: str, rows: DataFrame, by: Mapping[str, Column] | None) -> list[Part]:
+    def _write(self, name: str, rows: DataFrame, by: Mapping[str, Column] | None, shuffle: bool) -> list[Part]:
         spark, folder = self.store.spark, f"data/{name}/{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
         if not by:
             rows.write.parquet(path)
             return [{"path": folder, "bytes": fs.size_of(spark, path), "values": {}}]
-        rows.withColumns(dict(by)).hint("rebalance", *by).write.partitionBy(*by).parquet(path)
+        rows = rows.withColumns(dict(by))
+        (rows.hint("rebalance", *by) if shuffle else rows).write.partitionBy(*by).parquet(path)
         found = [(folder, {})]
         for column in by:
             start = f"{column}="
@@ -139,6 +144,16 @@ class Change:
         self.tables[name]["latest"] = {"keys": list(keys), "order": list(order)}
         self.fold(name, by)
 
+    def share_latest(self, name: str, source: str, keys: Sequence[str], order: Sequence[str]) -> None:
+        """Makes a table of the latest row per key of ``source``, as :meth:`merge` would, without writing rows.
+
+        It shares all parts of ``source``, and readers pick the rows. So rows
+        removed from ``source`` give way to the latest of those that remain.
+        """
+        if source in self.tables:
+            latest = {"keys": list(keys), "order": list(order)}
+            self.tables[name] = copy.deepcopy(self.tables[source]) | {"latest": latest, "repeats": True}
+
     def fold(self, name: str, by: Mapping[str, Column] | None = None, fan_in: int = 8) -> list[str]:
         """Merges parts of similar size once ``fan_in`` of them have gathered; returns the paths merged.
 
@@ -201,4 +216,4 @@ class Change:
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     """Hash bucket of a row by its keys."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    return hash_of(keys, buckets)

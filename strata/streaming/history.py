@@ -1,22 +1,21 @@
 """Incremental type-2 history from a stream of snapshot files.
 
-History alone is too little state for late data: A on days 1 and 3 is one
-version, yet a late B on day 2 must split it in three. Each micro-batch
-therefore
-
-1. appends its good rows to a good-records table, in a folder named by batch
-   id and partitioned by a hash bucket of the key (a replay rewrites the same
-   folder, so it is harmless);
-2. rebuilds the history of only the keys the batch touched, from all their
-   good records; only the folders of touched buckets are read;
-3. rewrites only the buckets holding touched keys: the previous rows of those
-   buckets without the touched keys (left-anti) plus the rebuilt keys, into
+Start and end of a version are too little state for late data: A on days 1 and
+3 is one version, yet a late B on day 2 must split it in three. So every
+version keeps the days on which it was seen. Each micro-batch
+
+1. stores its good rows in a good-records table, in a folder named by batch id
+   (a replay rewrites the same folder, so it is harmless);
+2. extends the history of only the keys the batch touched, from their versions
+   and the new rows; earlier good records aren't read again;
+3. rewrites only the buckets holding touched keys, into
    ``dim/v=<batch id>/__bucket=<b>``;
 4. commits by writing a marker that holds the bucket-to-version manifest.
 
 No batch overwrites its input: the previous manifest is the latest commit
-before the batch, and a replayed batch rewrites only its own folders. The
-rewrite per batch is proportional to the touched buckets, not the dimension.
+before the batch, and a replayed batch rewrites only its own folders. What a
+batch reads, shuffles and writes is proportional to its rows and the touched
+buckets.
 """
 
 from __future__ import annotations
@@ -26,10 +25,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.history import renewed_history, scd2_history
+from strata.operators.history import SEEN, extended_history, hash_of, tasks_for
 from strata.sources import fs
 from strata.streaming.ingest import CATCH_UP, Trigger
 
@@ -48,17 +46,14 @@ def _manifest(spark: SparkSession, root: str, before: int | None = None) -> dict
     return {int(k): int(v) for k, v in json.loads(fs.read_text(spark, f"{root}/_commits/{ids[-1]}")).items()}
 
 
-def _read_buckets(spark: SparkSession, root: str, manifest: dict[int, int], schema: T.StructType | None = None):
-    paths = [f"{root}/dim/v={v}/__bucket={b}" for b, v in sorted(manifest.items())]
-    if not paths:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
+def _paths(root: str, manifest: dict[int, int]) -> list[str]:
+    return [f"{root}/dim/v={v}/__bucket={b}" for b, v in sorted(manifest.items())]
 
 
 def current_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The latest committed dimension (optionally the latest before a batch)."""
-    return _read_buckets(spark, root, _manifest(spark, root, before))
+    paths = _paths(root, _manifest(spark, root, before))
+    return spark.read.parquet(*paths).drop(SEEN) if paths else None
 
 
 class IncrementalHistory:
@@ -70,36 +65,28 @@ class IncrementalHistory:
         self.sequence_by = sequence_by
         self.buckets = buckets
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        good_root = f"{self.root}/good"
-        self._write(batch, f"{good_root}/batch={batch_id}")
-        names = fs.list_names(spark, f"{good_root}/batch={batch_id}")
-        buckets = sorted(int(n.split("=")[1]) for n in names if n.startswith("__bucket="))
-        if not buckets:  # no good rows: the last committed dimension stays
+        spark, good = batch.sparkSession, f"{self.root}/good"
+        batch.write.mode("overwrite").parquet(f"{good}/batch={batch_id}")
+        new = spark.read.schema(batch.schema).parquet(f"{good}/batch={batch_id}")
+        manifest, size = _manifest(spark, self.root, before=batch_id), fs.size_of(spark, f"{good}/batch={batch_id}")
+        if manifest and SEEN not in spark.read.parquet(_paths(self.root, manifest)[0]).columns:
+            # The dimension was stored without the days on which versions were seen: start from all good records.
+            new = spark.read.schema(batch.schema).option("recursiveFileLookup", "true").parquet(good)
+            manifest, size = {}, fs.size_of(spark, good)
+        bucket = hash_of(self.keys, self.buckets)
+        buckets = {r.b for r in new.where(F.col(self.sequence_by).isNotNull()).select(bucket.alias("b")).distinct().collect()}
+        if not buckets:  # no dated good rows: the last committed dimension stays
             return
-        good = spark.read.schema(batch.schema).parquet(f"{good_root}/batch=*/__bucket={{{','.join(map(str, buckets))}}}")
-        good = good.withColumn("__new", F.col("_metadata.file_path").contains(f"/batch={batch_id}/"))
-        manifest = _manifest(spark, self.root, before=batch_id)
-        schema = scd2_history(good, self.keys, self.sequence_by, touched="__new").schema
-        previous = _read_buckets(spark, self.root, {b: v for b, v in manifest.items() if b in set(buckets)}, schema)
-        self._write(renewed_history(good, self.keys, self.sequence_by, "__new", previous), f"{self.root}/dim/v={batch_id}")
-        written = set(fs.list_names(spark, f"{self.root}/dim/v={batch_id}"))
-        for b in buckets:
-            if f"__bucket={b}" in written:  # missing if none of its rows has a date
-                manifest[b] = batch_id
+        paths = _paths(self.root, {b: v for b, v in manifest.items() if b in buckets})
+        size += sum(fs.size_of(spark, p) for p in paths)
+        extended = extended_history(new, self.keys, self.sequence_by, spark.read.parquet(*paths) if paths else None, tasks_for(size, self.buckets))
+        extended.withColumn("__bucket", bucket).write.mode("overwrite").partitionBy("__bucket").parquet(f"{self.root}/dim/v={batch_id}")
+        manifest |= dict.fromkeys(buckets, batch_id)
         marker = f"{self.root}/_commits/{batch_id}"
         if not fs.exists(spark, marker):
             fs.write_text(spark, marker, json.dumps({str(k): v for k, v in sorted(manifest.items())}))
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        """One folder per bucket; small buckets get one file, large ones several tasks."""
-        by_bucket = rows.withColumn("__bucket", self._bucket()).hint("rebalance", "__bucket")
-        by_bucket.write.mode("overwrite").partitionBy("__bucket").parquet(path)
-
 
 def history_stream(good_rows: DataFrame, root: str, keys: Sequence[str], sequence_by: str, checkpoint: str,
                    trigger: Trigger = CATCH_UP, buckets: int = BUCKETS) -> StreamingQuery:

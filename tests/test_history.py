@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.history import current_rows, latest_per_key, renewed_history, scd2_history
+from strata.operators.history import SEEN, current_rows, extended_history, latest_per_key, renewed_history, scd2_history
 
 
 def D(day):
@@ -99,3 +99,23 @@ def test_renewed_history_rebuilds_touched_keys_in_one_shuffle(spark):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
     plan = renewed_history(observed, ["k"], "d", "new", None)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_extended_history_equals_a_rebuild_from_all_observations(spark):
+    """Batches in, before, between and on known days; the versions alone stand for what was seen before."""
+    batches = [
+        [("a", D(3), "A"), ("a", D(9), "A"), (None, D(3), "N"), ("b", D(3), "B"), ("b", D(5), "C")],
+        [("a", D(12), "A"), ("b", D(7), "C"), (None, D(5), None), ("c", None, "no date"), ("d", D(1), None)],
+        [("a", D(6), "late"), ("b", D(5), "B"), ("b", D(3), "Z"), (None, D(1), "N"), ("d", D(1), "x")],
+        [("a", D(6), "A"), ("a", D(1), "A"), ("b", D(4), "Z")],
+    ]
+    schema, seen, history = "k string, d date, v string", [], None
+    for rows in batches:
+        seen += rows
+        new = spark.createDataFrame(rows, schema)
+        history = extended_history(new, ["k"], "d", history, tasks=3)
+        plan = history._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
+        history = spark.createDataFrame(history.collect(), history.schema)  # nothing but the versions is kept
+        want = scd2_history(spark.createDataFrame(seen, schema), ["k"], "d")
+        assert sorted(map(repr, history.drop(SEEN).collect())) == sorted(map(repr, want.collect()))

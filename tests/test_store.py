@@ -147,3 +147,15 @@ def test_two_warehouses_and_a_rebuild(spark, small, tmp_path):
     store = StoredWarehouse(spark, str(tmp_path / "one")).store
     assert store.version() == 2 and store.read("dim_agents").count() == dict(one)["dim_agents"]
     assert StoredWarehouse(spark, str(tmp_path / "two")).store.version() == 0
+
+
+def test_shared_latest_follows_its_source(spark, tmp_path):
+    """The latest rows are picked on reading, so they change with the source and no rows are written for them."""
+    store = TableStore(spark, str(tmp_path / "s"))
+    change = store.change()
+    change.append("t", spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "k int, day int, v string"))
+    change.share_latest("latest", "t", ["k"], ["day"])
+    assert sorted(r.v for r in change.read("latest").collect()) == ["b", "c"]
+    change.remove("t", spark.createDataFrame([("b",)], "v string"), F.col("v"))
+    change.commit()
+    assert sorted(r.v for r in store.read("latest").collect()) == ["a", "c"]
