@@ -144,3 +144,17 @@ def test_history_batches_with_missing_keys_equal_a_rebuild(spark, tmp_path):
         got = current_version(spark, keep.root)
         want = scd2_history(spark.createDataFrame(seen, "id string, value string, day date"), ["id"], "day")
         assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_history_continues_a_dimension_stored_without_days(spark, tmp_path):
+    """Then the earlier good records tell when versions were seen."""
+    schema, day = "id string, value string, day date", lambda d: dt.date(2024, 1, d)
+    known, late = [("a", "x", day(1)), ("a", "x", day(3)), ("b", "y", day(1))], [("a", "z", day(2))]
+    root, earlier = str(tmp_path / "dim"), spark.createDataFrame(known, schema)
+    earlier.write.parquet(f"{root}/good/batch=0/__bucket=0")
+    scd2_history(earlier, ["id"], "day").write.parquet(f"{root}/dim/v=0/__bucket=0")
+    (tmp_path / "dim/_commits").mkdir()
+    (tmp_path / "dim/_commits/0").write_text('{"0": 0}')
+    IncrementalHistory(root, ["id"], "day", buckets=1)(spark.createDataFrame(late, schema), 1)
+    want = scd2_history(spark.createDataFrame(known + late, schema), ["id"], "day")
+    assert sorted(map(repr, current_version(spark, root).select(*want.columns).collect())) == sorted(map(repr, want.collect()))
