@@ -6,16 +6,19 @@ version keeps the days on which it was seen. Each micro-batch
 
 1. stores its good rows in a good-records table, in a folder named by batch id
    (a replay rewrites the same folder, so it is harmless);
-2. extends the history of only the keys the batch touched, from their versions
-   and the new rows; earlier good records aren't read again;
-3. rewrites only the buckets holding touched keys, into
+2. lets them wait there until the waiting rows take as much room as the
+   versions. Then it extends the history of only the keys that these rows touch,
+   from their versions and the rows; earlier good records aren't read again.
+   Only the buckets holding touched keys are rewritten, into
    ``dim/v=<batch id>/__bucket=<b>``;
-4. commits by writing a marker that holds the bucket-to-version manifest.
-
-No batch overwrites its input: the previous manifest is the latest commit
-before the batch, and a replayed batch rewrites only its own folders. What a
-batch reads, shuffles and writes is proportional to its rows and the touched
-buckets.
+3. commits by writing a marker that holds the bucket-to-version manifest and the
+   batches whose rows wait.
+
+Readers merge the waiting rows with the versions, so they always see all
+batches. No batch overwrites its input: the previous state is the latest commit
+before the batch, and a replayed batch rewrites only its own folders. As the
+versions are rewritten only after as many new rows, a row is shuffled a few
+times in all, however many batches bring the rows.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.history import SEEN, extended_history, hash_of, tasks_for
+from strata.operators.history import END, SEEN, START, extended_history, hash_of, tasks_for
 from strata.sources import fs
 from strata.streaming.ingest import CATCH_UP, Trigger
 
@@ -38,22 +41,41 @@ def _committed(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n) for n in fs.list_names(spark, f"{root}/_commits") if n.isdigit())
 
 
-def _manifest(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
-    """Bucket -> batch id holding its rows, from the latest commit (before a batch)."""
+def _state(spark: SparkSession, root: str, before: int | None = None) -> tuple[dict[int, int], dict]:
+    """The latest commit (before a batch): bucket -> batch id holding its versions, and how to merge the waiting batches."""
     ids = [i for i in _committed(spark, root) if before is None or i < before]
     if not ids:
-        return {}
-    return {int(k): int(v) for k, v in json.loads(fs.read_text(spark, f"{root}/_commits/{ids[-1]}")).items()}
+        return {}, {}
+    marker = json.loads(fs.read_text(spark, f"{root}/_commits/{ids[-1]}"))
+    waiting = marker.pop("waiting", {})
+    return {int(k): int(v) for k, v in marker.items()}, waiting
 
 
 def _paths(root: str, manifest: dict[int, int]) -> list[str]:
     return [f"{root}/dim/v={v}/__bucket={b}" for b, v in sorted(manifest.items())]
 
 
+def _good(root: str, batches: Sequence[int]) -> list[str]:
+    return [f"{root}/good/batch={i}" for i in batches]
+
+
+def _bytes(spark: SparkSession, paths: Sequence[str]) -> int:
+    return sum(fs.size_of(spark, p) for p in paths)
+
+
 def current_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The latest committed dimension (optionally the latest before a batch)."""
-    paths = _paths(root, _manifest(spark, root, before))
-    return spark.read.parquet(*paths).drop(SEEN) if paths else None
+    manifest, waiting = _state(spark, root, before)
+    if not manifest:
+        return None
+    paths = _paths(root, manifest)
+    versions = spark.read.parquet(*paths)
+    if waiting:
+        good = _good(root, waiting["batches"])
+        new = spark.read.schema(versions.drop(START, END, SEEN).schema).parquet(*good)
+        tasks = tasks_for(_bytes(spark, [*paths, *good]), waiting["buckets"])
+        versions = extended_history(new, waiting["keys"], waiting["sequence_by"], versions, tasks)
+    return versions.drop(SEEN)
 
 
 class IncrementalHistory:
@@ -66,26 +88,35 @@ class IncrementalHistory:
         self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, good = batch.sparkSession, f"{self.root}/good"
-        batch.write.mode("overwrite").parquet(f"{good}/batch={batch_id}")
-        new = spark.read.schema(batch.schema).parquet(f"{good}/batch={batch_id}")
-        manifest, size = _manifest(spark, self.root, before=batch_id), fs.size_of(spark, f"{good}/batch={batch_id}")
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{self.root}/good/batch={batch_id}")
+        manifest, waiting = _state(spark, self.root, before=batch_id)
+        batches = [*waiting.get("batches", []), batch_id]
+        good, reader = _good(self.root, batches), spark.read.schema(batch.schema)
+        size, held = _bytes(spark, good), _bytes(spark, _paths(self.root, manifest))
         if manifest and SEEN not in spark.read.parquet(_paths(self.root, manifest)[0]).columns:
             # The dimension was stored without the days on which versions were seen: start from all good records.
-            new = spark.read.schema(batch.schema).option("recursiveFileLookup", "true").parquet(good)
-            manifest, size = {}, fs.size_of(spark, good)
-        bucket = hash_of(self.keys, self.buckets)
+            good, reader = [f"{self.root}/good"], reader.option("recursiveFileLookup", "true")
+            manifest, size, held = {}, _bytes(spark, good), 0
+        if size < held:
+            self._commit(spark, batch_id, manifest, {"batches": batches, "keys": self.keys, "sequence_by": self.sequence_by, "buckets": self.buckets})
+            return
+        new, bucket = reader.parquet(*good), hash_of(self.keys, self.buckets)
         buckets = {r.b for r in new.where(F.col(self.sequence_by).isNotNull()).select(bucket.alias("b")).distinct().collect()}
         if not buckets:  # no dated good rows: the last committed dimension stays
             return
         paths = _paths(self.root, {b: v for b, v in manifest.items() if b in buckets})
-        size += sum(fs.size_of(spark, p) for p in paths)
-        extended = extended_history(new, self.keys, self.sequence_by, spark.read.parquet(*paths) if paths else None, tasks_for(size, self.buckets))
+        extended = extended_history(
+            new, self.keys, self.sequence_by, spark.read.parquet(*paths) if paths else None, tasks_for(size + _bytes(spark, paths), self.buckets)
+        )
         extended.withColumn("__bucket", bucket).write.mode("overwrite").partitionBy("__bucket").parquet(f"{self.root}/dim/v={batch_id}")
-        manifest |= dict.fromkeys(buckets, batch_id)
+        self._commit(spark, batch_id, manifest | dict.fromkeys(buckets, batch_id))
+
+    def _commit(self, spark: SparkSession, batch_id: int, manifest: dict[int, int], waiting: dict | None = None) -> None:
         marker = f"{self.root}/_commits/{batch_id}"
         if not fs.exists(spark, marker):
-            fs.write_text(spark, marker, json.dumps({str(k): v for k, v in sorted(manifest.items())}))
+            state = {str(k): v for k, v in sorted(manifest.items())} | ({"waiting": waiting} if waiting else {})
+            fs.write_text(spark, marker, json.dumps(state))
 
 
 def history_stream(good_rows: DataFrame, root: str, keys: Sequence[str], sequence_by: str, checkpoint: str,

@@ -158,3 +158,17 @@ def test_history_continues_a_dimension_stored_without_days(spark, tmp_path):
     IncrementalHistory(root, ["id"], "day", buckets=1)(spark.createDataFrame(late, schema), 1)
     want = scd2_history(spark.createDataFrame(known + late, schema), ["id"], "day")
     assert sorted(map(repr, current_version(spark, root).select(*want.columns).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_small_history_batches_wait_for_each_other(spark, tmp_path):
+    """Versions are rewritten a few times, not in every batch, and readers see every batch all the same."""
+    schema, root = "id string, value string, day date", str(tmp_path / "dim")
+    rows = [[(f"k{i}", f"v{(i * n) % 7}", dt.date(2024, 1, 1 + n % 9)) for i in range(40)] for n in range(12)]
+    keep, seen = IncrementalHistory(root, ["id"], "day", buckets=1), []
+    for number, batch in enumerate(rows):
+        keep(spark.createDataFrame(batch, schema).coalesce(1), number)
+        seen += batch
+        if number % 4 == 3:
+            want = scd2_history(spark.createDataFrame(seen, schema), ["id"], "day")
+            assert sorted(map(repr, current_version(spark, root).select(*want.columns).collect())) == sorted(map(repr, want.collect()))
+    assert 1 < len(list((tmp_path / "dim/dim").iterdir())) <= 6
