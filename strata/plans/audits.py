@@ -140,12 +140,17 @@ FACT_IDS = {"claims": "claim_id", "premium": "premium_txn_id"}
 
 def duplicate_fact_report(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact feed: rows, distinct business rows, repeats and ids carried by
-    two or more differing rows. Grouping treats NULLs as equal."""
+    two or more differing rows. Grouping treats NULLs as equal.
+
+    Few rows repeat, so they are dealt out before they are grouped: combining
+    them in the scan's tasks would hold nearly all rows of a split in memory,
+    which are many times its stored size.
+    """
     parts = []
     for name, id_col in FACT_IDS.items():
         df = feeds[name]
         cols = list(FEEDS[name].columns)
-        distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+        distinct = df.select(*cols).repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
         per_id = distinct.groupBy(id_col).agg(F.count(F.lit(1)).alias("__v"), F.sum("__n").alias("__n"))
         parts.append(
             per_id.agg(
