@@ -37,7 +37,8 @@ from strata.sources import fs
 from strata.sources.tables import compact_and_cluster, partitioned_write, work_root
 
 LAYERS = ("bronze", "silver", "governed", "gold")
-FILE_BYTES = 256 << 20  # of one file of a rewritten fact table
+#: Size of one file of a rewritten fact table. A task sorts its file's rows, which take over ten times as much memory.
+FILE_BYTES = 64 << 20
 HISTORY_TARGETS = {"dim_agents": "agents", "dim_customers": "customers", "dim_policies": "policies"}
 
 

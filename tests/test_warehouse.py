@@ -140,3 +140,9 @@ def test_secure_views_follow_membership(spark, small):
     jobs.publish_secure_views(spark, layout, spark.createDataFrame([(me, "viewers")], jobs.MEMBERS_SCHEMA))
     assert _rows(spark.table(f"{db}.dim_agents_secure")) == _rows(agents)
     assert _rows(spark.table(f"{db}.dim_customers_secure")) == _rows(spark.table(f"{db}.dim_customers_mask"))
+
+
+def test_files_of_a_rewritten_fact_fit_a_task(spark, monkeypatch):
+    """Rows in memory take many times their stored size, so a table of a gigabyte is sorted by 16 tasks or more."""
+    monkeypatch.setattr(jobs.fs, "size_of", lambda spark, path: 1 << 30)
+    assert jobs._files_for(spark, "fact") >= 16
