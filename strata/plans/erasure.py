@@ -11,7 +11,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.incremental import ERASED, GOVERNED_SUFFIX, SEEN_SUFFIX, StoredWarehouse, customer_digest
+from strata.plans.incremental import ERASED, GOVERNED_SUFFIX, SEEN_SUFFIX, StoredWarehouse, bare_id, customer_digest
 from strata.sources import fs
 
 MASKED = f"dim_customers{GOVERNED_SUFFIX}"
@@ -30,9 +30,9 @@ REPORTED = {
 
 def without_policy(customers: DataFrame, policies: DataFrame) -> DataFrame:
     """Ids of delivered customers that no delivered policy names."""
-    digest = customer_digest(F.col("customer_id")).alias("digest")
-    insured = policies.select(digest).where(F.col("digest").isNotNull()).distinct()
-    return customers.select("customer_id", digest).join(insured, "digest", "left_anti").select("customer_id").distinct()
+    bare = bare_id(F.col("customer_id")).alias("bare")  # unlike digests, ids are short and compress well in a shuffle
+    insured = policies.select(bare).where(F.col("bare").isNotNull()).distinct()
+    return customers.select("customer_id", bare).join(insured, "bare", "left_anti").select("customer_id").distinct()
 
 
 def erase(stored: StoredWarehouse, customers: DataFrame) -> dict[str, tuple[int, int]]:

@@ -46,10 +46,15 @@ ERASED = "erased_customers"
 RUN_SCHEMA = "run string, table_name string, new_rows bigint, table_rows bigint"
 
 
-def customer_digest(customer_id: Column) -> Column:
-    """Digest of an id without case and outer white space of any kind; NULL for a blank id."""
+def bare_id(customer_id: Column) -> Column:
+    """An id without case and outer white space of any kind; NULL for a blank id."""
     bare = F.regexp_replace(F.lower(customer_id), r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$", "")
-    return F.when(bare != "", F.sha2(bare, 256))
+    return F.when(bare != "", bare)
+
+
+def customer_digest(customer_id: Column) -> Column:
+    """Digest of the :func:`bare_id`."""
+    return F.sha2(bare_id(customer_id), 256)
 
 
 class StoredWarehouse:

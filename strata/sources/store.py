@@ -27,6 +27,9 @@ BUCKET = "__bucket"
 #: Size of one file when parts are merged.
 FILE_BYTES = 256 << 20
 
+#: 64-bit words of the filter that finds rows to remove: 8 MB of bits, however many keys are to go.
+FILTER_WORDS = 1 << 20
+
 #: A folder of a table: its path, size and the values of the columns it was split by.
 Part = dict
 
@@ -185,20 +188,24 @@ class Change:
         """Removes the rows whose ``key`` is among the values of ``gone``'s only column; returns the paths replaced.
 
         Only parts that hold such rows are rewritten. Tables that share a
-        rewritten part share the new one too.
+        rewritten part share the new one too. A filter sorts out most other rows
+        first, so only rows that go, and few besides, are shuffled to compare keys.
         """
         parts = self.parts(name)
         if not parts:
             return []
         schema, value = T.StructType.fromJson(self.tables[name]["schema"]), gone.columns[0]
+        bits = _bits_of(gone)
+        bits = self.store.read_parts(self.write(f"{name}_filter", bits), bits.schema)
         folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
-        keys = self.store.read_parts(parts, schema).select(key.alias(value), folder)
+        keys = _with_maybe(self.store.read_parts(parts, schema).select(key.alias(value), folder), value, bits).where("__maybe")
         hit = [r.folder for r in keys.join(gone, value, "left_semi").select("folder").distinct().collect()]
         replaced = {}
         for part in parts:
             if any(f.endswith(part["path"]) for f in hit):
-                rows = self.store.read_parts([part], schema).withColumn("__key", key)
-                kept = rows.join(gone.withColumnRenamed(value, "__key"), "__key", "left_anti").select(*schema.names)
+                rows = _with_maybe(self.store.read_parts([part], schema).withColumn("__key", key), "__key", bits)
+                spared = rows.where("__maybe").join(gone.withColumnRenamed(value, "__key"), "__key", "left_anti")
+                kept = rows.where(~F.col("__maybe")).select(*schema.names).union(spared.select(*schema.names))
                 replaced[part["path"]] = [new | {"values": part["values"]} for new in self.write(name, kept)]
         for table in self.tables.values():
             table["parts"] = [new for p in table["parts"] for new in replaced.get(p["path"], [p])]
@@ -217,3 +224,22 @@ class Change:
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     """Hash bucket of a row by its keys."""
     return hash_of(keys, buckets)
+
+
+def _place_of(key: str) -> tuple[Column, Column]:
+    """Word and bit of a key in a filter."""
+    place = F.xxhash64(key)
+    return F.pmod(F.shiftright(place, 6), F.lit(FILTER_WORDS)).alias("__word"), F.pmod(place, F.lit(64)).cast("int").alias("__bit")
+
+
+def _bits_of(keys: DataFrame) -> DataFrame:
+    """A filter with the bits of all keys in the only column set."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("__bit"))
+    return keys.select(*_place_of(keys.columns[0])).groupBy("__word").agg(F.bit_or(bit).alias("__bits"))
+
+
+def _with_maybe(rows: DataFrame, key: str, bits: DataFrame) -> DataFrame:
+    """Adds ``__maybe``, which is false only where the key isn't among those of the filter."""
+    word, bit = _place_of(key)
+    found = rows.withColumns({"__word": word, "__bit": bit}).join(F.broadcast(bits), "__word", "left")
+    return found.withColumn("__maybe", F.coalesce(F.getbit("__bits", "__bit") == 1, F.lit(False)))

@@ -10,7 +10,7 @@ from strata.plans.incremental import LEDGER, QUALITY_LOG, RUNS, StoredWarehouse
 from strata.plans.warehouse import Warehouse
 from strata.sources import fs
 from strata.sources.landing import csv_glob_scan, split_malformed
-from strata.sources.store import Change, StaleChange, TableStore
+from strata.sources.store import Change, StaleChange, TableStore, _bits_of, _with_maybe
 
 
 def _rows(df):
@@ -159,3 +159,15 @@ def test_shared_latest_follows_its_source(spark, tmp_path):
     change.remove("t", spark.createDataFrame([("b",)], "v string"), F.col("v"))
     change.commit()
     assert sorted(r.v for r in store.read("latest").collect()) == ["a", "c"]
+
+
+def test_removing_rows_compares_few_others(spark, tmp_path):
+    """Only rows that pass the filter are shuffled to compare keys: all that go and hardly any that stay."""
+    rows = spark.range(5000).select(F.when(F.col("id") > 0, F.concat(F.lit("k"), "id")).alias("k"), "id")
+    gone = rows.where("id % 50 = 1").select("k")
+    maybe = _with_maybe(rows, "k", _bits_of(gone)).where("__maybe")
+    assert gone.join(maybe, "k", "left_anti").isEmpty() and 100 <= maybe.count() < 110
+    change = TableStore(spark, str(tmp_path / "s")).change()
+    change.append("t", rows)
+    change.remove("t", gone, F.col("k"))
+    assert sorted(r.id for r in change.read("t").select("id").collect()) == [i for i in range(5000) if i % 50 != 1]
