@@ -133,7 +133,7 @@ class StoredWarehouse:
         """Stores records that don't fit the header in ``<feed>_malformed`` and returns the others."""
         if RESCUED not in rows.columns:
             return rows
-        parts = change.write(f"{name}_landed", rows, {"fits": F.col(RESCUED).isNull()})
+        parts = change.write(f"{name}_landed", rows, {"fits": F.col(RESCUED).isNull()}, shuffle=False)
         fits, malformed = ([p for p in parts if p["values"]["fits"] == value] for value in ("true", "false"))
         change.add(f"{name}_malformed", malformed, T.StructType([rows.schema["source_file"], rows.schema[RESCUED]]))
         return self.store.read_parts(fits, rows.drop(RESCUED).schema)

@@ -9,7 +9,7 @@ from strata.plans import jobs
 from strata.plans.incremental import LEDGER, QUALITY_LOG, RUNS, StoredWarehouse
 from strata.plans.warehouse import Warehouse
 from strata.sources import fs
-from strata.sources.landing import csv_glob_scan, split_malformed
+from strata.sources.landing import RESCUED, csv_glob_scan, split_malformed
 from strata.sources.store import Change, StaleChange, TableStore, _bits_of, _with_maybe
 
 
@@ -171,3 +171,14 @@ def test_removing_rows_compares_few_others(spark, tmp_path):
     change.append("t", rows)
     change.remove("t", gone, F.col("k"))
     assert sorted(r.id for r in change.read("t").select("id").collect()) == [i for i in range(5000) if i % 50 != 1]
+
+
+def test_landed_rows_are_split_without_a_shuffle(spark, tmp_path):
+    """Every task writes the fitting rows that it read, so a task's rows stay in a file of their own."""
+    stored = StoredWarehouse(spark, str(tmp_path / "w"))
+    change = stored.store.change()
+    # Made-up records, every tenth of which doesn't fit its header.
+    broken = F.when(F.col("id") % 10 == 0, "a,b").alias(RESCUED)
+    rows = spark.range(0, 300, 1, 3).select(F.col("id").cast("string").alias("premium_txn_id"), F.lit("f.csv").alias("source_file"), broken)
+    fits = stored._without_malformed(change, "premium", rows)
+    assert len(fits.inputFiles()) == 3 and fits.count() == 270 and change.read("premium_malformed").count() == 30
