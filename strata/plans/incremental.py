@@ -36,7 +36,7 @@ from strata.plans.feeds import BRONZE_TABLES, FEEDS, RULE_TABLES, SILVER_TARGETS
 from strata.plans.warehouse import Warehouse
 from strata.sources.landing import RESCUED
 from strata.sources.store import BUCKET, Change, TableStore, bucket_of
-from strata.sources.tables import new_run_dir
+from strata.sources.tables import new_run_dir, unsorted_partitions
 
 GOVERNED_SUFFIX = "_mask"
 SEEN_SUFFIX = "_seen"
@@ -98,7 +98,7 @@ class StoredWarehouse:
             table = change.read(target)
             return 0 if table is None else table.count()
 
-        with ThreadPoolExecutor(len(SILVER_TARGETS)) as pool:  # the feeds' jobs share the executors
+        with unsorted_partitions(self.spark), ThreadPoolExecutor(len(SILVER_TARGETS)) as pool:  # the feeds' jobs share the executors
             names = sorted(missing | new_rows.keys())
             loaded = dict(zip(names, pool.map(load, names)))
             if keep_totals or totals.REGION.name in self.store.tables():

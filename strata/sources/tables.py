@@ -7,7 +7,8 @@ checkpoint folder or a warehouse root), never to a machine-local folder.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,30 @@ def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+#: Files that a task may write at once without sorting its rows by partition first.
+OPEN_FILES = 20
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, tasks that write partitioned tables keep a file open for each partition.
+
+    Otherwise they first sort all their rows by partition, which takes many
+    times the stored size in memory and spills. With more than
+    :data:`OPEN_FILES` partitions, the remaining rows are still sorted.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, OPEN_FILES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def partitioned_write(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite") -> None:
     """Write partitioned by ``cols`` (e.g. the quarantine flag), so readers of
     one route prune the other partition's files."""

@@ -11,6 +11,7 @@ from strata.plans.warehouse import Warehouse
 from strata.sources import fs
 from strata.sources.landing import RESCUED, csv_glob_scan, split_malformed
 from strata.sources.store import Change, StaleChange, TableStore, _bits_of, _with_maybe
+from strata.sources.tables import OPEN_FILES
 
 
 def _rows(df):
@@ -182,3 +183,17 @@ def test_landed_rows_are_split_without_a_shuffle(spark, tmp_path):
     rows = spark.range(0, 300, 1, 3).select(F.col("id").cast("string").alias("premium_txn_id"), F.lit("f.csv").alias("source_file"), broken)
     fits = stored._without_malformed(change, "premium", rows)
     assert len(fits.inputFiles()) == 3 and fits.count() == 270 and change.read("premium_malformed").count() == 30
+
+
+def test_loads_split_rows_without_sorting_them(spark, small, tmp_path, monkeypatch):
+    """Tasks keep a file open per partition while a load writes, and the session's setting is as before afterwards."""
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", set(), Change._write
+
+    def spy(self, name, *args):
+        seen.add(int(spark.conf.get(setting, "0")))
+        return write(self, name, *args)
+
+    monkeypatch.setattr(Change, "_write", spy)
+    before, source = spark.conf.get(setting, None), Warehouse(spark, small)
+    StoredWarehouse(spark, str(tmp_path / "w")).load(source, "first", {"claims": source.feed("claims")})
+    assert OPEN_FILES in seen and spark.conf.get(setting, None) == before
